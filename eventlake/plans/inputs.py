@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.contract import CLEAN_COLUMNS
 from eventlake.operators.clean import clean, valid_clean_rows
 from eventlake.operators.merge import merge_clean
+from eventlake.sources.jsonl import parse_lines
 from eventlake.sources.tables import read_table
 
 LANDED_COLUMNS = (
@@ -49,3 +50,9 @@ def merged(spark: SparkSession, data_dir: str) -> DataFrame:
     rule, in a single shuffle on ``event_id``.
     """
     return merge_clean(history(spark, data_dir), valid_clean_rows(landed(spark, data_dir)))
+
+
+def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded JSON Lines (``event_lines``) parsed into the raw envelope."""
+    lines = read_table(spark, data_dir, "event_lines").select("line_id", "event_date", "file_name", "line_no", "line")
+    return parse_lines(lines, "line")

@@ -14,8 +14,10 @@ from eventlake.functions.jsontext import canonical_json
 from eventlake.functions.timefmt import parse_event_time as parse_time_text
 from eventlake.functions.timefmt import utc_hour_start
 from eventlake.operators import approx, payload, quality, sessions, users
+from eventlake.operators.clean import clean, keep_survivor, valid_clean_rows
 from eventlake.operators.merge import history_conflicts as _history_conflicts
-from eventlake.plans.inputs import cleaned_landed, history, landed, merged
+from eventlake.operators.schema import infer_json_schema
+from eventlake.plans.inputs import cleaned_landed, history, landed, merged, parsed_lines
 from eventlake.sources.tables import read_table
 
 
@@ -89,6 +91,34 @@ def merge_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged(spark, data_dir)
 
 
+# --- JSON Lines channel -----------------------------------------------------------
+
+
+def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded JSON Lines parsed into the envelope, malformed lines kept as corrupt records."""
+    return parsed_lines(spark, data_dir).select(
+        "line_id", "event_date", "event_id", "event_name", "event_time", "user_id", "session_id", "platform",
+        "schema_version", "properties", "_corrupt_record",
+    )
+
+
+def clean_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job fed by the uploaded JSON Lines."""
+    return clean(parsed_lines(spark, data_dir))
+
+
+def clean_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both producer channels cleaned into one table, survivors chosen across both."""
+    a = valid_clean_rows(landed(spark, data_dir))
+    b = valid_clean_rows(parsed_lines(spark, data_dir))
+    return keep_survivor(a.unionByName(b))
+
+
+def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field paths and types actually present in the uploaded JSON Lines."""
+    return infer_json_schema(read_table(spark, data_dir, "event_lines").select("line"))
+
+
 # --- payload ------------------------------------------------------------------------
 
 
