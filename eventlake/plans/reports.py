@@ -7,19 +7,26 @@ snapshot merged with the landed batch (:func:`eventlake.plans.inputs.merged`).
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.jsontext import canonical_json
 from eventlake.functions.timefmt import parse_event_time as parse_time_text
 from eventlake.functions.timefmt import utc_hour_start
-from eventlake.operators import approx, payload, quality, sessions, users
+from eventlake.operators import approx, envelope, faults, payload, quality, sessions, users
 from eventlake.operators.clean import clean, keep_survivor, valid_clean_rows
 from eventlake.operators.merge import history_conflicts as _history_conflicts
 from eventlake.operators.schema import infer_json_schema
 from eventlake.plans.inputs import cleaned_landed, history, landed, merged, parsed_lines
+from eventlake.sources.jsonl import lines_by_day
 from eventlake.sources.tables import read_table
 
+# The day range rebuilt by :func:`reclean_day_range`.
+RECLEAN_FIRST_DAY = datetime.date(2026, 2, 10)
+RECLEAN_LAST_DAY = datetime.date(2026, 2, 12)
+
 
 # --- cleaning and raw-zone quality -------------------------------------------------
 
@@ -119,6 +126,40 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_json_schema(read_table(spark, data_dir, "event_lines").select("line"))
 
 
+# --- envelope, faults and export ---------------------------------------------------
+
+
+def to_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generic ``events`` table mapped onto the app-event envelope."""
+    return envelope.to_envelope(read_table(spark, data_dir, "events"))
+
+
+def pack_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload objects built for the generic ``events`` table."""
+    return envelope.pack_properties(read_table(spark, data_dir, "events"))
+
+
+def renumber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable per-user, per-day session keys for the earlier clean snapshot."""
+    return envelope.renumber_sessions(history(spark, data_dir))
+
+
+def build_faulty_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable dirty raw table made from the earlier clean snapshot."""
+    return faults.build_faulty_raw(history(spark, data_dir))
+
+
+def export_raw_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON Lines files (day, line number, line) that export the clean snapshot."""
+    return lines_by_day(history(spark, data_dir))
+
+
+def reclean_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows of 2026-02-10..2026-02-12, survivors chosen over all landed rows."""
+    rows = cleaned_landed(spark, data_dir)
+    return rows.where(F.col("event_date").between(F.lit(RECLEAN_FIRST_DAY), F.lit(RECLEAN_LAST_DAY)))
+
+
 # --- payload ------------------------------------------------------------------------
 
 

@@ -223,7 +223,70 @@ SELECT * FROM (VALUES
 ) AS t(rule, rows_failed)
 """
 
+TO_ENVELOPE_SQL = """
+SELECT 'evt-' || CAST(event_id AS VARCHAR) AS event_id,
+       CASE event_type WHEN 'view' THEN 'login' WHEN 'click' THEN 'feature_use' WHEN 'error' THEN 'logout'
+                       ELSE event_type END AS event_name,
+       strftime(ts, '%Y-%m-%dT%H:%M:%SZ') AS event_time,
+       user_id,
+       'sess-' || CAST(user_id AS VARCHAR) || '-' || strftime(ts, '%Y-%m-%d') || '-1' AS session_id,
+       CASE WHEN user_id % 20 < 12 THEN 'web' WHEN user_id % 20 < 17 THEN 'ios'
+            WHEN user_id IS NOT NULL THEN 'android' END AS platform,
+       CAST(1 AS BIGINT) AS schema_version
+FROM events
+"""
+
+RENUMBER_SESSIONS_SQL = """
+WITH pairs AS (
+    SELECT user_id, session_id, min(event_ts) AS start_ts FROM clean_history GROUP BY user_id, session_id
+)
+SELECT user_id, session_id, start_ts,
+       row_number() OVER (PARTITION BY user_id, CAST(timezone('UTC', start_ts) AS DATE)
+                          ORDER BY start_ts, session_id) AS idx,
+       'sess-' || CAST(user_id AS VARCHAR) || '-' || strftime(timezone('UTC', start_ts), '%Y-%m-%d') || '-'
+           || CAST(row_number() OVER (PARTITION BY user_id, CAST(timezone('UTC', start_ts) AS DATE)
+                                      ORDER BY start_ts, session_id) AS VARCHAR) AS session_key
+FROM pairs
+"""
+
+BUILD_FAULTY_RAW_SQL = """
+WITH h AS (
+    SELECT *,
+           CAST(('0x' || left(md5('42:fault:' || event_id), 8)) AS BIGINT) AS h_fault,
+           CAST(('0x' || left(md5('42:kind:' || event_id), 8)) AS BIGINT) % 5 AS kind,
+           CAST(('0x' || left(md5('42:retry:' || event_id), 8)) AS BIGINT) AS h_retry
+    FROM clean_history
+),
+faulted AS (
+    SELECT CASE WHEN h_fault < 0.01 * 4294967296 AND kind = 4 THEN '' ELSE event_id END AS event_id,
+           CASE WHEN h_fault < 0.01 * 4294967296 AND kind = 3 THEN upper(event_name) ELSE event_name END AS event_name,
+           CASE WHEN h_fault < 0.01 * 4294967296 AND kind = 1 THEN '2026-13-99T99:99:99Z' ELSE event_time END AS event_time,
+           CASE WHEN h_fault < 0.01 * 4294967296 AND kind = 0 THEN NULL ELSE user_id END AS user_id,
+           session_id,
+           CASE WHEN h_fault < 0.01 * 4294967296 AND kind = 2 THEN ' WEB ' ELSE platform END AS platform,
+           schema_version,
+           properties_json AS properties,
+           event_date,
+           h_retry,
+           event_id AS key
+    FROM h
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY h_retry, key) AS r,
+           CAST(floor(count(*) OVER (PARTITION BY event_date) * 0.01) AS BIGINT) AS k
+    FROM faulted
+)
+SELECT event_id, event_name, event_time, user_id, session_id, platform, schema_version, properties, event_date
+FROM faulted
+UNION ALL
+SELECT event_id, event_name, event_time, user_id, session_id, platform, schema_version, properties, event_date
+FROM ranked WHERE r <= k
+"""
+
 REFERENCE_SQL = {
+    "to_envelope": TO_ENVELOPE_SQL,
+    "renumber_sessions": RENUMBER_SESSIONS_SQL,
+    "build_faulty_raw": BUILD_FAULTY_RAW_SQL,
     "clean_stage_counts": CLEAN_STAGE_COUNTS_SQL,
     "rows_per_day": ROWS_PER_DAY_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,14 +166,48 @@ def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def envelope_line(df: DataFrame, properties_json: str = "properties_json") -> Column:
+def envelope_line(properties_json: str = "properties_json") -> Column:
     """One compact JSON line per row, envelope keys in contract order.
 
-    ``properties`` is written as the object held in ``properties_json`` (its
-    keys as there), or an explicit null. Non-ASCII text stays UTF-8.
+    ``properties`` is the object text held in ``properties_json``, inserted
+    verbatim (its keys as there), or an explicit null. The other fields are
+    written by ``to_json`` with explicit nulls.
     """
-    envelope = F.struct(
-        *[F.col(f) for f in ENVELOPE_FIELDS if f != "properties"],
-        F.try_parse_json(F.col(properties_json)).alias("properties"),
+    head = F.to_json(
+        F.struct(*[F.col(f) for f in ENVELOPE_FIELDS if f != "properties"]), {"ignoreNullFields": "false"}
+    )
+    body = F.substring(head, 1, F.length(head) - 1)
+    return F.concat(body, F.lit(',"properties":'), F.coalesce(F.col(properties_json), F.lit("null")), F.lit("}"))
+
+
+def lines_by_day(events: DataFrame, day: str = "event_date", properties_json: str = "properties_json") -> DataFrame:
+    """The JSON Lines file content per day: (day, line_no, line).
+
+    Lines are numbered per day by ``event_time`` then ``event_id`` (byte
+    order). A day is one file, so each day is numbered within one task.
+    """
+    w = Window.partitionBy(day).orderBy("event_time", "event_id")
+    return events.select(
+        F.col(day).alias("event_date"),
+        F.row_number().over(w).cast("long").alias("line_no"),
+        envelope_line(properties_json).alias("line"),
+    )
+
+
+def write_jsonl_by_day(events: DataFrame, path: str, properties_json: str = "properties_json") -> None:
+    """Write one JSON Lines file per ``event_date=YYYY-MM-DD`` folder, sorted by time.
+
+    Only the days present in ``events`` are replaced (dynamic overwrite).
+    Each day is routed to a single task and sorted there, so its folder
+    holds one file in line order.
+    """
+    out = events.select("event_date", "event_time", "event_id", envelope_line(properties_json).alias("line"))
+    (
+        out.repartition("event_date")
+        .sortWithinPartitions("event_date", "event_time", "event_id")
+        .select("event_date", "line")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .text(path)
     )
-    return F.to_json(envelope, {"ignoreNullFields": "false"})
