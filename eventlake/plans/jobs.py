@@ -56,13 +56,14 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
     wins. Only day partitions that gain or lose a row are rewritten; an id
     stored more than once (after an interrupted rewrite) is repaired.
     Re-applying the same rows changes nothing. Returns inserted and replaced
-    id counts.
+    id counts and the days whose partitions were rewritten.
     """
     cand = keep_survivor(select_clean(new_rows))
     if not clean_table_exists(spark, table_path):
         cand = _checkpointed(cand)
         write_clean(cand, table_path)
-        return {"inserted": cand.count(), "replaced": 0}
+        days = [r[0] for r in cand.select("event_date").distinct().collect()]
+        return {"inserted": cand.count(), "replaced": 0, "days": days}
     table = read_clean(spark, table_path)
     old = table.join(cand.select("event_id"), "event_id", "left_semi")
     versions = cand.withColumn("_stored", F.lit(0)).unionByName(old.withColumn("_stored", F.lit(1)))
@@ -82,12 +83,12 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
         F.count_if(F.col("_n_stored") == 0).alias("inserted"), F.count_if(F.col("_n_stored") > 0).alias("replaced")
     ).first()
     if stats["inserted"] + stats["replaced"] == 0:
-        return {"inserted": 0, "replaced": 0}
+        return {"inserted": 0, "replaced": 0, "days": []}
     days = [r[0] for r in changed.select("event_date").distinct().collect()]
     kept = table.where(F.col("event_date").isin(days)).join(changed.select("event_id").distinct(), "event_id", "left_anti")
     new_days = _checkpointed(kept.unionByName(winners.select(*CLEAN_COLUMNS)))
     write_clean_days(new_days, table_path)
-    return {"inserted": stats["inserted"], "replaced": stats["replaced"]}
+    return {"inserted": stats["inserted"], "replaced": stats["replaced"], "days": days}
 
 
 def merge_batch(spark: SparkSession, table_path: str, raw_batch: DataFrame, contract: Contract = V1) -> dict:
@@ -107,6 +108,7 @@ def _committed_batches(spark: SparkSession, log_path: str) -> set[str]:
 
 def _commit(spark: SparkSession, log_path: str, batch: str, counts: dict) -> None:
     row = [(batch, int(counts["inserted"]), int(counts["replaced"]))]
+
     spark.createDataFrame(row, "batch string, inserted long, replaced long").coalesce(1).write.mode("append").json(log_path)
 
 
@@ -130,7 +132,7 @@ def incremental_clean(
             continue
         counts = merge_batch(spark, table_path, arrival.where(F.col("_batch") == b).drop("_batch"), contract)
         _commit(spark, log_path, b, counts)
-        report.append({"batch": b, **counts})
+        report.append({"batch": b, "inserted": counts["inserted"], "replaced": counts["replaced"]})
     return report
 
 

@@ -8,6 +8,7 @@ snapshot merged with the landed batch (:func:`eventlake.plans.inputs.merged`).
 from __future__ import annotations
 
 import datetime
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,10 @@ from eventlake.operators import approx, envelope, faults, payload, quality, sess
 from eventlake.operators.clean import clean, keep_survivor, valid_clean_rows
 from eventlake.operators.merge import history_conflicts as _history_conflicts
 from eventlake.operators.schema import infer_json_schema
+from eventlake.plans import jobs
 from eventlake.plans.inputs import cleaned_landed, history, landed, merged, parsed_lines
+from eventlake.plans.workspace import work_folder
+from eventlake.sources.clean_table import read_clean
 from eventlake.sources.jsonl import lines_by_day
 from eventlake.sources.tables import read_table
 
@@ -126,6 +130,18 @@ def infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_json_schema(read_table(spark, data_dir, "event_lines").select("line"))
 
 
+def incremental_clean_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the arrival-ordered incremental cleaning job and return the final table.
+
+    The job writes its clean table and commit log in a new folder under the
+    session's checkpoint folder.
+    """
+    work = work_folder(spark, "incremental")
+    table = os.path.join(work, "clean")
+    jobs.incremental_clean(spark, landed(spark, data_dir), table, os.path.join(work, "commits"))
+    return read_clean(spark, table)
+
+
 # --- envelope, faults and export ---------------------------------------------------
 
 

@@ -44,7 +44,7 @@ def test_upsert_equals_merge_and_is_idempotent(spark, tiny_dir, scratch):
     assert first["inserted"] > 0
     assert _same(read_clean(spark, dst), reports.merge_into_history(spark, tiny_dir))
     again = jobs.merge_batch(spark, dst, batch)
-    assert again == {"inserted": 0, "replaced": 0}
+    assert again == {"inserted": 0, "replaced": 0, "days": []}
 
 
 def test_upsert_split_batches_in_any_order(spark, tiny_dir, scratch):
