@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.timefmt import utc_date
-from eventlake.operators.payload import with_payload_fields
+from eventlake.operators.payload import payload_field_columns, with_payload_fields
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
@@ -103,17 +103,29 @@ def retention_by_cohort(events: DataFrame, first_signups: DataFrame, max_offset:
 
 
 def user_activity_profile(events: DataFrame) -> DataFrame:
-    """One row per user: first/last activity, active days, sessions, events, platforms, USD revenue."""
-    ev = with_payload_fields(events, ("amount", "currency"))
-    usd = F.when((F.col("event_name") == "purchase") & (F.col("currency") == "USD"), F.col("amount"))
-    return ev.groupBy("user_id").agg(
+    """One row per user: first/last activity, active days, sessions, events, platforms, USD revenue.
+
+    Events are first combined per (user, day, session, platform) with plain
+    hash aggregation; the distinct counts and the platform set are then taken
+    over those far fewer rows.
+    """
+    fields = payload_field_columns()
+    # The payload is parsed for purchases only; CASE WHEN evaluates lazily per row.
+    usd = F.when(F.col("event_name") == "purchase", F.when(fields["currency"] == "USD", fields["amount"]))
+    parts = events.groupBy("user_id", "event_date", "session_id", "platform").agg(
         F.min("event_ts").alias("first_ts"),
         F.max("event_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum(usd).alias("usd"),
+    )
+    return parts.groupBy("user_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
         F.count_distinct("event_date").alias("active_days"),
         F.count_distinct("session_id").alias("sessions"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("events").cast("long").alias("events"),
         F.array_sort(F.collect_set("platform")).alias("platforms"),
-        F.coalesce(F.sum(usd), F.lit(0.0)).alias("revenue_usd"),
+        F.coalesce(F.sum("usd"), F.lit(0.0)).alias("revenue_usd"),
     )
 
 
