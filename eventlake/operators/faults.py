@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.hashing import below_rate, md5_draw
+from eventlake.operators.joins import broadcast_if_small
 
 BAD_EVENT_TIME = "2026-13-99T99:99:99Z"
 PADDED_PLATFORM = " WEB "
@@ -57,7 +58,7 @@ def inject_retries(raw: DataFrame, seed: int = 42, rate: float = 0.01, margin: f
         F.count_if(below_rate(F.col("_h"), margin * rate)).alias("_cand"),
     )
     days = per_day.where(F.col("_k") > 0)
-    cand = with_h.join(F.broadcast(days), "event_date").where(
+    cand = with_h.join(broadcast_if_small(days), "event_date").where(
         below_rate(F.col("_h"), margin * rate) | (F.col("_cand") < F.col("_k"))
     )
     w = Window.partitionBy("event_date").orderBy("_h", "_key")
