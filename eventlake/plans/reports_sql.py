@@ -223,6 +223,129 @@ SELECT * FROM (VALUES
 ) AS t(rule, rows_failed)
 """
 
+# Typed payload fields of the merged table, read as documented.
+_PAYLOAD_CTE = r"""
+, typed AS (
+    SELECT *,
+        CASE WHEN json_type(CAST(properties_json AS JSON), '$.method') = 'VARCHAR'
+             THEN json_extract_string(properties_json, '$.method') END AS method,
+        CASE WHEN json_type(CAST(properties_json AS JSON), '$.success') = 'BOOLEAN'
+             THEN CAST(json_extract(properties_json, '$.success') AS BOOLEAN) END AS success,
+        CASE WHEN json_type(CAST(properties_json AS JSON), '$.feature_name') = 'VARCHAR'
+             THEN json_extract_string(properties_json, '$.feature_name') END AS feature_name,
+        CASE WHEN json_type(CAST(properties_json AS JSON), '$.action') = 'VARCHAR'
+             THEN json_extract_string(properties_json, '$.action') END AS action,
+        CASE WHEN json_type(CAST(properties_json AS JSON), '$.duration_ms') IN ('BIGINT', 'UBIGINT')
+             THEN CAST(json_extract(properties_json, '$.duration_ms') AS BIGINT) END AS duration_ms,
+        CASE WHEN json_type(CAST(properties_json AS JSON), '$.object_type') = 'VARCHAR'
+             THEN json_extract_string(properties_json, '$.object_type') END AS object_type,
+        CASE WHEN json_type(CAST(properties_json AS JSON), '$.object_id') = 'VARCHAR'
+             THEN json_extract_string(properties_json, '$.object_id') END AS object_id,
+        CASE WHEN json_type(CAST(properties_json AS JSON), '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+             THEN CAST(json_extract(properties_json, '$.amount') AS DOUBLE) END AS amount,
+        CASE WHEN json_type(CAST(properties_json AS JSON), '$.currency') = 'VARCHAR'
+             THEN json_extract_string(properties_json, '$.currency') END AS currency,
+        CASE WHEN json_type(CAST(properties_json AS JSON), '$.plan') = 'VARCHAR'
+             THEN json_extract_string(properties_json, '$.plan') END AS plan
+    FROM merged
+),
+first_signup AS (
+    SELECT user_id, min(event_ts) AS signup_ts,
+           arg_min(method, (event_ts, event_id)) AS method
+    FROM typed WHERE event_name = 'signup' GROUP BY user_id
+)
+"""
+
+FEATURE_USAGE_DAILY_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+SELECT event_date, feature_name, action, count(*) AS uses, count(DISTINCT user_id) AS users,
+       sum(duration_ms) AS total_duration_ms, avg(duration_ms) AS avg_duration_ms
+FROM typed WHERE event_name = 'feature_use' GROUP BY ALL
+"""
+
+PURCHASE_REVENUE_DAILY_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+SELECT event_date, plan, currency, count(*) AS purchases, count(DISTINCT user_id) AS buyers, sum(amount) AS revenue
+FROM typed WHERE event_name = 'purchase' GROUP BY ALL
+"""
+
+LOGIN_FAILURE_RATE_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+SELECT event_date, platform, count(*) AS logins, count(*) FILTER (WHERE success = false) AS failed,
+       count(*) FILTER (WHERE success = false) / count(*) AS failure_rate
+FROM typed WHERE event_name = 'login' GROUP BY ALL
+"""
+
+OBJECT_ACTIVITY_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+SELECT object_id, min(object_type) AS object_type, count(*) AS events, count(DISTINCT user_id) AS users,
+       list_sort(list_distinct(list(action) FILTER (WHERE action IS NOT NULL))) AS actions,
+       min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM typed WHERE event_name = 'feature_use' AND object_id IS NOT NULL GROUP BY object_id
+"""
+
+SIGNUP_METHODS_DAILY_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+SELECT CAST(timezone('UTC', signup_ts) AS DATE) AS signup_date, method, count(*) AS new_users
+FROM first_signup GROUP BY ALL
+"""
+
+SIGNUP_TO_PURCHASE_CONVERSION_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+SELECT CAST(timezone('UTC', s.signup_ts) AS DATE) AS cohort_date, count(*) AS signups,
+       count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM typed p WHERE p.event_name = 'purchase' AND p.user_id = s.user_id
+             AND p.event_ts >= s.signup_ts AND p.event_ts <= s.signup_ts + INTERVAL 7 DAY)) AS purchasers_7d,
+       count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM typed p WHERE p.event_name = 'purchase' AND p.user_id = s.user_id
+             AND p.event_ts >= s.signup_ts AND p.event_ts <= s.signup_ts + INTERVAL 7 DAY)) / count(*) AS conversion
+FROM first_signup s GROUP BY 1
+"""
+
+RETENTION_BY_COHORT_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+, cohorts AS (SELECT user_id, CAST(timezone('UTC', signup_ts) AS DATE) AS cohort_date FROM first_signup),
+sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+active AS (SELECT DISTINCT user_id, event_date FROM merged)
+SELECT c.cohort_date, CAST(a.event_date - c.cohort_date AS INTEGER) AS day_offset, z.cohort_size,
+       count(DISTINCT c.user_id) AS retained, count(DISTINCT c.user_id) / z.cohort_size AS rate
+FROM cohorts c JOIN active a USING (user_id) JOIN sizes z USING (cohort_date)
+WHERE a.event_date - c.cohort_date BETWEEN 0 AND 28
+GROUP BY 1, 2, 3
+"""
+
+USER_ACTIVITY_PROFILE_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+SELECT user_id, min(event_ts) AS first_ts, max(event_ts) AS last_ts, count(DISTINCT event_date) AS active_days,
+       count(DISTINCT session_id) AS sessions, count(*) AS events, list_sort(list_distinct(list(platform))) AS platforms,
+       coalesce(sum(amount) FILTER (WHERE event_name = 'purchase' AND currency = 'USD'), 0.0) AS revenue_usd
+FROM typed GROUP BY user_id
+"""
+
+USER_FIRST_PURCHASE_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+, firsts AS (
+    SELECT user_id, arg_min(event_id, (event_ts, event_id)) AS event_id, min(event_ts) AS event_ts,
+           arg_min(plan, (event_ts, event_id)) AS plan, arg_min(amount, (event_ts, event_id)) AS amount,
+           arg_min(currency, (event_ts, event_id)) AS currency
+    FROM typed WHERE event_name = 'purchase' GROUP BY user_id
+)
+SELECT f.user_id, f.event_id, f.event_ts, f.plan, f.amount, f.currency,
+       CAST(epoch(f.event_ts) - epoch(s.signup_ts) AS BIGINT) AS seconds_from_signup
+FROM firsts f LEFT JOIN first_signup s USING (user_id)
+"""
+
+SESSION_FUNNEL_SQL = _CLEAN_CTES + """
+, per AS (
+    SELECT session_id, min(event_ts) AS start_ts, bool_or(event_name = 'login') AS l,
+           bool_or(event_name = 'feature_use') AS f, bool_or(event_name = 'purchase') AS p,
+           bool_or(event_name = 'logout') AS o
+    FROM merged GROUP BY session_id
+)
+SELECT CAST(timezone('UTC', start_ts) AS DATE) AS start_date, count(*) AS sessions,
+       count(*) FILTER (WHERE l) AS with_login, count(*) FILTER (WHERE f) AS with_feature_use,
+       count(*) FILTER (WHERE p) AS with_purchase, count(*) FILTER (WHERE o) AS with_logout,
+       count(*) FILTER (WHERE l AND f AND o) AS completed
+FROM per GROUP BY 1
+"""
+
+EVENTS_PER_SESSION_HISTOGRAM_SQL = _CLEAN_CTES + """
+, per AS (SELECT session_id, arg_min(platform, (event_ts, event_id)) AS platform, count(*) AS events
+          FROM merged GROUP BY session_id)
+SELECT platform, events, count(*) AS sessions FROM per GROUP BY ALL
+"""
+
 TO_ENVELOPE_SQL = """
 SELECT 'evt-' || CAST(event_id AS VARCHAR) AS event_id,
        CASE event_type WHEN 'view' THEN 'login' WHEN 'click' THEN 'feature_use' WHEN 'error' THEN 'logout'
@@ -284,6 +407,17 @@ FROM ranked WHERE r <= k
 """
 
 REFERENCE_SQL = {
+    "feature_usage_daily": FEATURE_USAGE_DAILY_SQL,
+    "purchase_revenue_daily": PURCHASE_REVENUE_DAILY_SQL,
+    "login_failure_rate": LOGIN_FAILURE_RATE_SQL,
+    "object_activity": OBJECT_ACTIVITY_SQL,
+    "signup_methods_daily": SIGNUP_METHODS_DAILY_SQL,
+    "signup_to_purchase_conversion": SIGNUP_TO_PURCHASE_CONVERSION_SQL,
+    "retention_by_cohort": RETENTION_BY_COHORT_SQL,
+    "user_activity_profile": USER_ACTIVITY_PROFILE_SQL,
+    "user_first_purchase": USER_FIRST_PURCHASE_SQL,
+    "session_funnel": SESSION_FUNNEL_SQL,
+    "events_per_session_histogram": EVENTS_PER_SESSION_HISTOGRAM_SQL,
     "to_envelope": TO_ENVELOPE_SQL,
     "renumber_sessions": RENUMBER_SESSIONS_SQL,
     "build_faulty_raw": BUILD_FAULTY_RAW_SQL,
