@@ -145,17 +145,16 @@ def sessionize_by_gap(
     numbered = segs.withColumn("starts", starts.cast("long")).withColumn(
         "session_no", F.sum("starts").over(w2.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    sessions = numbered.groupBy("user_id", "session_no").agg(
-        F.min("s").alias("start_ts"), F.max("t").alias("end_ts"), F.sum("n").alias("events")
-    )
-    sources = (
-        pairs.join(numbered.select("user_id", "b", "seg", "session_no"), ["user_id", "b", "seg"])
-        .groupBy("user_id", "session_no")
-        .agg(F.count_distinct("session_id").alias("source_sessions"))
-    )
-    return sessions.join(sources, ["user_id", "session_no"]).select(
-        "user_id", F.col("session_no").cast("long").alias("session_no"), "start_ts", "end_ts",
-        F.col("events").cast("long").alias("events"), "source_sessions"
+    labelled = pairs.join(numbered.select("user_id", "b", "seg", "session_no"), ["user_id", "b", "seg"])
+    out = labelled.groupBy("user_id", "session_no").agg(
+        F.min("s").alias("start_ts"),
+        F.max("t").alias("end_ts"),
+        F.sum("n").cast("long").alias("events"),
+        F.count_distinct("session_id").alias("source_sessions"),
+    )
+    return out.select(
+        "user_id", F.col("session_no").cast("long").alias("session_no"), "start_ts", "end_ts", "events",
+        "source_sessions",
     )
 
 

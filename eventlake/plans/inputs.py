@@ -12,7 +12,7 @@ from eventlake.contract import CLEAN_COLUMNS
 from eventlake.operators.clean import clean, valid_clean_rows
 from eventlake.operators.merge import merge_clean
 from eventlake.sources.jsonl import parse_lines
-from eventlake.sources.tables import read_table
+from eventlake.sources.tables import read_table, spread_if_coarse
 
 LANDED_COLUMNS = (
     "event_id",
@@ -30,12 +30,12 @@ LANDED_COLUMNS = (
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw landed envelopes (``app_events``) with their folder day and receipt time."""
-    return read_table(spark, data_dir, "app_events").select(*LANDED_COLUMNS)
+    return spread_if_coarse(read_table(spark, data_dir, "app_events").select(*LANDED_COLUMNS))
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier clean snapshot (``clean_history``) in clean-table column order."""
-    return read_table(spark, data_dir, "clean_history").select(*CLEAN_COLUMNS)
+    return spread_if_coarse(read_table(spark, data_dir, "clean_history").select(*CLEAN_COLUMNS))
 
 
 def cleaned_landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,5 +54,7 @@ def merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded JSON Lines (``event_lines``) parsed into the raw envelope."""
-    lines = read_table(spark, data_dir, "event_lines").select("line_id", "event_date", "file_name", "line_no", "line")
+    lines = spread_if_coarse(
+        read_table(spark, data_dir, "event_lines").select("line_id", "event_date", "file_name", "line_no", "line")
+    )
     return parse_lines(lines, "line")
