@@ -7,11 +7,12 @@ start Spark actions and return small dictionaries of counts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.contract import CLEAN_COLUMNS, V1, Contract
+from eventlake.contract import CLEAN_COLUMNS, CLEAN_SCHEMA, V1, Contract
 from eventlake.functions.timefmt import utc_date
 from eventlake.operators.clean import SURVIVOR_ORDER, keep_survivor, select_clean, valid_clean_rows
 from eventlake.operators.quality import quarantine_rejects, valid_flag
@@ -143,9 +144,35 @@ def reclean_days(
 
     Duplicates are resolved over the whole raw input, so a copy filed in
     another folder or timed outside the range still competes. Only the
-    partitions inside the range are replaced. Returns the rows written.
+    partitions inside the range are replaced; a day in the range that no
+    longer has any row is emptied with a static partition overwrite. Returns
+    the rows of the range as stored afterwards.
     """
-    rows = keep_survivor(valid_clean_rows(raw, contract))
-    in_range = rows.where(F.col("event_date").between(F.lit(first_day), F.lit(last_day)))
-    write_clean_days(in_range, table_path)
-    return read_clean(spark, table_path).where(F.col("event_date").between(F.lit(first_day), F.lit(last_day)))
+    in_range_rows = F.col("event_date").between(F.lit(first_day), F.lit(last_day))
+    stored = clean_table_exists(spark, table_path)
+    before = set()
+    if stored:
+        before = {r[0] for r in read_clean(spark, table_path).where(in_range_rows).select("event_date").distinct().collect()}
+    rows = _checkpointed(keep_survivor(valid_clean_rows(raw, contract)).where(in_range_rows))
+    after = {r[0] for r in rows.select("event_date").distinct().collect()}
+    write_clean_days(rows, table_path)
+    emptied = sorted(before - after)
+    if emptied:
+        _empty_partitions(spark, table_path, emptied)
+    return read_clean(spark, table_path).where(in_range_rows)
+
+
+def _empty_partitions(spark: SparkSession, table_path: str, days: list) -> None:
+    """Overwrite the given day partitions with no rows (Spark removes their files)."""
+    if "'" in table_path or "\\" in table_path:
+        raise ValueError(f"unsupported characters in table path: {table_path}")
+    view = f"eventlake_clean_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{table_path}')")
+    try:
+        nulls = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in CLEAN_SCHEMA.fields if f.name != "event_date"
+        )
+        for day in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION (event_date = DATE'{day.isoformat()}') SELECT {nulls} WHERE false")
+    finally:
+        spark.catalog.dropTempView(view)

@@ -152,18 +152,58 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return fast.unionByName(slow)
 
 
+def text_lines(text: DataFrame) -> DataFrame:
+    """Tag each line of a text-source DataFrame with its file and file block."""
+    return text.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def with_read_position(lines: DataFrame) -> DataFrame:
+    """Add ``_pos``, increasing in read order within each scan partition.
+
+    Evaluate the result once (persist it) before numbering, so positions
+    stay the same for every consumer.
+    """
+    return lines.withColumn("_pos", F.monotonically_increasing_id())
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` (from 1 within each file), ``event_date`` and ``file_name``.
+
+    ``lines`` carries ``source_file``, ``_block`` and ``_pos`` (see
+    :func:`text_lines` and :func:`with_read_position`).
+
+    A large file is read as several blocks in parallel. Lines are numbered
+    within their block by read position, then shifted by the number of
+    lines in the file's earlier blocks (a prefix sum over per-block counts),
+    so no task ever holds more than one block.
+    """
+    in_block = Window.partitionBy("source_file", "_block").orderBy("_pos")
+    ranked = lines.withColumn("_k", F.row_number().over(in_block))
+    per_block = lines.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    numbered = ranked.join(offsets.select("source_file", "_block", "_offset"), ["source_file", "_block"])
+    return numbered.select(
+        "source_file",
+        F.regexp_extract("source_file", r"event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).cast("date").alias("event_date"),
+        F.element_at(F.split("source_file", "/"), -1).alias("file_name"),
+        (F.col("_offset") + F.col("_k")).cast("long").alias("line_no"),
+        "line",
+    )
+
+
 def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines text under ``path`` (``event_date=YYYY-MM-DD`` folders).
 
-    Returns one row per physical line with its folder day, file name and
-    line number, ready for :func:`parse_lines`. No schema inference pass runs.
+    Returns one row per physical line with its file, folder day, file name
+    and line number, ready for :func:`parse_lines`. No schema inference runs.
     """
-    text = spark.read.format("text").load(path)
-    return text.select(
-        F.col("value").alias("line"),
-        F.col("event_date").cast("date").alias("event_date"),
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"),
-    )
+    text = spark.read.format("text").option("recursiveFileLookup", "true").load(path)
+    return number_lines(with_read_position(text_lines(text)))
 
 
 def envelope_line(properties_json: str = "properties_json") -> Column:

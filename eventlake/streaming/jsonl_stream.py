@@ -1,8 +1,8 @@
 """Continuous ingest of JSON Lines files landing in ``event_date=YYYY-MM-DD`` folders.
 
-Each new file is read once, whole, and split into numbered lines; lines are
-parsed with the declared-type rules and the valid ones upserted into the
-clean table. Lines that are not clean JSON objects of the declared types go
+Each new file is read once, in full, as numbered lines; lines are parsed
+with the declared-type rules and the valid ones upserted into the clean
+table. Lines that are not clean JSON objects of the declared types go
 to a quarantine table with their file and line number.
 """
 
@@ -15,37 +15,37 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.contract import V1, Contract
 from eventlake.operators.clean import valid_clean_rows
 from eventlake.plans.jobs import upsert_clean
-from eventlake.sources.jsonl import parse_lines
+from eventlake.sources.jsonl import number_lines, parse_lines, text_lines, with_read_position
 from eventlake.streaming.clean_stream import write_batch_table
 
 
 def jsonl_file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Lines of newly landed files: (source_file, event_date, line_no, line), oldest file first."""
+    """Lines of newly landed files, tagged with file, block and read position, oldest file first.
+
+    A file never spans two micro-batches, so lines are numbered per batch
+    with :func:`eventlake.sources.jsonl.number_lines`.
+    """
     files = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(path)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.col("value"))
     )
-    body = F.regexp_replace("value", r"\n$", "")
-    return files.select(
-        "source_file",
-        F.regexp_extract("source_file", r"event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).cast("date").alias("event_date"),
-        F.posexplode(F.split(body, "\n")).alias("pos", "line"),
-    ).select("source_file", "event_date", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return text_lines(files)
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str, quarantine_path: str,
                  contract: Contract = V1) -> dict:
-    parsed = parse_lines(batch, "line").persist()
+    """Number, parse and quarantine one micro-batch of lines, then upsert its valid rows."""
+    batch = with_read_position(batch).persist()
+    parsed = parse_lines(number_lines(batch), "line").persist()
     try:
         bad = parsed.where(F.col("_corrupt_record").isNotNull()).select("source_file", "line_no", "line")
         write_batch_table(bad, quarantine_path, batch_id)
         return upsert_clean(spark, table_path, valid_clean_rows(parsed, contract))
     finally:
         parsed.unpersist()
+        batch.unpersist()
 
 
 def start_jsonl_ingest(spark: SparkSession, source: DataFrame, table_path: str, quarantine_path: str,

@@ -96,3 +96,18 @@ def test_export_round_trip(spark, tiny_dir, scratch):
     written = lines.groupBy("event_date").count().collect()
     per_day = dict(numbered.groupBy("event_date").agg(F.max("line_no")).collect())
     assert all(per_day[r["event_date"]] == r["count"] for r in written)
+
+
+def test_reclean_empties_a_day_that_lost_all_rows(spark, tiny_dir, scratch):
+    dst = os.path.join(scratch, "clean")
+    raw = landed(spark, tiny_dir)
+    jobs.run_clean(raw, dst)
+    day = datetime.date(2026, 2, 11)
+    assert read_clean(spark, dst).where(F.col("event_date") == day).count() > 0
+    # The same landed rows without any event timed on that day.
+    without = raw.where(~F.col("event_time").startswith("2026-02-11") | F.col("event_time").isNull())
+    first, last = datetime.date(2026, 2, 10), datetime.date(2026, 2, 12)
+    rows = jobs.reclean_days(spark, without, dst, first, last)
+    assert rows.where(F.col("event_date") == day).count() == 0
+    assert not os.path.exists(os.path.join(dst, f"event_date={day.isoformat()}"))
+    assert read_clean(spark, dst).where(F.col("event_date") == datetime.date(2026, 2, 20)).count() > 0

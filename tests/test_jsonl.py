@@ -126,3 +126,27 @@ def test_clean_all_sources_laws(spark, small_dir):
     landed_ids = reports.clean_events(spark, small_dir).select("event_id")
     lines_ids = reports.clean_events_jsonl(spark, small_dir).select("event_id")
     assert ids.exceptAll(landed_ids.union(lines_ids).distinct()).count() == 0
+
+
+def test_read_jsonl_numbers_lines_across_blocks(spark, scratch):
+    import os
+
+    from eventlake.sources.jsonl import read_jsonl
+
+    day = os.path.join(scratch, "event_date=2026-02-01")
+    os.makedirs(day)
+    lines = [f'{{"n":{i},"pad":"{"x" * (i % 50)}"}}' for i in range(2000)]
+    with open(os.path.join(day, "events.jsonl"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    with open(os.path.join(day, "retry-001.jsonl"), "w") as f:
+        f.write("\n".join(lines[:7]) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_jsonl(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 2007
+    assert all(r["line"] == lines[r["line_no"] - 1] for r in rows)
+    assert {r["file_name"] for r in rows} == {"events.jsonl", "retry-001.jsonl"}
+    assert {r["event_date"].isoformat() for r in rows} == {"2026-02-01"}
