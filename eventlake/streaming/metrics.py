@@ -116,18 +116,28 @@ def read_session_windows(spark: SparkSession, work_path: str) -> DataFrame:
 # --- hourly counts with an event-time watermark ------------------------------------------
 
 
-def watermark_rows(valid: DataFrame, prior_max_us, delay_seconds: int = 86400) -> DataFrame:
+def watermark_rows(valid: DataFrame, prior_max_us, delay_seconds: int = 86400,
+                   bucket_seconds: int = 3600) -> DataFrame:
     """Per valid row, the watermark from rows received strictly earlier, and lateness.
 
     ``prior_max_us`` is the latest event_ts of earlier micro-batches in
-    epoch microseconds (or None). Within the batch, the running maximum is
-    taken over distinct receipt instants, so rows received at the same
-    instant do not see each other. The ordering spans one micro-batch,
-    whose size the source's files-per-trigger setting bounds.
+    epoch microseconds (or None). Rows received at the same instant do not
+    see each other. The running maximum is built from per-instant maxima:
+    inside each receipt-time bucket by a window over its instants, and
+    across buckets by a prefix maximum over one row per bucket.
     """
-    instants = valid.groupBy("received_at").agg(F.max(F.unix_micros("event_ts")).alias("_max_at"))
-    w = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = instants.withColumn("_max_before", F.max("_max_at").over(w)).select("received_at", "_max_before")
+    instants = valid.groupBy("received_at").agg(F.max(F.unix_micros("event_ts")).alias("_max_at")).withColumn(
+        "_rb", F.floor(F.unix_micros("received_at") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    )
+    in_bucket = Window.partitionBy("_rb").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = instants.groupBy("_rb").agg(F.max("_max_at").alias("_bucket_max"))
+    before = Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    prior_buckets = buckets.select("_rb", F.max("_bucket_max").over(before).alias("_max_earlier_buckets"))
+    earlier = (
+        instants.withColumn("_max_in_bucket", F.max("_max_at").over(in_bucket))
+        .join(prior_buckets, "_rb")
+        .select("received_at", F.greatest("_max_in_bucket", "_max_earlier_buckets").alias("_max_before"))
+    )
     seen = F.col("_max_before")
     if prior_max_us is not None:
         seen = F.greatest(seen, F.lit(prior_max_us).cast("long"))
