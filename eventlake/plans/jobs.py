@@ -41,6 +41,37 @@ def run_clean(raw: DataFrame, dst: str, contract: Contract = V1, quarantine_dst:
     return counts
 
 
+def run_clean_sources(sources: dict[str, DataFrame], dst: str, contract: Contract = V1) -> dict[str, dict]:
+    """Clean several raw envelope sources into one clean table at ``dst``.
+
+    Valid rows of all sources compete under one survivor rule (a source
+    name breaks only complete ties). Raw and valid counts are observed per
+    source on the way in, output counts per source on the winners, all
+    during the single write that replaces the whole table.
+    """
+    tagged, observations = None, {}
+    for name, raw in sources.items():
+        raw_obs, valid_obs = Observation(f"{name}_raw"), Observation(f"{name}_valid")
+        counted = raw.observe(raw_obs, F.count(F.lit(1)).alias("n"))
+        rows = valid_clean_rows(counted, contract).observe(valid_obs, F.count(F.lit(1)).alias("n"))
+        rows = rows.withColumn("_source", F.lit(name))
+        tagged = rows if tagged is None else tagged.unionByName(rows)
+        observations[name] = (raw_obs, valid_obs)
+    w = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER], F.col("_source"))
+    winners = tagged.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
+    out_obs = Observation("output")
+    winners = winners.observe(out_obs, *[F.count_if(F.col("_source") == n).alias(n) for n in sources])
+    write_clean(winners, dst)
+    report = {}
+    for name, (raw_obs, valid_obs) in observations.items():
+        report[name] = {
+            "raw_rows": raw_obs.get["n"],
+            "valid_rows": valid_obs.get["n"],
+            "output_rows": out_obs.get[name],
+        }
+    return report
+
+
 def _checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the session's reliable checkpoint folder.
 

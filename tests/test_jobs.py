@@ -111,3 +111,57 @@ def test_reclean_empties_a_day_that_lost_all_rows(spark, tiny_dir, scratch):
     assert rows.where(F.col("event_date") == day).count() == 0
     assert not os.path.exists(os.path.join(dst, f"event_date={day.isoformat()}"))
     assert read_clean(spark, dst).where(F.col("event_date") == datetime.date(2026, 2, 20)).count() > 0
+
+
+def _land_lines(spark, folder, out):
+    """Write event_lines back as day-folder JSON Lines files."""
+    from eventlake.sources.tables import read_table
+
+    lines = read_table(spark, folder, "event_lines")
+    (
+        lines.repartition("event_date", "file_name")
+        .sortWithinPartitions("event_date", "file_name", "line_no")
+        .select("event_date", "line")
+        .write.partitionBy("event_date")
+        .text(out)
+    )
+
+
+def test_jsonl_job_counts_malformed_lines(spark, tiny_dir, scratch):
+    raw_dir, dst = os.path.join(scratch, "raw"), os.path.join(scratch, "clean")
+    _land_lines(spark, tiny_dir, raw_dir)
+    counts = jobs.run_clean(parse_lines(read_jsonl(spark, raw_dir)), dst)
+    n_lines = spark.read.parquet(f"{tiny_dir}/event_lines.parquet").count()
+    assert counts["raw_rows"] == n_lines
+    assert _same(read_clean(spark, dst), reports.clean_events_jsonl(spark, tiny_dir))
+
+
+def test_clean_all_sources_job(spark, tiny_dir, scratch):
+    from eventlake.plans.inputs import parsed_lines
+
+    dst = os.path.join(scratch, "clean")
+    report = jobs.run_clean_sources(
+        {"envelopes": landed(spark, tiny_dir), "lines": parsed_lines(spark, tiny_dir)}, dst
+    )
+    table = read_clean(spark, dst)
+    assert _same(table, reports.clean_all_sources(spark, tiny_dir))
+    assert report["envelopes"]["output_rows"] + report["lines"]["output_rows"] == table.count()
+    assert report["envelopes"]["raw_rows"] == landed(spark, tiny_dir).count()
+    assert report["lines"]["raw_rows"] == spark.read.parquet(f"{tiny_dir}/event_lines.parquet").count()
+
+
+def test_upsert_rewrites_only_changed_days(spark, tiny_dir, scratch):
+    dst = os.path.join(scratch, "clean")
+    jobs.upsert_clean(spark, dst, history(spark, tiny_dir))
+
+    def listing():
+        return {d: sorted(os.listdir(os.path.join(dst, d))) for d in os.listdir(dst) if d.startswith("event_date=")}
+
+    before = listing()
+    result = jobs.merge_batch(spark, dst, landed(spark, tiny_dir).where(F.col("event_time").startswith("2026-02-02")))
+    changed = {f"event_date={d.isoformat()}" for d in result["days"]}
+    after = listing()
+    assert changed
+    for d, files in before.items():
+        if d not in changed:
+            assert after[d] == files
