@@ -33,9 +33,13 @@ PAYLOAD_FIELD_COLUMNS = (
 )
 
 
-def payload_field_columns(properties_json: str = "properties_json") -> dict:
-    """The documented payload keys as typed columns (NULL when absent or mistyped)."""
-    v = payload_variant(properties_json)
+def payload_field_columns(properties_json: str = "properties_json", parsed=None) -> dict:
+    """The documented payload keys as typed columns (NULL when absent or mistyped).
+
+    ``parsed`` is an already parsed payload variant column; without it each
+    key parses ``properties_json`` again.
+    """
+    v = parsed if parsed is not None else payload_variant(properties_json)
     cols = {k: member_string(v, k) for k in STRING_KEYS}
     cols["success"] = member_boolean(v, "success")
     cols["duration_ms"] = member_integer(v, "duration_ms")
@@ -44,9 +48,14 @@ def payload_field_columns(properties_json: str = "properties_json") -> dict:
 
 
 def with_payload_fields(events: DataFrame, keys=PAYLOAD_FIELD_COLUMNS) -> DataFrame:
-    """Add the requested payload keys of ``properties_json`` as typed columns."""
-    cols = payload_field_columns()
-    return events.withColumns({k: cols[k] for k in keys})
+    """Add the requested payload keys of ``properties_json`` as typed columns.
+
+    The payload is parsed once into a helper column that the key extractions
+    share, then dropped.
+    """
+    parsed = events.withColumn("_payload", payload_variant("properties_json"))
+    cols = payload_field_columns(parsed=F.col("_payload"))
+    return parsed.withColumns({k: cols[k] for k in keys}).drop("_payload")
 
 
 def extract_payload_fields(events: DataFrame) -> DataFrame:

@@ -30,39 +30,39 @@ PARSED_SCHEMA = T.StructType(
 )
 
 
-def _typed_field(v: Column, name: str) -> tuple[Column, Column]:
-    """(value, wrong-type flag) of one top-level field of an object variant."""
-    m = member(v, name)
-    kind = variant_type(m)
-    present = m.isNotNull() & (kind != "VOID")
-    if name in STRING_FIELDS:
-        ok = kind == "STRING"
-        value = F.when(ok, F.try_variant_get(m, "$", "string"))
-    elif name in INTEGER_FIELDS:
-        ok = kind.isin(*INTEGER_TYPES)
-        value = F.when(ok, F.try_variant_get(m, "$", "bigint"))
-    else:
-        ok = kind.startswith("OBJECT")
-        value = None
-    return value, present & ~ok
-
-
 def _parse_with_variant(lines: DataFrame, line: str) -> DataFrame:
-    """Envelope fields of lines that Spark's variant parser accepts."""
-    v = F.try_parse_json(F.col(line))
+    """Envelope fields of lines that Spark's variant parser accepts.
+
+    The line is parsed once into a column, and each field's value is taken
+    out once into its own column, before types are checked; expressions
+    inside CASE branches are not shared, so this keeps the work per row to
+    one parse.
+    """
+    parsed = lines.withColumn("_v", F.try_parse_json(F.col(line)))
+    parsed = parsed.withColumns({f"_m_{name}": member(F.col("_v"), name) for name in ENVELOPE_FIELDS}).withColumns(
+        {f"_t_{name}": variant_type(F.col(f"_m_{name}")) for name in ENVELOPE_FIELDS}
+    )
     obj = is_json_object_text(line)
     cols, wrong = {}, []
     for name in ENVELOPE_FIELDS:
-        value, bad = _typed_field(v, name)
-        if name == "properties":
+        m, kind = F.col(f"_m_{name}"), F.col(f"_t_{name}")
+        present = m.isNotNull() & (kind != "VOID")
+        if name in STRING_FIELDS:
+            ok = kind == "STRING"
+            value = F.when(ok, F.try_variant_get(m, "$", "string"))
+        elif name in INTEGER_FIELDS:
+            ok = kind.isin(*INTEGER_TYPES)
+            value = F.when(ok, F.try_variant_get(m, "$", "bigint"))
+        else:
             # Producer key order is kept by copying the object's text.
-            value = F.when(~bad & member(v, name).isNotNull() & (variant_type(member(v, name)) != "VOID"),
-                           F.get_json_object(F.col(line), "$.properties"))
+            ok = kind.startswith("OBJECT")
+            value = F.when(ok, F.get_json_object(F.col(line), "$.properties"))
         cols[name] = F.when(obj, value)
-        wrong.append(bad)
+        wrong.append(present & ~ok)
     any_wrong = F.coalesce(F.greatest(*[w.cast("int") for w in wrong]), F.lit(0)) > 0
     cols["_corrupt_record"] = F.when(~obj | any_wrong, F.col(line))
-    return lines.withColumns(cols)
+    helpers = ["_v"] + [f"_{p}_{n}" for n in ENVELOPE_FIELDS for p in ("m", "t")]
+    return parsed.withColumns(cols).drop(*helpers)
 
 
 def _make_python_parser():
