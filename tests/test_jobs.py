@@ -165,3 +165,15 @@ def test_upsert_rewrites_only_changed_days(spark, tiny_dir, scratch):
     for d, files in before.items():
         if d not in changed:
             assert after[d] == files
+
+
+def test_export_line_numbers_equal_per_day_ranking(spark, small_dir):
+    from pyspark.sql import Window
+
+    from eventlake.sources.jsonl import envelope_line, lines_by_day
+
+    h = history(spark, small_dir)
+    got = lines_by_day(h)
+    w = Window.partitionBy("event_date").orderBy("event_time", "event_id")
+    exp = h.select("event_date", F.row_number().over(w).cast("long").alias("line_no"), envelope_line().alias("line"))
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
