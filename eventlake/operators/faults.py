@@ -6,11 +6,12 @@ are damaged and copied on every run and under any partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.hashing import below_rate, md5_draw
 from eventlake.operators.joins import broadcast_if_small
+from eventlake.operators.ordering import number_within
 
 BAD_EVENT_TIME = "2026-13-99T99:99:99Z"
 PADDED_PLATFORM = " WEB "
@@ -49,7 +50,8 @@ def inject_retries(raw: DataFrame, seed: int = 42, rate: float = 0.01, margin: f
 
     Exact and scalable: hashes are uniform, so only rows under a threshold of
     ``margin * rate`` are ranked per day; a day with too few such candidates
-    (rare, small days) ranks all its rows instead.
+    (rare, small days) ranks all its rows instead. Ranking spreads a day over
+    many tasks (:func:`eventlake.operators.ordering.number_within`).
     """
     h = md5_draw(seed, "retry", F.col("_key"))
     with_h = raw.withColumn("_h", h)
@@ -61,8 +63,7 @@ def inject_retries(raw: DataFrame, seed: int = 42, rate: float = 0.01, margin: f
     cand = with_h.join(broadcast_if_small(days), "event_date").where(
         below_rate(F.col("_h"), margin * rate) | (F.col("_cand") < F.col("_k"))
     )
-    w = Window.partitionBy("event_date").orderBy("_h", "_key")
-    copies = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k"))
+    copies = number_within(cand, "event_date", ["_h", "_key"], "_r").where(F.col("_r") <= F.col("_k"))
     return raw.select(*RAW_COLUMNS).unionByName(copies.select(*RAW_COLUMNS))
 
 

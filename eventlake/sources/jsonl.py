@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from eventlake.contract import ENVELOPE_FIELDS
 from eventlake.functions.jsontext import INTEGER_TYPES, is_json_object_text, member, variant_type
+from eventlake.operators.ordering import number_within
 
 STRING_FIELDS = ("event_id", "event_name", "event_time", "session_id", "platform")
 INTEGER_FIELDS = ("user_id", "schema_version")
@@ -224,37 +225,15 @@ def lines_by_day(events: DataFrame, day: str = "event_date", properties_json: st
     """The JSON Lines file content per day: (day, line_no, line).
 
     Lines are numbered per day by ``event_time`` then ``event_id`` (byte
-    order) without gathering a day in one task: rows are range-partitioned
-    and sorted on (day, time, id), every (partition, day) run is counted,
-    and a prefix sum over those few counts gives each run's first line
-    number. Within a run, the read position gives the rest. Needs the
-    session's checkpoint folder.
+    order) with :func:`eventlake.operators.ordering.number_within`, so a
+    large day is numbered across many tasks. Needs the session's checkpoint
+    folder.
     """
-    spark = events.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, 1)
     keyed = events.select(
         F.col(day).alias("event_date"), "event_time", "event_id", envelope_line(properties_json).alias("line")
     )
-    # Range bounds are sampled per execution, so the tagged rows are
-    # materialised once in the checkpoint folder before two plans read them.
-    ordered = (
-        keyed.repartitionByRange(n, "event_date", "event_time", "event_id")
-        .sortWithinPartitions("event_date", "event_time", "event_id")
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    runs = ordered.groupBy("event_date", "_part").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first_pos")
-    )
-    earlier = Window.partitionBy("event_date").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = ordered.join(offsets, ["event_date", "_part"])
-    return numbered.select(
-        "event_date",
-        (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + F.lit(1)).cast("long").alias("line_no"),
-        "line",
-    )
+    numbered = number_within(keyed, "event_date", ["event_time", "event_id"], "line_no")
+    return numbered.select("event_date", "line_no", "line")
 
 
 def write_jsonl_by_day(events: DataFrame, path: str, properties_json: str = "properties_json") -> None:
