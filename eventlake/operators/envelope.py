@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.envelope import pick, session_key
 from eventlake.functions.jsontext import member_integer
 from eventlake.functions.timefmt import iso_utc, iso_utc_wall, utc_date
+from eventlake.operators.ordering import number_within
 
 # Generic event types renamed to contract event names; others pass unchanged.
 EVENT_TYPE_NAMES = {"view": "login", "click": "feature_use", "error": "logout"}
@@ -113,14 +114,13 @@ def properties_column(name: str, k: str, n: str):
 def renumber_sessions(events: DataFrame) -> DataFrame:
     """Readable session keys: per user and UTC start day, sessions numbered by start time.
 
-    Works on distinct (user, session) pairs, so the per-day ranking sorts
-    sessions, never events.
+    Works on distinct (user, session) pairs, and numbers them with
+    :func:`eventlake.operators.ordering.number_within`, so even an account
+    with a huge number of sessions per day is numbered across many tasks.
     """
     pairs = events.groupBy("user_id", "session_id").agg(F.min("event_ts").alias("start_ts"))
-    day = utc_date("start_ts")
-    w = Window.partitionBy("user_id", day).orderBy("start_ts", "session_id")
-    idx = F.row_number().over(w).cast("long")
-    out = pairs.withColumn("idx", idx)
+    pairs = pairs.withColumn("_day", utc_date("start_ts"))
+    out = number_within(pairs, ["user_id", "_day"], ["start_ts", "session_id"], "idx")
     return out.select(
-        "user_id", "session_id", "start_ts", "idx", session_key("user_id", utc_date("start_ts"), "idx").alias("session_key")
+        "user_id", "session_id", "start_ts", "idx", session_key("user_id", "_day", "idx").alias("session_key")
     )

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_within(df: DataFrame, group: str, order: list[str], name: str = "seq") -> DataFrame:
+def number_within(df: DataFrame, group, order: list[str], name: str = "seq") -> DataFrame:
     """Add ``name``: the 1-based position of each row in its ``group`` by ``order``.
 
+    ``group`` is a column name or a list of them.
+
     Rows are range-partitioned and sorted on (group, order), so a large group
     spans many tasks. Each (partition, group) run is counted; a prefix sum
     over those few counts gives every run's first position, and the read
@@ -18,7 +20,8 @@ def number_within(df: DataFrame, group: str, order: list[str], name: str = "seq"
     a key).
     """
     n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    keys = [group, *order]
+    groups = [group] if isinstance(group, str) else list(group)
+    keys = [*groups, *order]
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -26,10 +29,10 @@ def number_within(df: DataFrame, group: str, order: list[str], name: str = "seq"
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    runs = tagged.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = tagged.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    out = tagged.join(offsets, [group, "_part"]).withColumn(
+    out = tagged.join(offsets, [*groups, "_part"]).withColumn(
         name, (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
     )
     return out.drop("_part", "_pos", "_first", "_offset")
