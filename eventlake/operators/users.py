@@ -152,10 +152,11 @@ def top_users_by_events(events: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` users with most events (ties by user_id) and their share of all events.
 
     The ranking is a distributed top-k (each task keeps its best ``k``); the
-    total is a scalar subquery, so no stage gathers all users in one task.
+    total is a scalar subquery summing the same per-user counts, so no stage
+    gathers all users in one task and the input is aggregated once.
     """
     per_user = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
-    total = events.select(F.count(F.lit(1))).scalar()
+    total = per_user.select(F.sum("events")).scalar()
     top = per_user.orderBy(F.col("events").desc(), F.col("user_id").asc()).limit(k)
     w = Window.orderBy(F.col("events").desc(), F.col("user_id").asc())
     return top.select(
