@@ -97,7 +97,13 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
         days = [r[0] for r in cand.select("event_date").distinct().collect()]
         return {"inserted": cand.count(), "replaced": 0, "days": days}
     table = read_clean(spark, table_path)
-    old = table.join(cand.select("event_id"), "event_id", "left_semi")
+    cand = _checkpointed(cand)
+    ids = cand.select("event_id")
+    # Stored copies are located from two columns first; full rows are then
+    # read only from the day partitions that hold one.
+    hit_days = [r[0] for r in table.select("event_id", "event_date").join(ids, "event_id", "left_semi")
+                .select("event_date").distinct().collect()]
+    old = table.where(F.col("event_date").isin(hit_days)).join(ids, "event_id", "left_semi")
     versions = cand.withColumn("_stored", F.lit(0)).unionByName(old.withColumn("_stored", F.lit(1)))
     order = [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER] + [F.col("_stored").desc()]
     w = Window.partitionBy("event_id")
