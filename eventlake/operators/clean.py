@@ -83,36 +83,39 @@ def one_of(c, values) -> Column:
     return F.coalesce(F.col(c).isin(*values), F.lit(False))
 
 
-def rule_columns(contract: Contract = V1) -> dict[str, Column]:
+def rule_columns(
+    contract: Contract = V1, event_name: str = "event_name", platform: str = "platform", event_ts: str = "event_ts"
+) -> dict[str, Column]:
     """Each contract rule as a boolean column that is TRUE when the row passes.
 
-    Applies to a standardised frame (names and platforms normalised,
-    ``event_ts`` parsed). Rules are NULL-safe, so a row is always either
-    valid or rejected.
+    The name, platform and time arguments name the normalised name, the
+    normalised platform and the parsed time (by default the columns that
+    :func:`standardize` writes). Rules are NULL-safe, so a row is always
+    either valid or rejected.
     """
     return {
         "event_id": non_blank("event_id"),
-        "event_time": present("event_ts"),
+        "event_time": present(event_ts),
         "user_id": present("user_id"),
         "session_id": non_blank("session_id"),
         "schema_version": F.coalesce(F.col("schema_version") == F.lit(contract.version), F.lit(False)),
-        "event_name": one_of("event_name", contract.event_names),
-        "platform": one_of("platform", contract.platforms),
+        "event_name": one_of(event_name, contract.event_names),
+        "platform": one_of(platform, contract.platforms),
     }
 
 
-def is_valid(contract: Contract = V1) -> Column:
+def is_valid(contract: Contract = V1, **columns: str) -> Column:
     """Conjunction of all contract rules."""
-    rules = rule_columns(contract)
+    rules = rule_columns(contract, **columns)
     out = None
     for name in RULE_NAMES:
         out = rules[name] if out is None else (out & rules[name])
     return out
 
 
-def failed_rules(contract: Contract = V1) -> Column:
+def failed_rules(contract: Contract = V1, **columns: str) -> Column:
     """Array of the names of failed rules, in the fixed rule order."""
-    rules = rule_columns(contract)
+    rules = rule_columns(contract, **columns)
     flags = [F.when(~rules[name], F.lit(name)) for name in RULE_NAMES]
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 

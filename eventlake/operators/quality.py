@@ -9,6 +9,7 @@ from eventlake.contract import RULE_NAMES, V1, Contract
 from eventlake.functions.jsontext import canonical_json
 from eventlake.functions.timefmt import parse_event_time, seconds_between, utc_date
 from eventlake.operators.clean import (
+    failed_rules,
     is_valid,
     non_blank,
     one_of,
@@ -29,36 +30,24 @@ def _checked(raw: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
-def _rules_on_private(contract: Contract) -> dict:
-    """The contract rules written against the private normalised columns."""
-    renamed = {"event_name": "_event_name", "platform": "_platform", "event_ts": "_event_ts"}
-    rules = dict(rule_columns(contract))
-    rules["event_time"] = F.col(renamed["event_ts"]).isNotNull()
-    rules["event_name"] = one_of(renamed["event_name"], contract.event_names)
-    rules["platform"] = one_of(renamed["platform"], contract.platforms)
-    return rules
+# Where the checked copies of the normalised fields live during a report.
+_PRIVATE = {"event_name": "_event_name", "platform": "_platform", "event_ts": "_event_ts"}
 
 
 def quarantine_rejects(raw: DataFrame, contract: Contract = V1) -> DataFrame:
     """Every raw row that fails a rule, unchanged, with the failed rule names in order."""
-    rules = _rules_on_private(contract)
-    reasons = F.filter(F.array(*[F.when(~rules[n], F.lit(n)) for n in RULE_NAMES]), lambda x: x.isNotNull())
-    out = _checked(raw, contract).withColumn("reasons", reasons).where(F.size("reasons") > 0)
-    return out.select(*raw.columns, "reasons")
+    out = _checked(raw, contract).withColumn("reasons", failed_rules(contract, **_PRIVATE))
+    return out.where(F.size("reasons") > 0).select(*raw.columns, "reasons")
 
 
 def valid_flag(raw: DataFrame, contract: Contract = V1) -> DataFrame:
     """Raw rows with a boolean ``_valid`` and the parsed ``_event_ts``."""
-    rules = _rules_on_private(contract)
-    ok = None
-    for n in RULE_NAMES:
-        ok = rules[n] if ok is None else ok & rules[n]
-    return _checked(raw, contract).withColumn("_valid", ok)
+    return _checked(raw, contract).withColumn("_valid", is_valid(contract, **_PRIVATE))
 
 
 def rule_violation_counts(raw: DataFrame, contract: Contract = V1) -> DataFrame:
     """Rows failing each rule (all rules listed, zero included), in one pass."""
-    rules = _rules_on_private(contract)
+    rules = rule_columns(contract, **_PRIVATE)
     agg = _checked(raw, contract).agg(*[F.count_if(~rules[n]).alias(n) for n in RULE_NAMES])
     pairs = ", ".join(f"'{n}', `{n}`" for n in RULE_NAMES)
     return agg.selectExpr(f"stack({len(RULE_NAMES)}, {pairs}) as (rule, rows_failed)")
