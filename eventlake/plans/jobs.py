@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from eventlake.contract import CLEAN_COLUMNS, CLEAN_SCHEMA, V1, Contract
 from eventlake.functions.timefmt import utc_date
 from eventlake.operators.clean import SURVIVOR_ORDER, keep_survivor, select_clean, valid_clean_rows
 from eventlake.operators.quality import quarantine_rejects, valid_flag
-from eventlake.sources.clean_table import clean_table_exists, read_clean, write_clean, write_clean_days
+from eventlake.sources.clean_table import clean_table_exists, missing_path, read_clean, write_clean, write_clean_days
 
 
 def run_clean(raw: DataFrame, dst: str, contract: Contract = V1, quarantine_dst: str | None = None) -> dict:
@@ -137,8 +138,8 @@ def merge_batch(spark: SparkSession, table_path: str, raw_batch: DataFrame, cont
 def _committed_batches(spark: SparkSession, log_path: str) -> set[str]:
     try:
         rows = spark.read.schema("batch string").json(log_path).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+    except AnalysisException as exc:
+        if missing_path(exc):
             return set()
         raise
     return {r["batch"] for r in rows}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.contract import CLEAN_COLUMNS, CLEAN_SCHEMA
@@ -38,12 +39,17 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
+def missing_path(exc: Exception) -> bool:
+    """True when ``exc`` is Spark's error for a path that does not exist."""
+    return isinstance(exc, AnalysisException) and exc.getCondition() == "PATH_NOT_FOUND"
+
+
 def clean_table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable clean table."""
     try:
         spark.read.schema(CLEAN_SCHEMA).parquet(path).limit(1).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+    except AnalysisException as exc:
+        if missing_path(exc):
             return False
         raise
     return True

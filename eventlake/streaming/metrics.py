@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +28,7 @@ from eventlake.operators.clean import (
 )
 from eventlake.operators.sessions import sessionize_by_gap
 from eventlake.plans.jobs import upsert_clean
-from eventlake.sources.clean_table import read_clean
+from eventlake.sources.clean_table import missing_path, read_clean
 from eventlake.streaming.clean_stream import write_batch_table
 
 USER_BUCKETS = 64
@@ -170,20 +171,58 @@ def hourly_counts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wo
         result = upsert_clean(spark, os.path.join(work_path, "kept"), kept)
     finally:
         flagged.unpersist()
-    if not result["days"]:
+    if result["days"]:
+        events = read_clean(spark, os.path.join(work_path, "kept")).where(F.col("event_date").isin(result["days"]))
+        counts = events.groupBy(utc_hour_start("event_ts").alias("window_start"), "event_name").agg(
+            F.count(F.lit(1)).alias("events")
+        ).withColumn("window_date", utc_date("window_start"))
+        _replace_partitions(counts.checkpoint(), os.path.join(work_path, "hourly"), "window_date")
+    _emit_closed_windows(spark, work_path, batch_id, new_max, delay_seconds)
+
+
+def _emit_closed_windows(spark: SparkSession, work_path: str, batch_id: int, max_event_us, delay_seconds: int) -> None:
+    """Append, once, the hour windows whose end the watermark has now passed.
+
+    Rows older than the watermark are dropped, so a closed window's count is
+    final. Windows already emitted by earlier batches are skipped; a replayed
+    batch rewrites only its own ``batch_id`` partition.
+    """
+    if max_event_us is None or not _exists(spark, os.path.join(work_path, "hourly")):
         return
-    events = read_clean(spark, os.path.join(work_path, "kept")).where(F.col("event_date").isin(result["days"]))
-    counts = events.groupBy(utc_hour_start("event_ts").alias("window_start"), "event_name").agg(
-        F.count(F.lit(1)).alias("events")
-    ).withColumn("window_date", utc_date("window_start"))
-    _replace_partitions(counts.checkpoint(), os.path.join(work_path, "hourly"), "window_date")
+    watermark_us = max_event_us - delay_seconds * 1_000_000
+    hourly = spark.read.parquet(os.path.join(work_path, "hourly")).select("window_start", "event_name", "events")
+    closed = hourly.where(F.unix_micros("window_start") + F.lit(3600 * 1_000_000) <= F.lit(watermark_us))
+    emitted_path = os.path.join(work_path, "emitted")
+    try:
+        earlier = spark.read.schema("window_start timestamp, event_name string, events long, batch_id long").parquet(
+            emitted_path
+        ).where(F.col("batch_id") < batch_id)
+        closed = closed.join(earlier.select("window_start", "event_name"), ["window_start", "event_name"], "left_anti")
+    except AnalysisException as exc:
+        if not missing_path(exc):
+            raise
+    write_batch_table(closed.checkpoint(), emitted_path, batch_id)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+    except AnalysisException as exc:
+        if missing_path(exc):
+            return False
+        raise
+    return True
 
 
 def _prior_max(spark: SparkSession, marks: str, batch_id: int):
-    if not os.path.exists(marks):
-        return None
-    rows = spark.read.parquet(marks).where(F.col("batch_id") < batch_id).agg(F.max("max_event_us")).first()
-    return rows[0]
+    """Latest event time (epoch microseconds) stored by earlier batches, or None."""
+    try:
+        marks_df = spark.read.schema("max_event_us long, batch_id long").parquet(marks)
+        return marks_df.where(F.col("batch_id") < batch_id).agg(F.max("max_event_us")).first()[0]
+    except AnalysisException as exc:
+        if missing_path(exc):
+            return None
+        raise
 
 
 def start_hourly_counts(spark: SparkSession, source: DataFrame, work_path: str, checkpoint_path: str,
@@ -199,6 +238,11 @@ def read_hourly_counts(spark: SparkSession, work_path: str) -> DataFrame:
     return spark.read.parquet(os.path.join(work_path, "hourly")).select("window_start", "event_name", "events")
 
 
+def read_emitted_windows(spark: SparkSession, work_path: str) -> DataFrame:
+    """Hour windows in the order the watermark closed them, each exactly once."""
+    return spark.read.parquet(os.path.join(work_path, "emitted")).select("window_start", "event_name", "events", "batch_id")
+
+
 def read_late_drops(spark: SparkSession, work_path: str) -> DataFrame:
     return spark.read.parquet(os.path.join(work_path, "late")).select("event_id", "event_ts", "received_at", "watermark")
 
