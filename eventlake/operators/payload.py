@@ -153,3 +153,15 @@ def illegal_feature_actions(events: DataFrame, pairs: DataFrame) -> DataFrame:
     legal = broadcast_if_small(pairs.select("feature_name", "action").distinct())
     cond = (fu["feature_name"] == legal["feature_name"]) & (fu["action"] == legal["action"])
     return fu.join(legal, cond, "left_anti").select("event_id", "event_ts", "user_id", "feature_name", "action")
+
+
+def feature_adoption_daily(events: DataFrame) -> DataFrame:
+    """Per day and feature: distinct users of the feature, the day's active users, and their ratio."""
+    dau = events.groupBy("event_date").agg(F.count_distinct("user_id").alias("dau"))
+    fu = with_payload_fields(events.where(F.col("event_name") == "feature_use"), ("feature_name",)).where(
+        F.col("feature_name").isNotNull()
+    )
+    users = fu.groupBy("event_date", "feature_name").agg(F.count_distinct("user_id").alias("users"))
+    return users.join(dau, "event_date").select(
+        "event_date", "feature_name", "users", "dau", (F.col("users") / F.col("dau")).alias("adoption")
+    )

@@ -165,3 +165,27 @@ def top_users_by_events(events: DataFrame, k: int = 20) -> DataFrame:
         "events",
         (F.col("events") / total).alias("share"),
     )
+
+
+def weekly_retention_by_cohort(events: DataFrame, first_signups: DataFrame, max_weeks: int = 12) -> DataFrame:
+    """Week-N retention (N = 0..max_weeks) by the ISO week (Monday) of the first signup.
+
+    A user counts as retained in week N when any event falls 7N..7N+6 days
+    after the cohort week's Monday. Works on distinct (user, day) pairs.
+    """
+    cohort = first_signups.select(
+        "user_id", F.to_date(F.date_trunc("week", utc_date("event_ts").cast("timestamp_ntz"))).alias("cohort_week")
+    )
+    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = events.select("user_id", "event_date").distinct()
+    week = F.floor(F.datediff("event_date", "cohort_week") / F.lit(7)).cast("int")
+    ret = (
+        active.join(cohort, "user_id")
+        .withColumn("week_offset", week)
+        .where((F.col("week_offset") >= 0) & (F.col("week_offset") <= max_weeks))
+        .groupBy("cohort_week", "week_offset")
+        .agg(F.count_distinct("user_id").alias("retained"))
+    )
+    return ret.join(sizes, "cohort_week").select(
+        "cohort_week", "week_offset", "cohort_size", "retained", (F.col("retained") / F.col("cohort_size")).alias("rate")
+    )

@@ -205,6 +205,11 @@ def object_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload.object_activity(merged(spark, data_dir))
 
 
+def feature_adoption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's active users who used each feature."""
+    return payload.feature_adoption_daily(merged(spark, data_dir))
+
+
 def check_feature_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-use events whose feature/action pair is not legal."""
     return payload.illegal_feature_actions(merged(spark, data_dir), read_table(spark, data_dir, "feature_actions"))
@@ -252,6 +257,12 @@ def retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.retention_by_cohort(c, users.first_signup(c))
 
 
+def weekly_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-N retention of users grouped by the week of their first signup."""
+    c = merged(spark, data_dir)
+    return users.weekly_retention_by_cohort(c, users.first_signup(c))
+
+
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_activity_profile(merged(spark, data_dir))
 

@@ -326,6 +326,27 @@ SELECT f.user_id, f.event_id, f.event_ts, f.plan, f.amount, f.currency,
 FROM firsts f LEFT JOIN first_signup s USING (user_id)
 """
 
+FEATURE_ADOPTION_DAILY_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+, dau AS (SELECT event_date, count(DISTINCT user_id) AS dau FROM merged GROUP BY event_date)
+SELECT t.event_date, t.feature_name, count(DISTINCT t.user_id) AS users, d.dau,
+       count(DISTINCT t.user_id) / d.dau AS adoption
+FROM typed t JOIN dau d USING (event_date)
+WHERE t.event_name = 'feature_use' AND t.feature_name IS NOT NULL
+GROUP BY t.event_date, t.feature_name, d.dau
+"""
+
+WEEKLY_RETENTION_BY_COHORT_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+, cohorts AS (SELECT user_id, CAST(date_trunc('week', CAST(timezone('UTC', signup_ts) AS DATE)) AS DATE) AS cohort_week
+              FROM first_signup),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+active AS (SELECT DISTINCT user_id, event_date FROM merged)
+SELECT c.cohort_week, CAST(floor((a.event_date - c.cohort_week) / 7) AS INTEGER) AS week_offset, z.cohort_size,
+       count(DISTINCT c.user_id) AS retained, count(DISTINCT c.user_id) / z.cohort_size AS rate
+FROM cohorts c JOIN active a USING (user_id) JOIN sizes z USING (cohort_week)
+WHERE a.event_date - c.cohort_week BETWEEN 0 AND 12 * 7 + 6
+GROUP BY 1, 2, 3
+"""
+
 SESSION_FUNNEL_SQL = _CLEAN_CTES + """
 , per AS (
     SELECT session_id, min(event_ts) AS start_ts, bool_or(event_name = 'login') AS l,
@@ -407,6 +428,8 @@ FROM ranked WHERE r <= k
 """
 
 REFERENCE_SQL = {
+    "feature_adoption_daily": FEATURE_ADOPTION_DAILY_SQL,
+    "weekly_retention_by_cohort": WEEKLY_RETENTION_BY_COHORT_SQL,
     "feature_usage_daily": FEATURE_USAGE_DAILY_SQL,
     "purchase_revenue_daily": PURCHASE_REVENUE_DAILY_SQL,
     "login_failure_rate": LOGIN_FAILURE_RATE_SQL,
