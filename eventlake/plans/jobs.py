@@ -90,20 +90,32 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
     stored more than once (after an interrupted rewrite) is repaired.
     Re-applying the same rows changes nothing. Returns inserted and replaced
     id counts and the days whose partitions were rewritten.
+
+    Intermediate frames are persisted (recomputable from their short
+    lineage if an executor is lost); only the rows that replace partitions
+    are checkpointed, because they are computed from the files they replace.
     """
-    cand = keep_survivor(select_clean(new_rows))
-    if not clean_table_exists(spark, table_path):
-        cand = _checkpointed(cand)
-        write_clean(cand, table_path)
-        days = [r[0] for r in cand.select("event_date").distinct().collect()]
-        return {"inserted": cand.count(), "replaced": 0, "days": days}
+    cand = keep_survivor(select_clean(new_rows)).persist()
+    try:
+        if not clean_table_exists(spark, table_path):
+            days = [r[0] for r in cand.select("event_date").distinct().collect()]
+            write_clean(cand, table_path)
+            return {"inserted": cand.count(), "replaced": 0, "days": days}
+        return _upsert_existing(spark, table_path, cand)
+    finally:
+        cand.unpersist()
+
+
+def _upsert_existing(spark: SparkSession, table_path: str, cand: DataFrame) -> dict:
     table = read_clean(spark, table_path)
-    cand = _checkpointed(cand)
     ids = cand.select("event_id")
     # Stored copies are located from two columns first; full rows are then
     # read only from the day partitions that hold one.
-    hit_days = [r[0] for r in table.select("event_id", "event_date").join(ids, "event_id", "left_semi")
-                .select("event_date").distinct().collect()]
+    hit_days = [
+        r[0]
+        for r in table.select("event_id", "event_date").join(ids, "event_id", "left_semi")
+        .select("event_date").distinct().collect()
+    ]
     old = table.where(F.col("event_date").isin(hit_days)).join(ids, "event_id", "left_semi")
     versions = cand.withColumn("_stored", F.lit(0)).unionByName(old.withColumn("_stored", F.lit(1)))
     order = [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER] + [F.col("_stored").desc()]
@@ -112,22 +124,32 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
         "_rank", F.row_number().over(w.orderBy(*order))
     )
     changed_ids = ranked.where((F.col("_rank") == 1) & ((F.col("_stored") == 0) | (F.col("_n_stored") > 1)))
-    changed = _checkpointed(
-        ranked.join(changed_ids.select("event_id"), "event_id", "left_semi").select(
-            *CLEAN_COLUMNS, "_stored", "_rank", "_n_stored"
-        )
+    changed = (
+        ranked.join(changed_ids.select("event_id"), "event_id", "left_semi")
+        .select(*CLEAN_COLUMNS, "_stored", "_rank", "_n_stored")
+        .persist()
     )
-    winners = changed.where(F.col("_rank") == 1)
-    stats = winners.agg(
-        F.count_if(F.col("_n_stored") == 0).alias("inserted"), F.count_if(F.col("_n_stored") > 0).alias("replaced")
-    ).first()
-    if stats["inserted"] + stats["replaced"] == 0:
-        return {"inserted": 0, "replaced": 0, "days": []}
-    days = [r[0] for r in changed.select("event_date").distinct().collect()]
-    kept = table.where(F.col("event_date").isin(days)).join(changed.select("event_id").distinct(), "event_id", "left_anti")
-    new_days = _checkpointed(kept.unionByName(winners.select(*CLEAN_COLUMNS)))
-    write_clean_days(new_days, table_path)
-    return {"inserted": stats["inserted"], "replaced": stats["replaced"], "days": days}
+    try:
+        winner = F.col("_rank") == 1
+        per_day = changed.groupBy("event_date").agg(
+            F.count_if(winner & (F.col("_n_stored") == 0)).alias("inserted"),
+            F.count_if(winner & (F.col("_n_stored") > 0)).alias("replaced"),
+        ).collect()
+        if not per_day:
+            return {"inserted": 0, "replaced": 0, "days": []}
+        days = [r["event_date"] for r in per_day]
+        kept = table.where(F.col("event_date").isin(days)).join(
+            changed.select("event_id").distinct(), "event_id", "left_anti"
+        )
+        new_days = _checkpointed(kept.unionByName(changed.where(winner).select(*CLEAN_COLUMNS)))
+        write_clean_days(new_days, table_path)
+        return {
+            "inserted": sum(r["inserted"] for r in per_day),
+            "replaced": sum(r["replaced"] for r in per_day),
+            "days": days,
+        }
+    finally:
+        changed.unpersist()
 
 
 def merge_batch(spark: SparkSession, table_path: str, raw_batch: DataFrame, contract: Contract = V1) -> dict:
