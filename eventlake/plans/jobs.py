@@ -17,7 +17,14 @@ from eventlake.contract import CLEAN_COLUMNS, CLEAN_SCHEMA, V1, Contract
 from eventlake.functions.timefmt import utc_date
 from eventlake.operators.clean import SURVIVOR_ORDER, keep_survivor, select_clean, valid_clean_rows
 from eventlake.operators.quality import quarantine_rejects, valid_flag
-from eventlake.sources.clean_table import clean_table_exists, missing_path, read_clean, write_clean, write_clean_days
+from eventlake.sources.clean_table import (
+    by_day,
+    clean_table_exists,
+    missing_path,
+    read_clean,
+    write_clean,
+    write_clean_days,
+)
 
 
 def run_clean(raw: DataFrame, dst: str, contract: Contract = V1, quarantine_dst: str | None = None) -> dict:
@@ -91,19 +98,18 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
     Re-applying the same rows changes nothing. Returns inserted and replaced
     id counts and the days whose partitions were rewritten.
 
-    Intermediate frames are persisted (recomputable from their short
-    lineage if an executor is lost); only the rows that replace partitions
-    are checkpointed, because they are computed from the files they replace.
+    The versions that change and the rows that replace partitions are
+    checkpointed: the latter are computed from the files they replace, and
+    checkpointed data keeps the partition count adaptive execution chose,
+    where cached data would keep every shuffle partition.
     """
-    cand = keep_survivor(select_clean(new_rows)).persist()
-    try:
-        if not clean_table_exists(spark, table_path):
-            days = [r[0] for r in cand.select("event_date").distinct().collect()]
-            write_clean(cand, table_path)
-            return {"inserted": cand.count(), "replaced": 0, "days": days}
-        return _upsert_existing(spark, table_path, cand)
-    finally:
-        cand.unpersist()
+    cand = keep_survivor(select_clean(new_rows))
+    if not clean_table_exists(spark, table_path):
+        cand = _checkpointed(cand)
+        days = [r[0] for r in cand.select("event_date").distinct().collect()]
+        write_clean(cand, table_path)
+        return {"inserted": cand.count(), "replaced": 0, "days": days}
+    return _upsert_existing(spark, table_path, cand)
 
 
 def _upsert_existing(spark: SparkSession, table_path: str, cand: DataFrame) -> dict:
@@ -124,32 +130,27 @@ def _upsert_existing(spark: SparkSession, table_path: str, cand: DataFrame) -> d
         "_rank", F.row_number().over(w.orderBy(*order))
     )
     changed_ids = ranked.where((F.col("_rank") == 1) & ((F.col("_stored") == 0) | (F.col("_n_stored") > 1)))
-    changed = (
-        ranked.join(changed_ids.select("event_id"), "event_id", "left_semi")
-        .select(*CLEAN_COLUMNS, "_stored", "_rank", "_n_stored")
-        .persist()
-    )
-    try:
-        winner = F.col("_rank") == 1
-        per_day = changed.groupBy("event_date").agg(
-            F.count_if(winner & (F.col("_n_stored") == 0)).alias("inserted"),
-            F.count_if(winner & (F.col("_n_stored") > 0)).alias("replaced"),
-        ).collect()
-        if not per_day:
-            return {"inserted": 0, "replaced": 0, "days": []}
-        days = [r["event_date"] for r in per_day]
-        kept = table.where(F.col("event_date").isin(days)).join(
-            changed.select("event_id").distinct(), "event_id", "left_anti"
+    changed = _checkpointed(
+        ranked.join(changed_ids.select("event_id"), "event_id", "left_semi").select(
+            *CLEAN_COLUMNS, "_stored", "_rank", "_n_stored"
         )
-        new_days = _checkpointed(kept.unionByName(changed.where(winner).select(*CLEAN_COLUMNS)))
-        write_clean_days(new_days, table_path)
-        return {
-            "inserted": sum(r["inserted"] for r in per_day),
-            "replaced": sum(r["replaced"] for r in per_day),
-            "days": days,
-        }
-    finally:
-        changed.unpersist()
+    )
+    winner = F.col("_rank") == 1
+    per_day = changed.groupBy("event_date").agg(
+        F.count_if(winner & (F.col("_n_stored") == 0)).alias("inserted"),
+        F.count_if(winner & (F.col("_n_stored") > 0)).alias("replaced"),
+    ).collect()
+    if not per_day:
+        return {"inserted": 0, "replaced": 0, "days": []}
+    days = [r["event_date"] for r in per_day]
+    kept = table.where(F.col("event_date").isin(days)).join(changed.select("event_id").distinct(), "event_id", "left_anti")
+    new_days = _checkpointed(by_day(kept.unionByName(changed.where(winner).select(*CLEAN_COLUMNS))))
+    write_clean_days(new_days, table_path, compact=False)
+    return {
+        "inserted": sum(r["inserted"] for r in per_day),
+        "replaced": sum(r["replaced"] for r in per_day),
+        "days": days,
+    }
 
 
 def merge_batch(spark: SparkSession, table_path: str, raw_batch: DataFrame, contract: Contract = V1) -> dict:

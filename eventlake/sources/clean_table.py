@@ -8,14 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.contract import CLEAN_COLUMNS, CLEAN_SCHEMA
 
 
-def write_clean(df: DataFrame, path: str) -> None:
+def by_day(df: DataFrame) -> DataFrame:
+    """Group rows of a day together before a day-partitioned write.
+
+    Without it every task writes one small file per day it holds (tasks x
+    days files). The rebalance hint lets adaptive execution cut partitions
+    to its advisory size and split a large day over several tasks, so files
+    stay few and large without funnelling a day through one task.
+    """
+    return df.hint("rebalance", "event_date")
+
+
+def write_clean(df: DataFrame, path: str, compact: bool = True) -> None:
     """Replace the whole clean table at ``path`` with ``df``, partitioned by day.
 
     Static overwrite: days absent from ``df`` disappear, so a full rebuild
-    never leaves stale partitions behind.
+    never leaves stale partitions behind. ``compact`` groups each day's rows
+    before writing (:func:`by_day`), at the cost of one more shuffle.
     """
+    out = df.select(*CLEAN_COLUMNS)
     (
-        df.select(*CLEAN_COLUMNS)
+        (by_day(out) if compact else out)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("event_date")
@@ -23,10 +36,11 @@ def write_clean(df: DataFrame, path: str) -> None:
     )
 
 
-def write_clean_days(df: DataFrame, path: str) -> None:
+def write_clean_days(df: DataFrame, path: str, compact: bool = True) -> None:
     """Replace only the day partitions present in ``df`` (dynamic overwrite)."""
+    out = df.select(*CLEAN_COLUMNS)
     (
-        df.select(*CLEAN_COLUMNS)
+        (by_day(out) if compact else out)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

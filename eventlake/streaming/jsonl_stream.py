@@ -38,13 +38,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_pat
                  contract: Contract = V1) -> dict:
     """Number, parse and quarantine one micro-batch of lines, then upsert its valid rows."""
     batch = with_read_position(batch).persist()
-    parsed = parse_lines(number_lines(batch), "line").persist()
     try:
+        parsed = parse_lines(number_lines(batch), "line").checkpoint(eager=True)
         bad = parsed.where(F.col("_corrupt_record").isNotNull()).select("source_file", "line_no", "line")
         write_batch_table(bad, quarantine_path, batch_id)
         return upsert_clean(spark, table_path, valid_clean_rows(parsed, contract))
     finally:
-        parsed.unpersist()
         batch.unpersist()
 
 

@@ -158,19 +158,16 @@ def hourly_counts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wo
     marks = os.path.join(work_path, "max_event_us")
     prior = _prior_max(spark, marks, batch_id)
     std = standardize(batch, contract).where(is_valid(contract))
-    flagged = watermark_rows(std, prior, delay_seconds).persist()
-    try:
-        late = flagged.where("_late").select("event_id", "event_ts", "received_at", "watermark")
-        write_batch_table(late, os.path.join(work_path, "late"), batch_id)
-        top = flagged.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-        new_max = max([x for x in (prior, top) if x is not None], default=None)
-        spark.createDataFrame([(new_max,)], "max_event_us long").write.mode("overwrite").parquet(
-            os.path.join(marks, f"batch_id={batch_id}")
-        )
-        kept = select_clean(with_properties_json(with_event_date(flagged.where(~F.col("_late")))))
-        result = upsert_clean(spark, os.path.join(work_path, "kept"), kept)
-    finally:
-        flagged.unpersist()
+    flagged = watermark_rows(std, prior, delay_seconds).checkpoint(eager=True)
+    late = flagged.where("_late").select("event_id", "event_ts", "received_at", "watermark")
+    write_batch_table(late, os.path.join(work_path, "late"), batch_id)
+    top = flagged.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+    new_max = max([x for x in (prior, top) if x is not None], default=None)
+    spark.createDataFrame([(new_max,)], "max_event_us long").write.mode("overwrite").parquet(
+        os.path.join(marks, f"batch_id={batch_id}")
+    )
+    kept = select_clean(with_properties_json(with_event_date(flagged.where(~F.col("_late")))))
+    result = upsert_clean(spark, os.path.join(work_path, "kept"), kept)
     if result["days"]:
         events = read_clean(spark, os.path.join(work_path, "kept")).where(F.col("event_date").isin(result["days"]))
         counts = events.groupBy(utc_hour_start("event_ts").alias("window_start"), "event_name").agg(
