@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.plans.workspace import checkpointed
+
 
 def number_within(df: DataFrame, group, order: list[str], name: str = "seq") -> DataFrame:
     """Add ``name``: the 1-based position of each row in its ``group`` by ``order``.
@@ -27,8 +29,8 @@ def number_within(df: DataFrame, group, order: list[str], name: str = "seq") ->
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    tagged = checkpointed(tagged)
     runs = tagged.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")

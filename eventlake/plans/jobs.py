@@ -17,6 +17,7 @@ from eventlake.contract import CLEAN_COLUMNS, CLEAN_SCHEMA, V1, Contract
 from eventlake.functions.timefmt import utc_date
 from eventlake.operators.clean import SURVIVOR_ORDER, keep_survivor, select_clean, valid_clean_rows
 from eventlake.operators.quality import quarantine_rejects, valid_flag
+from eventlake.plans.workspace import checkpointed
 from eventlake.sources.clean_table import (
     by_day,
     clean_table_exists,
@@ -86,7 +87,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     Used before rewriting partitions of a table that ``df`` reads from, so
     the write does not depend on the files it replaces.
     """
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> dict:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.contract import V1, Contract
 from eventlake.operators.clean import valid_clean_rows
 from eventlake.plans.jobs import upsert_clean
+from eventlake.plans.workspace import checkpointed
 from eventlake.sources.jsonl import number_lines, parse_lines, text_lines, with_read_position
 from eventlake.streaming.clean_stream import write_batch_table
 
@@ -39,7 +40,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_pat
     """Number, parse and quarantine one micro-batch of lines, then upsert its valid rows."""
     batch = with_read_position(batch).persist()
     try:
-        parsed = parse_lines(number_lines(batch), "line").checkpoint(eager=True)
+        parsed = parse_lines(number_lines(batch), "line").transform(checkpointed)
         bad = parsed.where(F.col("_corrupt_record").isNotNull()).select("source_file", "line_no", "line")
         write_batch_table(bad, quarantine_path, batch_id)
         return upsert_clean(spark, table_path, valid_clean_rows(parsed, contract))

@@ -28,6 +28,7 @@ from eventlake.operators.clean import (
 )
 from eventlake.operators.sessions import sessionize_by_gap
 from eventlake.plans.jobs import upsert_clean
+from eventlake.plans.workspace import checkpointed
 from eventlake.sources.clean_table import missing_path, read_clean
 from eventlake.streaming.clean_stream import write_batch_table
 
@@ -57,7 +58,7 @@ def daily_active_users_batch(spark: SparkSession, batch: DataFrame, state_path:
     figures = events.groupBy("event_date").agg(
         F.count_distinct("user_id").alias("dau"), F.count(F.lit(1)).alias("events")
     )
-    _replace_partitions(figures.checkpoint(), out_path, "event_date")
+    _replace_partitions(figures.transform(checkpointed), out_path, "event_date")
 
 
 def start_daily_active_users(spark: SparkSession, source: DataFrame, work_path: str, checkpoint_path: str,
@@ -97,7 +98,7 @@ def session_windows_batch(spark: SparkSession, batch: DataFrame, state_path: str
         return
     events = read_clean(spark, state_path).where(_user_bucket().isin(buckets))
     sessions = sessionize_by_gap(events, gap_seconds).withColumn("user_bucket", _user_bucket())
-    _replace_partitions(sessions.checkpoint(), out_path, "user_bucket")
+    _replace_partitions(sessions.transform(checkpointed), out_path, "user_bucket")
 
 
 def start_session_windows(spark: SparkSession, source: DataFrame, work_path: str, checkpoint_path: str,
@@ -158,7 +159,7 @@ def hourly_counts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wo
     marks = os.path.join(work_path, "max_event_us")
     prior = _prior_max(spark, marks, batch_id)
     std = standardize(batch, contract).where(is_valid(contract))
-    flagged = watermark_rows(std, prior, delay_seconds).checkpoint(eager=True)
+    flagged = watermark_rows(std, prior, delay_seconds).transform(checkpointed)
     late = flagged.where("_late").select("event_id", "event_ts", "received_at", "watermark")
     write_batch_table(late, os.path.join(work_path, "late"), batch_id)
     top = flagged.agg(F.max(F.unix_micros("event_ts"))).first()[0]
@@ -173,7 +174,7 @@ def hourly_counts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wo
         counts = events.groupBy(utc_hour_start("event_ts").alias("window_start"), "event_name").agg(
             F.count(F.lit(1)).alias("events")
         ).withColumn("window_date", utc_date("window_start"))
-        _replace_partitions(counts.checkpoint(), os.path.join(work_path, "hourly"), "window_date")
+        _replace_partitions(counts.transform(checkpointed), os.path.join(work_path, "hourly"), "window_date")
     _emit_closed_windows(spark, work_path, batch_id, new_max, delay_seconds)
 
 
@@ -198,7 +199,7 @@ def _emit_closed_windows(spark: SparkSession, work_path: str, batch_id: int, max
     except AnalysisException as exc:
         if not missing_path(exc):
             raise
-    write_batch_table(closed.checkpoint(), emitted_path, batch_id)
+    write_batch_table(closed.transform(checkpointed), emitted_path, batch_id)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
