@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm import mixing, quality_rules, sentencepiece_codec, simhash, substring_dedup
+from eventlake.llm import (
+    language_model,
+    mixing,
+    quality_rules,
+    sentencepiece_codec,
+    simhash,
+    substring_dedup,
+    token_store,
+    url_filter,
+)
+from eventlake.plans.workspace import work_folder
 from eventlake.sources.tables import read_table
 
 
@@ -52,3 +62,26 @@ def sentencepiece_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of each document and the text decoded from them."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return sentencepiece_codec.decoded(sentencepiece_codec.encoded(docs, drop_text=True))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-model and word-count scores of each document; a seventh of them is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.scored(read_table(spark, sf_dir, "documents"), held_out)
+
+
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of each page address."""
+    pages = read_table(spark, sf_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
+    return url_filter.judged(pages, rules, url_filter.declared_links(pages))
+
+
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the token files, as read back from them."""
+    path = work_folder(spark, "tokens")
+    token_store.write_tokens(read_table(spark, sf_dir, "documents"), path)
+    return token_store.read_documents(spark, path)
