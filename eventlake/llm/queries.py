@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm import (
     language_model,
+    line_crf,
     mixing,
     quality_rules,
     sentencepiece_codec,
@@ -19,6 +20,7 @@ from eventlake.llm import (
     substring_dedup,
     token_store,
     url_filter,
+    vector_dedup,
 )
 from eventlake.plans.workspace import work_folder
 from eventlake.sources.tables import read_table
@@ -85,3 +87,14 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = work_folder(spark, "tokens")
     token_store.write_tokens(read_table(spark, sf_dir, "documents"), path)
     return token_store.read_documents(spark, path)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of each document; a third of the labelled ones is kept out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return line_crf.scored(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"), held_out)
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and component of each vector: equal labels, cosine of at least 0.98."""
+    return vector_dedup.near_duplicates(read_table(spark, sf_dir, "embeddings"), cosine=0.98)
