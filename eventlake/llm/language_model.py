@@ -26,7 +26,9 @@ from eventlake.plans.workspace import checkpointed
 
 END_OF_TEXT = b"\x00"
 _END_WORD = word_hashes([END_OF_TEXT]).view(np.int64)
-_HELD = 1_500_000
+_HELD = 1_000_000
+# Each byte of a slice needs some twenty times its size in temporary arrays.
+_SLICE = 2 << 20
 
 
 class HashTable:
@@ -177,7 +179,7 @@ def byte_strings(texts: DataFrame, order: int) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for part in text_slices(batches):
+            for part in text_slices(batches, limit=_SLICE):
                 data, starts = _joined(part.column("text").to_pylist(), order)
                 real = np.ones(len(data), bool)
                 real[(starts[:-1, None] + np.arange(order - 1)).ravel()] = False
@@ -196,7 +198,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for part in text_slices(batches):
+            for part in text_slices(batches, limit=_SLICE):
                 texts = part.column("text").to_pylist()
                 words = b" ".join(t.lower() for t in texts if t).split()
                 yield _counted(word_hashes(words).view(np.int64))
@@ -238,7 +240,7 @@ def scored(docs: DataFrame, held_out: Column, order: int = 5, share: float = 2e-
             keys, counts = frequent.value
             made.extend([Trie(*trie.value), HashTable(keys.view(np.uint64)), np.log10(counts + 1.0)])
         model, table, logs = made
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=_SLICE):
             texts = part.column("text").to_pylist()
             data, starts = _joined(texts, order)
             costs = model.costs(data)
