@@ -264,7 +264,7 @@ def decoded(rows: DataFrame, model: str | None = None, ids: str = "token_ids", n
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load(_model_path(model))
         for batch in batches:
-            texts = [None if x is None else codec.decode(x) for x in batch.column("_ids").to_pylist()]
+            texts = [codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in batch.column("_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], schema.names)
 
     return rows.select(*columns, F.col(ids).alias("_ids")).mapInArrow(scan, schema)
