@@ -28,7 +28,8 @@ from eventlake.llm.common import text_slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _BLOCK = 512
-_CACHED = 700_000
+_CACHED = 1_100_000
+_MARK = "\x01"
 SHARD_SCHEMA = "partition int, part int, bits int, n_tokens long, doc_ids array<long>, doc_ends array<long>, zeros array<long>, ranks binary, planes binary"
 
 
@@ -120,25 +121,44 @@ class WaveletMatrix:
 
 
 class WordEncoder:
-    """A tokenizer that drops white space, applied once per distinct word."""
+    """A tokenizer that ignores case and white space, applied once per distinct word.
+
+    New words are encoded many at a time, a mark of one known id between them.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        self.mark_id, = self._ids([_MARK])[0]
         self.cache: dict[bytes, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text, four little-endian bytes each."""
-        split = [(t or b"").split() for t in texts]
+        split = [_words(t) if t else [] for t in texts]
         if len(self.cache) > _CACHED:
             self.cache = {}
         new = list(set(filterfalse(self.cache.__contains__, chain.from_iterable(split))))
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.cache[word] = np.array(found.ids, "<u4").tobytes()
+        odd = [w for w in new if _MARK.encode() in w]
+        for word, ids in zip(odd, self._ids([w.decode() for w in odd])):
+            self.cache[word] = np.array(ids, "<u4").tobytes()
+        new = [w for w in new if w not in self.cache]
+        groups = [new[i : i + 256] for i in range(0, len(new), 256)]
+        for words, ids in zip(groups, self._ids([f" {_MARK} ".join(b"\n".join(g).decode().split("\n")) for g in groups])):
+            ids = np.array(ids, "<u4")
+            packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark_id)).tolist()
+            self.cache.update(zip(words, (packed[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(packed)]))))
         return [b"".join(map(self.cache.__getitem__, words)) for words in split]
 
 
+def _words(text: bytes) -> list[bytes]:
+    """The words of a text in lower case; a text that may hold special tokens stays as it is."""
+    return text.split() if b"<|" in text else text.lower().split()
+
+
 @lru_cache(maxsize=2)
 def load_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
@@ -148,7 +168,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
                  chars_per_partition: int = 16_000_000, doc_id: str = "doc_id", text: str = "text") -> None:
     """Write the ids of all texts to ``path``, in ascending ``doc_id`` order, each text ended by ``end_id``.
 
-    ``tokenizer`` is a ``tokenizers`` file whose model drops white space; by
+    ``tokenizer`` is a ``tokenizers`` file that drops case and white space; by
     default ``word_bpe_49k.json`` in the folder TOKENIZER_DIR names. A null text
     counts as empty. Rows without a doc_id come last; rows that share one follow
     the hash of their text. A shard ends with the text that fills it.
