@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # JSON whitespace before the opening brace of an object.
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
+# Closes a wrapped text; made of private-use characters, so no payload holds it.
+_END = "\ue000end\ue000"
+
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -25,6 +28,21 @@ def is_json_object_text(text) -> Column:
     return _col(text).rlike(_OBJECT_START)
 
 
+def exact_json(text) -> Column:
+    """The variant of a text that is exactly one JSON value, else NULL.
+
+    ``try_parse_json`` stops after the first value and ignores what follows.
+    Here the text is parsed as the first element of an array, which only works
+    out when a closing marker comes right after it. The text is parsed once.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    whole = F.transform(
+        F.array(wrapped),
+        lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant")),
+    )
+    return whole[0]
+
+
 def canonical_json(text) -> Column:
     """Compact JSON with keys sorted at every level, or NULL.
 
@@ -33,7 +51,7 @@ def canonical_json(text) -> Column:
     arrays keep their order and explicit nulls stay.
     """
     t = _col(text)
-    return F.when(is_json_object_text(t), F.to_json(F.try_parse_json(t)))
+    return F.when(is_json_object_text(t), F.to_json(exact_json(t)))
 
 
 def variant_type(v) -> Column:

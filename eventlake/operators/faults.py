@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.hashing import below_rate, md5_draw
-from eventlake.operators.joins import broadcast_if_small
 from eventlake.operators.ordering import number_within
 
 BAD_EVENT_TIME = "2026-13-99T99:99:99Z"
@@ -45,25 +44,18 @@ def inject_faults(clean: DataFrame, seed: int = 42, rate: float = 0.01) -> DataF
     )
 
 
-def inject_retries(raw: DataFrame, seed: int = 42, rate: float = 0.01, margin: float = 3.0) -> DataFrame:
+def inject_retries(raw: DataFrame, seed: int = 42, rate: float = 0.01) -> DataFrame:
     """Append ``floor(n * rate)`` exact copies per day: the rows with smallest ``h(retry)``.
 
-    Exact and scalable: hashes are uniform, so only rows under a threshold of
-    ``margin * rate`` are ranked per day; a day with too few such candidates
-    (rare, small days) ranks all its rows instead. Ranking spreads a day over
-    many tasks (:func:`eventlake.operators.ordering.number_within`).
+    Only days, hashes and keys are ranked, spread over many tasks
+    (:func:`eventlake.operators.ordering.number_within`); the chosen keys are then
+    joined back to their rows.
     """
-    h = md5_draw(seed, "retry", F.col("_key"))
-    with_h = raw.withColumn("_h", h)
-    per_day = with_h.groupBy("event_date").agg(
-        F.floor(F.count(F.lit(1)) * F.lit(rate)).cast("long").alias("_k"),
-        F.count_if(below_rate(F.col("_h"), margin * rate)).alias("_cand"),
-    )
-    days = per_day.where(F.col("_k") > 0)
-    cand = with_h.join(broadcast_if_small(days), "event_date").where(
-        below_rate(F.col("_h"), margin * rate) | (F.col("_cand") < F.col("_k"))
-    )
-    copies = number_within(cand, "event_date", ["_h", "_key"], "_r").where(F.col("_r") <= F.col("_k"))
+    drawn = raw.select("event_date", md5_draw(seed, "retry", F.col("_key")).alias("_h"), "_key")
+    per_day = drawn.groupBy("event_date").agg(F.floor(F.count(F.lit(1)) * F.lit(rate)).cast("long").alias("_k"))
+    ranked = number_within(drawn, "event_date", ["_h", "_key"], "_r")
+    chosen = ranked.join(per_day, "event_date").where(F.col("_r") <= F.col("_k")).select("event_date", "_key")
+    copies = raw.join(chosen, ["event_date", "_key"], "left_semi")
     return raw.select(*RAW_COLUMNS).unionByName(copies.select(*RAW_COLUMNS))
 
 

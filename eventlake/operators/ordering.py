@@ -19,13 +19,12 @@ def number_within(df: DataFrame, group, order: list[str], name: str = "seq") ->
     position inside the run gives the rest. The tagged rows are materialised
     once in the session's checkpoint folder, because range bounds are
     sampled per execution. ``order`` must make positions unique (end it with
-    a key).
+    a key). Rows with a null group form a group of their own.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
     groups = [group] if isinstance(group, str) else list(group)
     keys = [*groups, *order]
     tagged = (
-        df.repartitionByRange(n, *keys)
+        df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
@@ -34,7 +33,11 @@ def number_within(df: DataFrame, group, order: list[str], name: str = "seq") ->
     runs = tagged.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    out = tagged.join(offsets, [*groups, "_part"]).withColumn(
+    same = F.col("_part") == F.col("_in_part")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    offsets = offsets.withColumnsRenamed({"_part": "_in_part"} | {g: f"_of_{g}" for g in groups})
+    out = tagged.join(offsets, same).withColumn(
         name, (F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
     )
-    return out.drop("_part", "_pos", "_first", "_offset")
+    return out.drop("_part", "_in_part", "_pos", "_first", "_offset", *[f"_of_{g}" for g in groups])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.contract import DOCUMENTED_PAYLOAD_KEYS
-from eventlake.operators.joins import broadcast_if_small
 from eventlake.functions.jsontext import (
     json_kind,
     member_boolean,
@@ -146,11 +145,11 @@ def object_activity(events: DataFrame) -> DataFrame:
 def illegal_feature_actions(events: DataFrame, pairs: DataFrame) -> DataFrame:
     """Feature-use events whose (feature_name, action) is not a legal pair.
 
-    ``pairs`` is the small table of legal pairs; it is broadcast after a size
-    check. A NULL feature or action never matches and is reported.
+    ``pairs`` is the table of legal pairs. A NULL feature or action never matches
+    and is reported.
     """
     fu = with_payload_fields(events.where(F.col("event_name") == "feature_use"), ("feature_name", "action"))
-    legal = broadcast_if_small(pairs.select("feature_name", "action").distinct())
+    legal = pairs.select("feature_name", "action").distinct()
     cond = (fu["feature_name"] == legal["feature_name"]) & (fu["action"] == legal["action"])
     return fu.join(legal, cond, "left_anti").select("event_id", "event_ts", "user_id", "feature_name", "action")
 

@@ -2,72 +2,77 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.jsontext import is_json_object_text, variant_type
 
-_INT = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+def _find_fields():
+    """Build the task function; it is shipped by value and needs only the standard library there."""
 
+    class Pairs(list):
+        """A JSON object as (key, value) pairs, repeats kept."""
 
-def _value_kind(value):
-    """Schema kind of one JSON value: boolean, bigint, double, string, struct, array or NULL for null."""
-    t = variant_type(value)
-    return (
-        F.when(t == "VOID", F.lit(None).cast("string"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t.isin(*_INT), F.lit("bigint"))
-        .when(t.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit("bigint"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("double"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t.startswith("OBJECT"), F.lit("struct"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("string"))
-    )
+    def reject(name: str):
+        raise ValueError(f"not JSON: {name}")
+
+    def kind(value) -> str | None:
+        if value is None:
+            return None
+        if isinstance(value, bool):
+            return "boolean"
+        if isinstance(value, int):
+            return "bigint" if -(2**63) <= value < 2**63 else "double"
+        return {float: "double", str: "string", Pairs: "struct", list: "array"}[type(value)]
 
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for line in batch.column(0).to_pylist():
+                try:
+                    value = json.loads(line or "", object_pairs_hook=Pairs, parse_constant=reject)
+                except ValueError:
+                    continue
+                open_ = [((), value)] if isinstance(value, Pairs) else []
+                while open_:
+                    above, pairs = open_.pop()
+                    for key, inner in pairs:
+                        path = (*above, key)
+                        if (k := kind(inner)) is not None:
+                            found.add((path, k))
+                        if k == "struct":
+                            open_.append((path, inner))
+            rows = [{"path": ".".join(p), "ancestors": [".".join(p[:i]) for i in range(1, len(p))], "kind": k} for p, k in found]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-def infer_json_schema(lines: DataFrame, line: str = "line", max_depth: int = 32) -> DataFrame:
+    schema = pa.schema([("path", pa.string()), ("ancestors", pa.list_(pa.string())), ("kind", pa.string())])
+    return scan
+
+
+def infer_json_schema(lines: DataFrame, line: str = "line") -> DataFrame:
     """One row per field path with a non-null value, typed by the narrowest cover.
 
-    Object lines are exploded level by level (a lateral ``variant_explode``);
-    each level is one distributed pass, and the loop stops at the first level
-    without nested objects. Types merge per path in one aggregation: only
-    integers and fractions widen (to double); any other mix is string.
-    Paths under a string- or array-typed path are dropped.
+    Every line that is one JSON object counts, also one that repeats a key, at
+    any depth. The input is read once: tasks report the distinct fields and
+    kinds of their lines, and one aggregation merges the types. Integers
+    beyond 64 bits and all numbers with a fraction are doubles; only integers
+    and doubles widen (to double), any other mix is string. Paths under a
+    string- or array-typed path are dropped.
     """
-    spark = lines.sparkSession
-    objs = lines.where(is_json_object_text(line)).select(F.try_parse_json(F.col(line)).alias("v")).where(
-        F.col("v").isNotNull()
-    )
-    frontier = objs.select(F.lit(None).cast("string").alias("parent"), F.array().cast("array<string>").alias("ancestors"), "v")
-    levels = []
-    for _ in range(max_depth):
-        ex = frontier.lateralJoin(spark.tvf.variant_explode(F.col("v").outer())).select(
-            F.when(F.col("parent").isNull(), F.col("key")).otherwise(F.concat_ws(".", "parent", "key")).alias("path"),
-            "ancestors",
-            F.col("value"),
-        )
-        ex = ex.withColumn("kind", _value_kind(F.col("value")))
-        levels.append(ex.select("path", "ancestors", "kind"))
-        frontier = ex.where(F.col("kind") == "struct").select(
-            F.col("path").alias("parent"), F.array_append("ancestors", F.col("path")).alias("ancestors"),
-            F.col("value").alias("v"),
-        )
-        if frontier.isEmpty():
-            break
-    seen = levels[0]
-    for lv in levels[1:]:
-        seen = seen.unionByName(lv)
-    seen = seen.where(F.col("kind").isNotNull())
-    kinds = seen.groupBy("path").agg(F.collect_set("kind").alias("kinds"), F.first("ancestors").alias("ancestors"))
+    seen = lines.select(line).mapInArrow(_find_fields(), "path string, ancestors array<string>, kind string")
+    kinds = seen.groupBy("path").agg(F.collect_set("kind").alias("kinds"), F.min("ancestors").alias("ancestors"))
     n = F.size("kinds")
-    typed = kinds.withColumn(
-        "type",
+    typed = kinds.select(
+        "path",
+        "ancestors",
         F.when(n == 1, F.col("kinds")[0])
         .when((n == 2) & F.array_contains("kinds", "bigint") & F.array_contains("kinds", "double"), F.lit("double"))
-        .otherwise(F.lit("string")),
+        .otherwise(F.lit("string"))
+        .alias("type"),
     )
     blocked = typed.where(F.col("type").isin("string", "array")).select(F.col("path").alias("blocked"))
-    anc = typed.select("path", F.explode("ancestors").alias("blocked"))
-    hidden = anc.join(blocked, "blocked").select("path").distinct()
+    hidden = typed.select("path", F.explode("ancestors").alias("blocked")).join(blocked, "blocked").select("path").distinct()
     return typed.join(hidden, "path", "left_anti").select(F.col("path").alias("field"), "type")

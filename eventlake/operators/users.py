@@ -167,8 +167,8 @@ def top_users_by_events(events: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def weekly_retention_by_cohort(events: DataFrame, first_signups: DataFrame, max_weeks: int = 12) -> DataFrame:
-    """Week-N retention (N = 0..max_weeks) by the ISO week (Monday) of the first signup.
+def weekly_retention_by_cohort(events: DataFrame, first_signups: DataFrame) -> DataFrame:
+    """Week-N retention (N = 0, 1, ...) by the ISO week (Monday) of the first signup.
 
     A user counts as retained in week N when any event falls 7N..7N+6 days
     after the cohort week's Monday. Works on distinct (user, day) pairs.
@@ -182,7 +182,7 @@ def weekly_retention_by_cohort(events: DataFrame, first_signups: DataFrame, max_
     ret = (
         active.join(cohort, "user_id")
         .withColumn("week_offset", week)
-        .where((F.col("week_offset") >= 0) & (F.col("week_offset") <= max_weeks))
+        .where(F.col("week_offset") >= 0)
         .groupBy("cohort_week", "week_offset")
         .agg(F.count_distinct("user_id").alias("retained"))
     )

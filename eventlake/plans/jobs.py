@@ -7,13 +7,12 @@ start Spark actions and return small dictionaries of counts.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.contract import CLEAN_COLUMNS, CLEAN_SCHEMA, V1, Contract
+from eventlake.contract import CLEAN_COLUMNS, V1, Contract
 from eventlake.functions.timefmt import utc_date
 from eventlake.operators.clean import SURVIVOR_ORDER, keep_survivor, select_clean, valid_clean_rows
 from eventlake.operators.quality import quarantine_rejects, valid_flag
@@ -104,9 +103,8 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
     checkpointed data keeps the partition count adaptive execution chose,
     where cached data would keep every shuffle partition.
     """
-    cand = keep_survivor(select_clean(new_rows))
+    cand = _checkpointed(keep_survivor(select_clean(new_rows)))
     if not clean_table_exists(spark, table_path):
-        cand = _checkpointed(cand)
         days = [r[0] for r in cand.select("event_date").distinct().collect()]
         write_clean(cand, table_path)
         return {"inserted": cand.count(), "replaced": 0, "days": days}
@@ -124,7 +122,8 @@ def _upsert_existing(spark: SparkSession, table_path: str, cand: DataFrame) -> d
         .select("event_date").distinct().collect()
     ]
     old = table.where(F.col("event_date").isin(hit_days)).join(ids, "event_id", "left_semi")
-    versions = cand.withColumn("_stored", F.lit(0)).unionByName(old.withColumn("_stored", F.lit(1)))
+    # Dealt anew: the two sides may be partitioned by event_id in different ways.
+    versions = cand.withColumn("_stored", F.lit(0)).unionByName(old.withColumn("_stored", F.lit(1))).repartition("event_id")
     order = [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER] + [F.col("_stored").desc()]
     w = Window.partitionBy("event_id")
     ranked = versions.withColumn("_n_stored", F.sum("_stored").over(w)).withColumn(
@@ -146,7 +145,7 @@ def _upsert_existing(spark: SparkSession, table_path: str, cand: DataFrame) -> d
     days = [r["event_date"] for r in per_day]
     kept = table.where(F.col("event_date").isin(days)).join(changed.select("event_id").distinct(), "event_id", "left_anti")
     new_days = _checkpointed(by_day(kept.unionByName(changed.where(winner).select(*CLEAN_COLUMNS))))
-    write_clean_days(new_days, table_path, compact=False)
+    write_clean_days(new_days, table_path, days, compact=False)
     return {
         "inserted": sum(r["inserted"] for r in per_day),
         "replaced": sum(r["replaced"] for r in per_day),
@@ -175,6 +174,10 @@ def _commit(spark: SparkSession, log_path: str, batch: str, counts: dict) -> Non
     spark.createDataFrame(row, "batch string, inserted long, replaced long").coalesce(1).write.mode("append").json(log_path)
 
 
+def _utc_midnight(day: dt.date) -> Column:
+    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+
 def incremental_clean(
     spark: SparkSession, raw: DataFrame, table_path: str, log_path: str, contract: Contract = V1
 ) -> list[dict]:
@@ -184,16 +187,21 @@ def incremental_clean(
     the commit log at ``log_path``. A restarted job skips committed batches
     and resumes at the first uncommitted one; since merging is idempotent, a
     batch interrupted after its table write but before its commit is simply
-    applied again with no effect. Returns one count record per batch run.
+    applied again with no effect. Each batch is a range of ``received_at``, which
+    the scan can prune; rows without a receipt time form the last batch,
+    ``unknown``. Returns one count record per batch run.
     """
-    arrival = raw.withColumn("_batch", utc_date("received_at").cast("string"))
-    batches = sorted(r[0] for r in arrival.select("_batch").distinct().collect() if r[0] is not None)
+    arrival = F.col("received_at")
+    days = {r[0] for r in raw.select(utc_date("received_at")).distinct().collect()}
+    batches = {d.isoformat(): (arrival >= _utc_midnight(d)) & (arrival < _utc_midnight(d + dt.timedelta(days=1))) for d in sorted(days - {None})}
+    if None in days:
+        batches["unknown"] = arrival.isNull()
     done = _committed_batches(spark, log_path)
     report = []
-    for b in batches:
+    for b, rows in batches.items():
         if b in done:
             continue
-        counts = merge_batch(spark, table_path, arrival.where(F.col("_batch") == b).drop("_batch"), contract)
+        counts = merge_batch(spark, table_path, raw.where(rows), contract)
         _commit(spark, log_path, b, counts)
         report.append({"batch": b, "inserted": counts["inserted"], "replaced": counts["replaced"]})
     return report
@@ -207,34 +215,11 @@ def reclean_days(
     Duplicates are resolved over the whole raw input, so a copy filed in
     another folder or timed outside the range still competes. Only the
     partitions inside the range are replaced; a day in the range that no
-    longer has any row is emptied with a static partition overwrite. Returns
+    longer has any row is emptied. Returns
     the rows of the range as stored afterwards.
     """
     in_range_rows = F.col("event_date").between(F.lit(first_day), F.lit(last_day))
-    stored = clean_table_exists(spark, table_path)
-    before = set()
-    if stored:
-        before = {r[0] for r in read_clean(spark, table_path).where(in_range_rows).select("event_date").distinct().collect()}
+    days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     rows = _checkpointed(keep_survivor(valid_clean_rows(raw, contract)).where(in_range_rows))
-    after = {r[0] for r in rows.select("event_date").distinct().collect()}
-    write_clean_days(rows, table_path)
-    emptied = sorted(before - after)
-    if emptied:
-        _empty_partitions(spark, table_path, emptied)
+    write_clean_days(rows, table_path, days)
     return read_clean(spark, table_path).where(in_range_rows)
-
-
-def _empty_partitions(spark: SparkSession, table_path: str, days: list) -> None:
-    """Overwrite the given day partitions with no rows (Spark removes their files)."""
-    if "'" in table_path or "\\" in table_path:
-        raise ValueError(f"unsupported characters in table path: {table_path}")
-    view = f"eventlake_clean_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{table_path}')")
-    try:
-        nulls = ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in CLEAN_SCHEMA.fields if f.name != "event_date"
-        )
-        for day in days:
-            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION (event_date = DATE'{day.isoformat()}') SELECT {nulls} WHERE false")
-    finally:
-        spark.catalog.dropTempView(view)

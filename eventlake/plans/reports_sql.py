@@ -343,7 +343,7 @@ active AS (SELECT DISTINCT user_id, event_date FROM merged)
 SELECT c.cohort_week, CAST(floor((a.event_date - c.cohort_week) / 7) AS INTEGER) AS week_offset, z.cohort_size,
        count(DISTINCT c.user_id) AS retained, count(DISTINCT c.user_id) / z.cohort_size AS rate
 FROM cohorts c JOIN active a USING (user_id) JOIN sizes z USING (cohort_week)
-WHERE a.event_date - c.cohort_week BETWEEN 0 AND 12 * 7 + 6
+WHERE a.event_date - c.cohort_week >= 0
 GROUP BY 1, 2, 3
 """
 

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventlake.contract import CLEAN_COLUMNS, CLEAN_SCHEMA
 
@@ -36,16 +42,43 @@ def write_clean(df: DataFrame, path: str, compact: bool = True) -> None:
     )
 
 
-def write_clean_days(df: DataFrame, path: str, compact: bool = True) -> None:
-    """Replace only the day partitions present in ``df`` (dynamic overwrite)."""
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
+    """Make the partitions ``values`` of a Parquet table hold exactly the rows of ``df``.
+
+    A dynamic overwrite replaces only partitions that ``df`` has rows for; the
+    others among ``values`` that the table holds are then emptied. ``df`` must
+    not read from ``path`` (materialise it first).
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    emptied = set(values) - {r[0] for r in df.select(column).distinct().collect()}
+    if emptied:
+        _empty_partitions(df.sparkSession, df.schema, path, column, emptied)
+
+
+def _empty_partitions(spark: SparkSession, schema: StructType, path: str, column: str, values: set) -> None:
+    """Overwrite the given partitions with no rows (Spark removes their files)."""
+    if "'" in path or "\\" in path:
+        raise ValueError(f"unsupported characters in table path: {path}")
+    stored = spark.read.schema(schema).parquet(path).select(column).where(F.col(column).isin(list(values))).distinct()
+    view = f"eventlake_{uuid.uuid4().hex[:12]}"
+    left = sorted(r[0] for r in stored.collect())
+    if not left:
+        return
+    spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{path}')")
+    try:
+        fields = [f for f in spark.table(view).schema.fields if f.name != column]
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+        for value in left:
+            literal = f"DATE'{value.isoformat()}'" if isinstance(value, dt.date) else str(int(value))
+            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({column} = {literal}) SELECT {nulls} WHERE false")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def write_clean_days(df: DataFrame, path: str, days: Iterable[dt.date], compact: bool = True) -> None:
+    """Make the clean table's ``days`` hold exactly the rows of ``df``, also days that have none left."""
     out = df.select(*CLEAN_COLUMNS)
-    (
-        (by_day(out) if compact else out)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    replace_partitions(by_day(out) if compact else out, path, "event_date", days)
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:

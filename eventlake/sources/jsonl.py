@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.contract import ENVELOPE_FIELDS
-from eventlake.functions.jsontext import INTEGER_TYPES, is_json_object_text, member, variant_type
+from eventlake.functions.jsontext import INTEGER_TYPES, exact_json, is_json_object_text, member, variant_type
 from eventlake.operators.ordering import number_within
 
 STRING_FIELDS = ("event_id", "event_name", "event_time", "session_id", "platform")
@@ -39,7 +39,7 @@ def _parse_with_variant(lines: DataFrame, line: str) -> DataFrame:
     inside CASE branches are not shared, so this keeps the work per row to
     one parse.
     """
-    parsed = lines.withColumn("_v", F.try_parse_json(F.col(line)))
+    parsed = lines.withColumn("_v", exact_json(line))
     parsed = parsed.withColumns({f"_m_{name}": member(F.col("_v"), name) for name in ENVELOPE_FIELDS}).withColumns(
         {f"_t_{name}": variant_type(F.col(f"_m_{name}")) for name in ENVELOPE_FIELDS}
     )
@@ -144,7 +144,7 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     ``_corrupt_record``; a line that is not one JSON object has every field
     NULL and is itself the corrupt record. Other columns are carried over.
     """
-    parsable = F.try_parse_json(F.col(line)).isNotNull() & ~F.col(line).rlike(_ASTRAL)
+    parsable = exact_json(line).isNotNull() & ~F.col(line).rlike(_ASTRAL)
     fast = _parse_with_variant(lines.where(parsable), line)
     slow_in = lines.where(~F.coalesce(parsable, F.lit(False)))
     slow = slow_in.withColumn("_parsed", _make_python_parser()(F.col(line))).withColumns(

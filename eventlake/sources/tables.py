@@ -14,21 +14,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_if_coarse(df: DataFrame, cap: int = 256) -> DataFrame:
-    """Spread an input that has far fewer partitions than the cluster has cores.
-
-    Spark cannot split a Parquet row group, so a table stored as a few
-    large row groups is scanned by a few tasks while the rest of the cluster
-    idles through the per-row work (parsing, canonical JSON, validation).
-    When the input has at most half as many partitions as the default
-    parallelism, rows are redistributed round-robin over
-    ``min(parallelism, cap)`` partitions. Inputs made of many files or row
-    groups, the normal case for large tables, are returned unchanged and
-    pay no shuffle.
-    """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, cap)
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df

@@ -2,8 +2,8 @@
 
 Each new file is read once, in full, as numbered lines; lines are parsed
 with the declared-type rules and the valid ones upserted into the clean
-table. Lines that are not clean JSON objects of the declared types go
-to a quarantine table with their file and line number.
+table. Lines that are not one JSON object go to a quarantine table with their
+file and line number.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.contract import V1, Contract
+from eventlake.contract import ENVELOPE_FIELDS, V1, Contract
+from eventlake.functions.jsontext import exact_json, is_json_object_text
 from eventlake.operators.clean import valid_clean_rows
 from eventlake.plans.jobs import upsert_clean
 from eventlake.plans.workspace import checkpointed
@@ -41,7 +42,10 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_pat
     batch = with_read_position(batch).persist()
     try:
         parsed = parse_lines(number_lines(batch), "line").transform(checkpointed)
-        bad = parsed.where(F.col("_corrupt_record").isNotNull()).select("source_file", "line_no", "line")
+        is_object = is_json_object_text("line") & exact_json("line").isNotNull()
+        no_field = F.coalesce(*[F.col(f).cast("string") for f in ENVELOPE_FIELDS]).isNull()
+        malformed = F.col("_corrupt_record").isNotNull() & no_field & ~F.coalesce(is_object, F.lit(False))
+        bad = parsed.where(malformed).select("source_file", "line_no", "line")
         write_batch_table(bad, quarantine_path, batch_id)
         return upsert_clean(spark, table_path, valid_clean_rows(parsed, contract))
     finally:

@@ -29,7 +29,7 @@ from eventlake.operators.clean import (
 from eventlake.operators.sessions import sessionize_by_gap
 from eventlake.plans.jobs import upsert_clean
 from eventlake.plans.workspace import checkpointed
-from eventlake.sources.clean_table import missing_path, read_clean
+from eventlake.sources.clean_table import clean_table_exists, missing_path, read_clean, replace_partitions
 from eventlake.streaming.clean_stream import write_batch_table
 
 USER_BUCKETS = 64
@@ -41,10 +41,6 @@ def _start(source: DataFrame, apply, checkpoint_path: str, available_now: bool)
     return writer.start()
 
 
-def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
 # --- daily active users --------------------------------------------------------------
 
 
@@ -58,7 +54,7 @@ def daily_active_users_batch(spark: SparkSession, batch: DataFrame, state_path:
     figures = events.groupBy("event_date").agg(
         F.count_distinct("user_id").alias("dau"), F.count(F.lit(1)).alias("events")
     )
-    _replace_partitions(figures.transform(checkpointed), out_path, "event_date")
+    replace_partitions(figures.transform(checkpointed), out_path, "event_date", result["days"])
 
 
 def start_daily_active_users(spark: SparkSession, source: DataFrame, work_path: str, checkpoint_path: str,
@@ -88,17 +84,22 @@ def session_windows_batch(spark: SparkSession, batch: DataFrame, state_path: str
 
     Sessions of a user can merge or split when a late event arrives, so the
     whole user is re-sessionized; users are grouped into hash buckets that
-    form the output partitions.
+    form the output partitions. The users that stored copies of the batch's
+    events belong to are refreshed too, since an event may change hands.
     """
-    new_rows = valid_clean_rows(batch, contract)
-    touched = new_rows.select(_user_bucket().alias("user_bucket")).distinct()
+    new_rows = valid_clean_rows(batch, contract).transform(checkpointed)
+    touched = new_rows.select(_user_bucket().alias("user_bucket"))
+    if clean_table_exists(spark, state_path):
+        stored = read_clean(spark, state_path).select("event_id", "user_id").join(new_rows.select("event_id"), "event_id", "left_semi")
+        touched = touched.union(stored.select(_user_bucket()))
+    touched = touched.distinct()
     buckets = [r[0] for r in touched.collect()]
     result = upsert_clean(spark, state_path, new_rows)
     if not result["days"]:
         return
     events = read_clean(spark, state_path).where(_user_bucket().isin(buckets))
     sessions = sessionize_by_gap(events, gap_seconds).withColumn("user_bucket", _user_bucket())
-    _replace_partitions(sessions.transform(checkpointed), out_path, "user_bucket")
+    replace_partitions(sessions.transform(checkpointed), out_path, "user_bucket", buckets)
 
 
 def start_session_windows(spark: SparkSession, source: DataFrame, work_path: str, checkpoint_path: str,
@@ -174,7 +175,7 @@ def hourly_counts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wo
         counts = events.groupBy(utc_hour_start("event_ts").alias("window_start"), "event_name").agg(
             F.count(F.lit(1)).alias("events")
         ).withColumn("window_date", utc_date("window_start"))
-        _replace_partitions(counts.transform(checkpointed), os.path.join(work_path, "hourly"), "window_date")
+        replace_partitions(counts.transform(checkpointed), os.path.join(work_path, "hourly"), "window_date", result["days"])
     _emit_closed_windows(spark, work_path, batch_id, new_max, delay_seconds)
 
 
