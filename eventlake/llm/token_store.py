@@ -123,7 +123,9 @@ class WaveletMatrix:
 class WordEncoder:
     """A tokenizer that ignores case and white space, applied once per distinct word.
 
-    New words are encoded many at a time, a mark of one known id between them.
+    New words are encoded many at a time, a mark of one known id between them. A
+    full stop or comma after a letter is a token of its own, so such words are
+    put together from the word without it.
     """
 
     def __init__(self, path: str):
@@ -132,6 +134,7 @@ class WordEncoder:
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.mark_id, = self._ids([_MARK])[0]
         self.cache: dict[bytes, bytes] = {}
+        self.stops = {c.encode(): np.array(ids, "<u4").tobytes() for c, ids in zip(".,", self._ids([".", ","]))}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -146,11 +149,14 @@ class WordEncoder:
         for word, ids in zip(odd, self._ids([w.decode() for w in odd])):
             self.cache[word] = np.array(ids, "<u4").tobytes()
         new = [w for w in new if w not in self.cache]
+        stopped = [w for w in new if w[-1:] in self.stops and w[-2:-1].isalpha()]
+        new = list(set(new).difference(stopped) | set(filterfalse(self.cache.__contains__, (w[:-1] for w in stopped))))
         groups = [new[i : i + 256] for i in range(0, len(new), 256)]
         for words, ids in zip(groups, self._ids([f" {_MARK} ".join(b"\n".join(g).decode().split("\n")) for g in groups])):
             ids = np.array(ids, "<u4")
             packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark_id)).tolist()
             self.cache.update(zip(words, (packed[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(packed)]))))
+        self.cache.update((w, self.cache[w[:-1]] + self.stops[w[-1:]]) for w in stopped)
         return [b"".join(map(self.cache.__getitem__, words)) for words in split]
 
 
