@@ -48,7 +48,7 @@ def iso_utc(ts) -> Column:
     The wall clock is built from epoch seconds so the result does not depend
     on the session time zone or on daylight-saving gaps.
     """
-    wall = F.timestampadd("SECOND", F.unix_seconds(_col(ts)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    wall = F.timestamp_add("SECOND", F.unix_seconds(_col(ts)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return iso_utc_wall(wall)
 
 

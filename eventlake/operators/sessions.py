@@ -48,16 +48,20 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
-def session_funnel(events: DataFrame) -> DataFrame:
-    """Per start day, sessions reaching login, feature use, purchase and logout."""
-    per = events.groupBy("session_id").agg(
-        F.min("event_ts").alias("start_ts"),
+def _session_steps(events: DataFrame) -> DataFrame:
+    """One row per session: start day, first platform and which steps it reached."""
+    return events.groupBy("session_id").agg(
+        utc_date(F.min("event_ts")).alias("start_date"),
+        _first_of("platform").alias("platform"),
         F.max(F.col("event_name") == "login").alias("l"),
         F.max(F.col("event_name") == "feature_use").alias("f"),
         F.max(F.col("event_name") == "purchase").alias("p"),
         F.max(F.col("event_name") == "logout").alias("o"),
     )
-    return per.groupBy(utc_date("start_ts").alias("start_date")).agg(
+
+
+def _funnel(steps: DataFrame, *keys: str) -> DataFrame:
+    return steps.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if("l").alias("with_login"),
         F.count_if("f").alias("with_feature_use"),
@@ -67,6 +71,16 @@ def session_funnel(events: DataFrame) -> DataFrame:
     )
 
 
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per start day, sessions reaching login, feature use, purchase and logout."""
+    return _funnel(_session_steps(events), "start_date")
+
+
+def session_funnel_by_platform(events: DataFrame) -> DataFrame:
+    """The session funnel per start day and platform of each session's first event."""
+    return _funnel(_session_steps(events), "start_date", "platform")
+
+
 def events_per_session_histogram(summary: DataFrame) -> DataFrame:
     """Number of sessions per platform and session size."""
     return summary.groupBy("platform", "events").agg(F.count(F.lit(1)).alias("sessions"))

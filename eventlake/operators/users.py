@@ -189,3 +189,43 @@ def weekly_retention_by_cohort(events: DataFrame, first_signups: DataFrame) -> D
     return ret.join(sizes, "cohort_week").select(
         "cohort_week", "week_offset", "cohort_size", "retained", (F.col("retained") / F.col("cohort_size")).alias("rate")
     )
+
+
+def weekly_growth_accounting(events: DataFrame) -> DataFrame:
+    """Each ISO week's active users split into new, retained and resurrected, and its churn.
+
+    Works on distinct (user, week) pairs. A user who skips the next week is
+    counted there as churned, so only per-week sums are left to combine. Weeks
+    without events between the first and the last are filled in.
+    """
+    week = F.date_sub("event_date", F.weekday("event_date"))
+    by_week = Window.partitionBy("user_id").orderBy("week_start")
+    active = events.select("user_id", week.alias("week_start")).distinct().withColumns(
+        {
+            "since_last": F.datediff("week_start", F.lag("week_start").over(by_week)),
+            "until_next": F.datediff(F.lead("week_start").over(by_week), "week_start"),
+        }
+    )
+    leaves = F.coalesce(F.col("until_next") > 7, F.lit(True))
+    sums = active.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("since_last").isNull()).alias("new_users"),
+        F.count_if(F.col("since_last") == 7).alias("retained_users"),
+        F.count_if(F.col("since_last") > 7).alias("resurrected_users"),
+        F.count_if(leaves).alias("churned_users"),
+    )
+    counts = ("active_users", "new_users", "retained_users", "resurrected_users")
+    # Each week gives its own counts and, one week later, the users it lost.
+    own = F.struct("week_start", *counts, F.lit(0).cast("long").alias("churned_users"))
+    lost = F.struct(
+        F.date_add("week_start", 7).alias("week_start"), *[F.lit(0).cast("long").alias(c) for c in counts], "churned_users"
+    )
+    names = (*counts, "churned_users")
+    weeks = sums.select(F.inline(F.array(own, lost))).groupBy("week_start").agg(*[F.sum(c).alias(c) for c in names])
+    # One row per week is left. The latest holds only the losses of the last active week.
+    following = F.lead("week_start").over(Window.orderBy("week_start"))
+    filled = weeks.withColumn("following", following).where("following IS NOT NULL").select(
+        F.explode(F.expr("sequence(week_start, date_sub(following, 7), interval 7 days)")).alias("week"), "week_start", *names
+    )
+    own_week = F.col("week") == F.col("week_start")
+    return filled.select(F.col("week").alias("week_start"), *[F.when(own_week, F.col(c)).otherwise(0).alias(c) for c in names])

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from eventlake.contract import CLEAN_COLUMNS, V1, Contract
 from eventlake.functions.timefmt import utc_date
-from eventlake.operators.clean import SURVIVOR_ORDER, keep_survivor, select_clean, valid_clean_rows
+from eventlake.operators.clean import SURVIVOR_ORDER, clean, keep_survivor, select_clean, valid_clean_rows
+from eventlake.operators.erasure import erasure_receipts, events_without_users, lines_without_users
 from eventlake.operators.quality import quarantine_rejects, valid_flag
+from eventlake.operators.repair import repair_rejects
 from eventlake.plans.workspace import checkpointed
 from eventlake.sources.clean_table import (
     by_day,
@@ -223,3 +225,52 @@ def reclean_days(
     rows = _checkpointed(keep_survivor(valid_clean_rows(raw, contract)).where(in_range_rows))
     write_clean_days(rows, table_path, days)
     return read_clean(spark, table_path).where(in_range_rows)
+
+
+def replay_quarantine(
+    spark: SparkSession, quarantine: DataFrame, table_path: str, remaining_dst: str, contract: Contract = V1
+) -> dict:
+    """Add repairable quarantined rows to the clean table and keep the others quarantined.
+
+    Only ids that the table lacks are added; its other rows stay unchanged.
+    Rows that still fail a rule are written to ``remaining_dst`` as they were
+    landed, with the rules that they still break. ``quarantine`` must not read
+    from that folder, so a rerun after a stop ends in the same tables.
+    """
+    landed = quarantine.drop("reasons")
+    recovered = clean(repair_rejects(landed, contract), contract)
+    if clean_table_exists(spark, table_path):
+        recovered = recovered.join(read_clean(spark, table_path).select("event_id"), "event_id", "left_anti")
+    counts = upsert_clean(spark, table_path, recovered)
+    original = F.struct(*landed.columns)
+    still = quarantine_rejects(repair_rejects(landed.withColumn("_landed", original), contract), contract)
+    remaining = Observation("remaining")
+    (
+        still.select("_landed.*", "reasons")
+        .observe(remaining, F.count(F.lit(1)).alias("n"))
+        .write.mode("overwrite").parquet(remaining_dst)
+    )
+    return {"recovered": counts["inserted"], "remaining": remaining.get["n"]}
+
+
+def erase_users(
+    requests: DataFrame,
+    clean_table: DataFrame,
+    events: DataFrame,
+    lines: DataFrame,
+    clean_dst: str,
+    events_dst: str,
+    lines_dst: str,
+    receipts_dst: str,
+) -> None:
+    """Write the clean table and both raw channels without the requested users' rows.
+
+    All other rows are copied unchanged. The new tables go to folders of their
+    own and the inputs stay as they are until the caller retires them, so a
+    rerun after a stop completes the same erasure. Receipts are written last:
+    a complete receipts folder means a complete erasure.
+    """
+    write_clean(events_without_users(clean_table, requests), clean_dst)
+    for rows, dst in ((events_without_users(events, requests), events_dst), (lines_without_users(lines, requests), lines_dst)):
+        by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(dst)
+    erasure_receipts(requests, clean_table, events, lines).write.mode("overwrite").parquet(receipts_dst)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from eventlake.functions.jsontext import canonical_json
 from eventlake.functions.timefmt import parse_event_time as parse_time_text
 from eventlake.functions.timefmt import utc_hour_start
-from eventlake.operators import approx, envelope, faults, payload, quality, sessions, users
+from eventlake.operators import approx, envelope, erasure, experiments, faults, payload, quality, sessions, users
 from eventlake.operators.clean import clean, keep_survivor, valid_clean_rows
 from eventlake.operators.merge import history_conflicts as _history_conflicts
+from eventlake.operators.repair import repair_rejects
 from eventlake.operators.schema import infer_json_schema
 from eventlake.plans import jobs
 from eventlake.plans.inputs import cleaned_landed, history, landed, merged, parsed_lines
@@ -50,6 +51,15 @@ def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarantine_rejects(landed(spark, data_dir))
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events recovered from repaired rejects whose id the merged clean table lacks."""
+    raw = landed(spark, data_dir)
+    recovered = clean(repair_rejects(quality.quarantine_rejects(raw)))
+    # Every id of the merged table is in the snapshot or among the valid rows.
+    stored = history(spark, data_dir).select("event_id").unionByName(valid_clean_rows(raw).select("event_id"))
+    return recovered.join(stored, "event_id", "left_anti")
+
+
 def rule_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows failing each contract rule."""
     return quality.rule_violation_counts(landed(spark, data_dir))
@@ -176,6 +186,17 @@ def reclean_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("event_date").between(F.lit(RECLEAN_FIRST_DAY), F.lit(RECLEAN_LAST_DAY)))
 
 
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts of an erasure: rows naming each requested user in the clean and raw tables.
+
+    The folder holds no request list; the users whose id ends in 7 stand in for it.
+    """
+    snapshot = history(spark, data_dir)
+    requests = snapshot.where(F.col("user_id").cast("string").endswith("7")).select("user_id")
+    lines = read_table(spark, data_dir, "event_lines")
+    return erasure.erasure_receipts(requests, snapshot, landed(spark, data_dir), lines)
+
+
 # --- payload ------------------------------------------------------------------------
 
 
@@ -257,6 +278,16 @@ def retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.retention_by_cohort(c, users.first_signup(c))
 
 
+def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, resurrected and churned users of each week."""
+    return users.weekly_growth_accounting(merged(spark, data_dir))
+
+
+def experiment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of exposed users who purchase, per experiment and arm."""
+    return experiments.experiment_conversion(merged(spark, data_dir))
+
+
 def weekly_retention_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-N retention of users grouped by the week of their first signup."""
     c = merged(spark, data_dir)
@@ -287,6 +318,10 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_funnel(merged(spark, data_dir))
 
 
+def session_funnel_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_funnel_by_platform(merged(spark, data_dir))
+
+
 def events_per_session_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.events_per_session_histogram(sessions.session_summary(merged(spark, data_dir)))
 

@@ -361,6 +361,71 @@ SELECT CAST(timezone('UTC', start_ts) AS DATE) AS start_date, count(*) AS sessio
 FROM per GROUP BY 1
 """
 
+SESSION_FUNNEL_BY_PLATFORM_SQL = _CLEAN_CTES + """
+, per AS (
+    SELECT session_id, min(event_ts) AS start_ts, arg_min(platform, (event_ts, event_id)) AS platform,
+           list(event_name) AS names
+    FROM merged GROUP BY session_id
+)
+SELECT CAST(timezone('UTC', start_ts) AS DATE) AS start_date, platform, count(*) AS sessions,
+       count(*) FILTER (WHERE list_contains(names, 'login')) AS with_login,
+       count(*) FILTER (WHERE list_contains(names, 'feature_use')) AS with_feature_use,
+       count(*) FILTER (WHERE list_contains(names, 'purchase')) AS with_purchase,
+       count(*) FILTER (WHERE list_contains(names, 'logout')) AS with_logout,
+       count(*) FILTER (WHERE list_has_all(names, ['login', 'feature_use', 'logout'])) AS completed
+FROM per GROUP BY 1, 2
+"""
+
+WEEKLY_GROWTH_ACCOUNTING_SQL = _CLEAN_CTES + """
+, active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS w FROM merged),
+weeks AS (
+    SELECT CAST(unnest(generate_series(min(w), max(w), INTERVAL 7 DAY)) AS DATE) AS w FROM active
+)
+SELECT w AS week_start,
+       (SELECT count(*) FROM active a WHERE a.w = weeks.w) AS active_users,
+       (SELECT count(*) FROM active a WHERE a.w = weeks.w
+           AND NOT EXISTS (SELECT 1 FROM active b WHERE b.user_id = a.user_id AND b.w < a.w)) AS new_users,
+       (SELECT count(*) FROM active a WHERE a.w = weeks.w
+           AND EXISTS (SELECT 1 FROM active b WHERE b.user_id = a.user_id AND b.w = a.w - 7)) AS retained_users,
+       (SELECT count(*) FROM active a WHERE a.w = weeks.w
+           AND EXISTS (SELECT 1 FROM active b WHERE b.user_id = a.user_id AND b.w < a.w - 7)
+           AND NOT EXISTS (SELECT 1 FROM active b WHERE b.user_id = a.user_id AND b.w = a.w - 7)) AS resurrected_users,
+       (SELECT count(*) FROM active a WHERE a.w = weeks.w - 7
+           AND NOT EXISTS (SELECT 1 FROM active b WHERE b.user_id = a.user_id AND b.w = a.w + 7)) AS churned_users
+FROM weeks
+"""
+
+EXPERIMENT_CONVERSION_SQL = _CLEAN_CTES + """
+, exposures AS (
+    SELECT user_id, event_ts, event_id, properties_json ->> '$.experiment.id' AS id, properties_json ->> '$.experiment.arm' AS arm
+    FROM merged
+    WHERE json_type(properties_json, '$.experiment.id') = 'VARCHAR' AND json_type(properties_json, '$.experiment.arm') = 'VARCHAR'
+),
+firsts AS (
+    SELECT * FROM exposures QUALIFY row_number() OVER (PARTITION BY user_id, id ORDER BY event_ts, event_id) = 1
+),
+judged AS (
+    SELECT id, arm, EXISTS (SELECT 1 FROM merged m WHERE m.user_id = firsts.user_id AND m.event_name = 'purchase'
+                            AND m.event_ts >= firsts.event_ts) AS bought
+    FROM firsts
+)
+SELECT id AS experiment_id, arm, count(*) AS users, count(*) FILTER (WHERE bought) AS converted,
+       count(*) FILTER (WHERE bought) / count(*) AS rate
+FROM judged GROUP BY id, arm
+"""
+
+ERASE_USERS_SQL = """
+WITH requests AS (
+    SELECT DISTINCT user_id, 'sess-' || user_id || '-' AS session_start FROM clean_history WHERE CAST(user_id AS VARCHAR) LIKE '%7'
+)
+SELECT user_id,
+       (SELECT count(*) FROM clean_history h WHERE h.user_id = r.user_id OR starts_with(h.session_id, session_start)) AS history_rows,
+       (SELECT count(*) FROM app_events e WHERE e.user_id = r.user_id OR starts_with(e.session_id, session_start)) AS event_rows,
+       (SELECT count(*) FROM event_lines l WHERE contains(l.line, session_start)
+           OR regexp_matches(l.line, '"user_id"\\s*:\\s*"?' || r.user_id || '([^0-9]|$)')) AS line_rows
+FROM requests r
+"""
+
 EVENTS_PER_SESSION_HISTOGRAM_SQL = _CLEAN_CTES + """
 , per AS (SELECT session_id, arg_min(platform, (event_ts, event_id)) AS platform, count(*) AS events
           FROM merged GROUP BY session_id)
@@ -440,6 +505,10 @@ REFERENCE_SQL = {
     "user_activity_profile": USER_ACTIVITY_PROFILE_SQL,
     "user_first_purchase": USER_FIRST_PURCHASE_SQL,
     "session_funnel": SESSION_FUNNEL_SQL,
+    "session_funnel_by_platform": SESSION_FUNNEL_BY_PLATFORM_SQL,
+    "weekly_growth_accounting": WEEKLY_GROWTH_ACCOUNTING_SQL,
+    "experiment_conversion": EXPERIMENT_CONVERSION_SQL,
+    "erase_users": ERASE_USERS_SQL,
     "events_per_session_histogram": EVENTS_PER_SESSION_HISTOGRAM_SQL,
     "to_envelope": TO_ENVELOPE_SQL,
     "renumber_sessions": RENUMBER_SESSIONS_SQL,
