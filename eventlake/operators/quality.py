@@ -111,23 +111,27 @@ def late_arrivals(raw: DataFrame, contract: Contract = V1) -> DataFrame:
 
 
 def duplicate_report(raw: DataFrame, contract: Contract = V1) -> DataFrame:
-    """Event ids with two or more valid copies: copies, distinct versions, folders, receipt span."""
+    """Event ids with two or more valid copies: copies, distinct versions, folders, receipt span.
+
+    Repeated ids are found from the ids alone. Payloads are parsed, and the
+    distinct counts taken, only for the rows of those ids.
+    """
     std = standardize(raw, contract).where(is_valid(contract))
-    clean_shape = std.withColumns(
+    repeated = std.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("event_id")
+    clean_shape = std.join(repeated, "event_id", "left_semi").withColumns(
         {"_clean_date": utc_date("event_ts"), "_pj": canonical_json("properties")}
     )
     version = F.struct(
         "event_name", "event_time", "event_ts", "_clean_date", "user_id", "session_id", "platform",
         "schema_version", "_pj",
     )
-    agg = clean_shape.groupBy("event_id").agg(
+    return clean_shape.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(version).alias("versions"),
         F.count_distinct("event_date").alias("folders"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
-    return agg.where(F.col("copies") >= 2)
 
 
 AUDIT_CHECKS = (

@@ -28,22 +28,25 @@ def platform_mix_by_day(events: DataFrame) -> DataFrame:
 def rolling_active_users(events: DataFrame, week: int = 7, month: int = 28) -> DataFrame:
     """Daily, weekly and monthly active users on windows ending each active day.
 
-    Works on distinct (user, day) pairs: each pair is fanned out to the
-    ``month`` days whose window it falls in, keeping for each (user, day) the
-    nearest offset. The fan-out is bounded by ``month`` times the number of
-    active user-days, never by the number of events.
+    A user counts from an active day until the window has passed it, or until
+    the user's next active day takes over. Each (user, day) therefore adds one
+    on its day and takes one off at the end, and running sums over the days
+    give the counts: what is shuffled last is a few rows per day, not per user.
     """
-    ud = events.select("user_id", "event_date").distinct()
-    fan = ud.select(
-        "user_id", F.explode(F.sequence(F.lit(0), F.lit(month - 1))).alias("k"), "event_date"
-    ).select("user_id", "k", F.date_add("event_date", F.col("k")).alias("day"))
-    nearest = fan.groupBy("user_id", "day").agg(F.min("k").alias("k"))
-    out = nearest.groupBy("day").agg(
-        F.count_if(F.col("k") == 0).alias("dau"),
-        F.count_if(F.col("k") < week).alias("wau"),
-        F.count(F.lit(1)).alias("mau"),
-    )
-    return out.where(F.col("dau") > 0).select(F.col("day").alias("event_date"), "dau", "wau", "mau")
+    pairs = events.select("user_id", "event_date").distinct()
+    following = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
+
+    def change(day, dau: int, wau: int, mau: int):
+        counts = zip(("dau", "wau", "mau"), (dau, wau, mau))
+        return F.struct(day.alias("event_date"), *[F.lit(n).cast("long").alias(name) for name, n in counts])
+
+    ends = [F.least(F.date_add("event_date", days), "following") for days in (week, month)]
+    changes = pairs.withColumn("following", following).select(
+        F.inline(F.array(change(F.col("event_date"), 1, 1, 1), change(ends[0], 0, -1, 0), change(ends[1], 0, 0, -1)))
+    )
+    days = changes.groupBy("event_date").agg(*[F.sum(c).alias(c) for c in ("dau", "wau", "mau")])
+    so_far = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("event_date", "dau", *[F.sum(c).over(so_far).alias(c) for c in ("wau", "mau")]).where("dau > 0")
 
 
 def first_signup(events: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from eventlake.plans.workspace import checkpointed
 from eventlake.sources.clean_table import (
     by_day,
     clean_table_exists,
+    finish_replacement,
     missing_path,
     read_clean,
     write_clean,
@@ -82,15 +83,6 @@ def run_clean_sources(sources: dict[str, DataFrame], dst: str, contract: Contrac
     return report
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's reliable checkpoint folder.
-
-    Used before rewriting partitions of a table that ``df`` reads from, so
-    the write does not depend on the files it replaces.
-    """
-    return checkpointed(df)
-
-
 def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> dict:
     """Upsert clean-shaped ``new_rows`` into the clean table at ``table_path``.
 
@@ -100,12 +92,12 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
     Re-applying the same rows changes nothing. Returns inserted and replaced
     id counts and the days whose partitions were rewritten.
 
-    The versions that change and the rows that replace partitions are
-    checkpointed: the latter are computed from the files they replace, and
-    checkpointed data keeps the partition count adaptive execution chose,
-    where cached data would keep every shuffle partition.
+    The versions that change are checkpointed: that keeps the partition count
+    adaptive execution chose, where cached data would keep every shuffle
+    partition. A rewrite that an earlier run left unfinished is completed first.
     """
-    cand = _checkpointed(keep_survivor(select_clean(new_rows)))
+    finish_replacement(spark, table_path)
+    cand = checkpointed(keep_survivor(select_clean(new_rows)))
     if not clean_table_exists(spark, table_path):
         days = [r[0] for r in cand.select("event_date").distinct().collect()]
         write_clean(cand, table_path)
@@ -132,7 +124,7 @@ def _upsert_existing(spark: SparkSession, table_path: str, cand: DataFrame) -> d
         "_rank", F.row_number().over(w.orderBy(*order))
     )
     changed_ids = ranked.where((F.col("_rank") == 1) & ((F.col("_stored") == 0) | (F.col("_n_stored") > 1)))
-    changed = _checkpointed(
+    changed = checkpointed(
         ranked.join(changed_ids.select("event_id"), "event_id", "left_semi").select(
             *CLEAN_COLUMNS, "_stored", "_rank", "_n_stored"
         )
@@ -146,8 +138,7 @@ def _upsert_existing(spark: SparkSession, table_path: str, cand: DataFrame) -> d
         return {"inserted": 0, "replaced": 0, "days": []}
     days = [r["event_date"] for r in per_day]
     kept = table.where(F.col("event_date").isin(days)).join(changed.select("event_id").distinct(), "event_id", "left_anti")
-    new_days = _checkpointed(by_day(kept.unionByName(changed.where(winner).select(*CLEAN_COLUMNS))))
-    write_clean_days(new_days, table_path, days, compact=False)
+    write_clean_days(kept.unionByName(changed.where(winner).select(*CLEAN_COLUMNS)), table_path, days)
     return {
         "inserted": sum(r["inserted"] for r in per_day),
         "replaced": sum(r["replaced"] for r in per_day),
@@ -222,7 +213,7 @@ def reclean_days(
     """
     in_range_rows = F.col("event_date").between(F.lit(first_day), F.lit(last_day))
     days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    rows = _checkpointed(keep_survivor(valid_clean_rows(raw, contract)).where(in_range_rows))
+    rows = keep_survivor(valid_clean_rows(raw, contract)).where(in_range_rows)
     write_clean_days(rows, table_path, days)
     return read_clean(spark, table_path).where(in_range_rows)
 

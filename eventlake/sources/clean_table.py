@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from eventlake.contract import CLEAN_COLUMNS, CLEAN_SCHEMA
 
@@ -30,9 +30,12 @@ def write_clean(df: DataFrame, path: str, compact: bool = True) -> None:
 
     Static overwrite: days absent from ``df`` disappear, so a full rebuild
     never leaves stale partitions behind. ``compact`` groups each day's rows
-    before writing (:func:`by_day`), at the cost of one more shuffle.
+    before writing (:func:`by_day`), at the cost of one more shuffle. An
+    interrupted replacement of single days is dropped: the new table stands for all.
     """
     out = df.select(*CLEAN_COLUMNS)
+    if _unfinished(df.sparkSession, _pending(path)[1]):
+        _clear_pending(df.sparkSession, path, CLEAN_SCHEMA)
     (
         (by_day(out) if compact else out)
         .write.mode("overwrite")
@@ -45,14 +48,62 @@ def write_clean(df: DataFrame, path: str, compact: bool = True) -> None:
 def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
     """Make the partitions ``values`` of a Parquet table hold exactly the rows of ``df``.
 
-    A dynamic overwrite replaces only partitions that ``df`` has rows for; the
-    others among ``values`` that the table holds are then emptied. ``df`` must
-    not read from ``path`` (materialise it first).
+    The rows are first written to the folder ``<path>_pending``, so ``df`` may read
+    the partitions it replaces. Spark removes a partition's files before the new
+    ones are in place; after a stop in between, :func:`finish_replacement` (or the
+    next replacement) completes the table from that folder, which is then emptied.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    emptied = set(values) - {r[0] for r in df.select(column).distinct().collect()}
+    spark = df.sparkSession
+    finish_replacement(spark, path, column)
+    rows, todo = _pending(path)
+    df.write.mode("overwrite").parquet(rows)
+    # Written last, as one file: it marks the rows as complete.
+    spark.createDataFrame([(str(v),) for v in values], "value string").coalesce(1).write.mode("overwrite").parquet(todo)
+    finish_replacement(spark, path, column)
+
+
+def finish_replacement(spark: SparkSession, path: str, column: str = "event_date") -> None:
+    """Complete a partition replacement that a stop has interrupted; without one do nothing."""
+    rows_path, todo = _pending(path)
+    values = _unfinished(spark, todo)
+    if not values:
+        return
+    rows = spark.read.parquet(rows_path)
+    if isinstance(rows.schema[column].dataType, DateType):
+        values = {dt.date.fromisoformat(v) for v in values}
+    else:
+        values = {int(v) for v in values}
+    _publish(rows, path, column, values)
+    _clear_pending(spark, path, rows.schema)
+
+
+def _pending(path: str) -> tuple[str, str]:
+    """Folders of the rows on their way into a table, and of the partitions they replace."""
+    base = f"{path.rstrip('/')}_pending"
+    return f"{base}/rows", f"{base}/partitions"
+
+
+def _unfinished(spark: SparkSession, todo: str) -> set[str]:
+    try:
+        return {r[0] for r in spark.read.schema("value string").parquet(todo).collect()}
+    except AnalysisException as exc:
+        if missing_path(exc):
+            return set()
+        raise
+
+
+def _clear_pending(spark: SparkSession, path: str, schema: StructType) -> None:
+    rows, todo = _pending(path)
+    spark.createDataFrame([], "value string").coalesce(1).write.mode("overwrite").parquet(todo)
+    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(rows)
+
+
+def _publish(rows: DataFrame, path: str, column: str, values: set) -> None:
+    """Overwrite the partitions that have rows, then empty the others among ``values``."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    emptied = values - {r[0] for r in rows.select(column).distinct().collect()}
     if emptied:
-        _empty_partitions(df.sparkSession, df.schema, path, column, emptied)
+        _empty_partitions(rows.sparkSession, rows.schema, path, column, emptied)
 
 
 def _empty_partitions(spark: SparkSession, schema: StructType, path: str, column: str, values: set) -> None:
@@ -75,10 +126,9 @@ def _empty_partitions(spark: SparkSession, schema: StructType, path: str, column
         spark.catalog.dropTempView(view)
 
 
-def write_clean_days(df: DataFrame, path: str, days: Iterable[dt.date], compact: bool = True) -> None:
+def write_clean_days(df: DataFrame, path: str, days: Iterable[dt.date]) -> None:
     """Make the clean table's ``days`` hold exactly the rows of ``df``, also days that have none left."""
-    out = df.select(*CLEAN_COLUMNS)
-    replace_partitions(by_day(out) if compact else out, path, "event_date", days)
+    replace_partitions(by_day(df.select(*CLEAN_COLUMNS)), path, "event_date", days)
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:

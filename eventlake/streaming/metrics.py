@@ -54,7 +54,7 @@ def daily_active_users_batch(spark: SparkSession, batch: DataFrame, state_path:
     figures = events.groupBy("event_date").agg(
         F.count_distinct("user_id").alias("dau"), F.count(F.lit(1)).alias("events")
     )
-    replace_partitions(figures.transform(checkpointed), out_path, "event_date", result["days"])
+    replace_partitions(figures, out_path, "event_date", result["days"])
 
 
 def start_daily_active_users(spark: SparkSession, source: DataFrame, work_path: str, checkpoint_path: str,
@@ -99,7 +99,7 @@ def session_windows_batch(spark: SparkSession, batch: DataFrame, state_path: str
         return
     events = read_clean(spark, state_path).where(_user_bucket().isin(buckets))
     sessions = sessionize_by_gap(events, gap_seconds).withColumn("user_bucket", _user_bucket())
-    replace_partitions(sessions.transform(checkpointed), out_path, "user_bucket", buckets)
+    replace_partitions(sessions, out_path, "user_bucket", buckets)
 
 
 def start_session_windows(spark: SparkSession, source: DataFrame, work_path: str, checkpoint_path: str,
@@ -175,7 +175,7 @@ def hourly_counts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, wo
         counts = events.groupBy(utc_hour_start("event_ts").alias("window_start"), "event_name").agg(
             F.count(F.lit(1)).alias("events")
         ).withColumn("window_date", utc_date("window_start"))
-        replace_partitions(counts.transform(checkpointed), os.path.join(work_path, "hourly"), "window_date", result["days"])
+        replace_partitions(counts, os.path.join(work_path, "hourly"), "window_date", result["days"])
     _emit_closed_windows(spark, work_path, batch_id, new_max, delay_seconds)
 
 

@@ -14,6 +14,7 @@ from eventlake.operators.ordering import number_within
 from eventlake.operators.payload import illegal_feature_actions
 from eventlake.operators.schema import infer_json_schema
 from eventlake.plans import jobs
+from eventlake.sources import clean_table
 from eventlake.sources.clean_table import read_clean
 from eventlake.sources.jsonl import parse_lines
 from eventlake.streaming import metrics
@@ -89,3 +90,22 @@ def test_feature_actions_outside_the_legal_pairs(spark):
     rows = base.withColumn("event_name", F.when(F.col("event_id") == "4", "login").otherwise("feature_use")).withColumn("properties_json", texts[F.col("event_id")])
     found = {r.event_id: (r.feature_name, r.action) for r in illegal_feature_actions(rows, pairs).collect()}
     assert found == {"1": ("search", "create"), "2": ("notes", None), "3": (None, None)}
+
+
+def test_a_rewrite_stopped_midway_is_completed_by_the_next_run(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "clean")
+    first = [event("a", "2026-02-05T00:00:30Z"), event("b", "2026-02-05T10:00:00Z"), event("c", "2026-02-06T10:00:00Z")]
+    jobs.upsert_clean(spark, path, spark.createDataFrame(first, CLEAN_SCHEMA))
+
+    def stop_after_removal(rows, path, column, values):
+        clean_table._empty_partitions(spark, rows.schema, path, column, values)
+        raise RuntimeError("stopped")
+
+    batch = spark.createDataFrame([event("d", "2026-02-05T12:00:00Z")], CLEAN_SCHEMA)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(clean_table, "_publish", stop_after_removal)
+        jobs.upsert_clean(spark, path, batch)
+    assert [r.event_id for r in read_clean(spark, path).collect()] == ["c"]
+    assert jobs.upsert_clean(spark, path, batch) == {"inserted": 0, "replaced": 0, "days": []}
+    assert sorted(r.event_id for r in read_clean(spark, path).collect()) == ["a", "b", "c", "d"]
+    assert spark.read.parquet(f"{path}_pending/rows").count() == 0
