@@ -109,3 +109,11 @@ def test_a_rewrite_stopped_midway_is_completed_by_the_next_run(spark, scratch, m
     assert jobs.upsert_clean(spark, path, batch) == {"inserted": 0, "replaced": 0, "days": []}
     assert sorted(r.event_id for r in read_clean(spark, path).collect()) == ["a", "b", "c", "d"]
     assert spark.read.parquet(f"{path}_pending/rows").count() == 0
+
+
+def test_live_hours_are_refreshed_when_an_event_moves(spark, scratch):
+    for number, when in enumerate(["2026-02-05T00:30:00Z", "2026-02-04T23:30:00Z"]):
+        batch = raw(spark, [("a", when, 1)]).withColumn("received_at", F.timestamp_seconds(F.lit(1770300000 + number)))
+        metrics.hourly_counts_batch(spark, batch, number, scratch)
+    hours = spark.read.parquet(os.path.join(scratch, "hourly")).select(F.unix_seconds("window_start"), "events").collect()
+    assert [tuple(r) for r in hours] == [(1770246000, 1)]
