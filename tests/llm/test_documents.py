@@ -141,6 +141,26 @@ def test_language_model_scores(spark, rows, docs):
         assert all(math.isfinite(r.score) and r.score < 0 for r in out)
 
 
+@pytest.mark.parametrize("share", [1e-9, 1e-3, 1.0])
+def test_rare_strings_count_like_frequent_ones(spark, rows, docs, share):
+    order, counts = 5, Counter()
+    framed = [b"\0" * order + (r[1] or "").encode().lower() + b"\0" for r in rows]
+    for text, doc in zip(framed, (r[0] for r in rows)):
+        if doc is None or doc % 5:
+            for end in range(order, len(text) + 1):
+                window = (b"\0" + text)[end - order : end + 1]
+                counts.update(int.from_bytes(b"\1" + window[len(window) - n :]) for n in range(1, order + 2))
+    model = language_model.Trie(np.array(list(counts), np.uint64), np.array(list(counts.values())), order)
+    want = [(str(r[0]), round(float(model.costs(np.frombuffer(t, np.uint8))[order:].sum()), 3)) for r, t in zip(rows, framed)]
+    out = language_model.scored(docs, F.col("doc_id") % 5 == 0, share=share).collect()
+    assert sorted((str(r.doc_id), round(r.score, 3)) for r in out) == sorted(want)
+
+
+def test_without_training_rows_all_bytes_are_equally_likely(spark):
+    out = language_model.scored(spark.createDataFrame([(1, "abc")], "doc_id long, text string"), F.lit(True)).first()
+    assert math.isclose(out.score, -4 * math.log10(256))
+
+
 def test_next_byte_probabilities_sum_to_one():
     order, texts = 3, [b"the cat sat on the mat", b"a hat", b""]
     counts = Counter()
