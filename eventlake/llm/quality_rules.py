@@ -3,7 +3,7 @@
 Fixed cutoffs reject whole sources (code uses many symbols, German long
 words). Here every measured ratio of a document is compared with what is usual
 for its language and source: quartiles come from KLL sketches, which combine
-across tasks and, for small sources, across the sources of a language.
+across tasks.
 """
 
 from __future__ import annotations
@@ -78,24 +78,21 @@ def measured(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
     return docs.select(*keep, F.col(text).cast("binary").alias("_text")).mapInArrow(scan, schema)
 
 
-def thresholds(rows: DataFrame, lang: str, source: str, rules: tuple[Rule, ...] = RULES, min_docs: int = 200) -> DataFrame:
+def thresholds(rows: DataFrame, lang: str, source: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Bounds ``<rule>_low`` and ``<rule>_high`` for each ``_lang, _source`` of measured ``rows``.
 
-    A source with fewer than ``min_docs`` documents in a language takes the
-    bounds of the language, from its merged sketches.
+    A source of any size has its own bounds, so documents that are alike are not
+    rejected for being few. One alone in its source sets what is usual there.
     """
     ratios = [F.expr(r.ratio).alias(r.name) for r in rules]
     sketches = [F.kll_sketch_agg_double(r.name, F.lit(2048)).alias(r.name) for r in rules]
-    per = rows.select(F.col(lang).alias("_lang"), F.col(source).alias("_source"), *ratios).groupBy("_lang", "_source").agg(F.count(F.lit(1)).alias("_n"), *sketches)
-    per = checkpointed(per)
-    whole = per.groupBy(F.col("_lang").alias("_of")).agg(*(F.kll_merge_agg_double(r.name).alias(f"{r.name}_all") for r in rules))
+    per = rows.select(F.col(lang).alias("_lang"), F.col(source).alias("_source"), *ratios).groupBy("_lang", "_source").agg(*sketches)
     bounds = []
     for r in rules:
-        sketch = F.when(F.col("_n") >= min_docs, F.col(r.name)).otherwise(F.col(f"{r.name}_all"))
-        q1, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        q1, q3 = (F.kll_sketch_get_quantile_double(r.name, F.lit(q)) for q in (0.25, 0.75))
         reach = r.spread * (q3 - q1) + r.margin
         bounds += [(q1 - reach if r.low else F.lit(None).cast("double")).alias(f"{r.name}_low"), (q3 + reach).alias(f"{r.name}_high")]
-    return per.join(whole, F.col("_lang").eqNullSafe(F.col("_of"))).select("_lang", "_source", *bounds)
+    return per.select("_lang", "_source", *bounds)
 
 
 def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", keep: list[str] | None = None,

@@ -107,6 +107,14 @@ def test_quality_measures_and_adaptive_bounds(spark, docs):
     assert judged.where("text is null and kept").count() == 0
 
 
+@pytest.mark.parametrize("n_code", [3, 150, 250])
+def test_small_sources_have_their_own_bounds(spark, n_code):
+    rng = np.random.default_rng(2)
+    made = [(i, words(rng, 71) + " #" * 29 if i < n_code else words(rng, 100), "en", "code" if i < n_code else "prose") for i in range(n_code + 1000)]
+    judged = quality_rules.judged(spark.createDataFrame(made, "doc_id long, text string, lang string, source string"))
+    assert judged.where("not kept").count() == 0
+
+
 def test_shortages_go_to_siblings_before_ancestors():
     tokens = {("a", "x"): 10, ("a", "y"): 100, ("b", "x"): 100}
     levels = [mixing.Level("top", F.lit(1)), mixing.Level("leaf", F.lit(1))]
