@@ -35,10 +35,10 @@ class Rule:
     low: bool = False
 
 
+# Repeated words have a fixed limit in judged(). Bounds below it, or on the share of
+# repeated lines, would reject mostly documents that are labelled good.
 RULES = (
     Rule("symbols", "n_symbols / n_words", margin=0.2),
-    Rule("repetition", "n_repeat_words / n_words", margin=0.3),
-    Rule("duplicate_lines", "n_dup_lines / n_words", margin=0.1),
     Rule("word_length", "word_chars / n_words", margin=1.5, low=True),
 )
 

@@ -115,6 +115,16 @@ def test_small_sources_have_their_own_bounds(spark, n_code):
     assert judged.where("not kept").count() == 0
 
 
+@pytest.mark.parametrize("rule", quality_rules.RULES, ids=lambda r: r.name)
+def test_every_rule_can_reject(spark, rule):
+    # Made-up extremes that the fixed limits let through.
+    rng = np.random.default_rng(3)
+    odd = {"symbols": words(rng, 100).replace(" ", "# "), "word_length": " ".join(f"{i:030d}" for i in range(100))}
+    made = [(i, words(rng, 100) if i else odd[rule.name]) for i in range(300)]
+    frame = spark.createDataFrame(made, "doc_id long, text string").withColumns({"lang": F.lit("en"), "source": F.lit("s")})
+    assert [r.doc_id for r in quality_rules.judged(frame, rules=(rule,)).where("not kept and not base_failed").collect()] == [0]
+
+
 def test_shortages_go_to_siblings_before_ancestors():
     tokens = {("a", "x"): 10, ("a", "y"): 100, ("b", "x"): 100}
     levels = [mixing.Level("top", F.lit(1)), mixing.Level("leaf", F.lit(1))]
