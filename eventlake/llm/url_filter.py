@@ -35,9 +35,40 @@ def plain_address(url: Column) -> Column:
     return F.concat(F.lit("http://"), host(url), F.regexp_replace(path(url), "/$", ""), F.regexp_replace(query, r"[?&]$", ""))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, with its ``.`` and ``..`` steps taken."""
+    steps = F.split(F.substring(path, 2, 1 << 30), "/")
+    taken = F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    end = F.when(path.rlike(r"/\.\.?$") & (F.size(taken) > 0), "/").otherwise("")
+    return F.concat(F.lit("/"), F.array_join(taken, "/"), end)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The address that a link to ``target`` leads to from the page at ``url``; empty stays empty."""
+    scheme, origin = F.regexp_extract(url, r"(?s)^(.*?:)//", 1), F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    own, query = path(url), F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    steps, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.when(own == "", "/").otherwise(F.regexp_extract(own, r"(?s)^.*/", 0))
+    return (
+        F.when((target == "") | target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(target.startswith("#"), F.concat(origin, own, query, target))
+        .when(target.startswith("?"), F.concat(origin, own, target))
+        .when(target.startswith("/"), F.concat(origin, _without_dots(steps), rest))
+        .otherwise(F.concat(origin, _without_dots(F.concat(folder, steps)), rest))
+    )
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``source, target``: canonical links and refresh redirects found in pages, and each page's plain address."""
-    found = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1), plain_address(F.col(url)))
+    """``source, target``: canonical links and refresh redirects found in pages, and each page's plain address.
+
+    Relative targets are resolved against the page's own address.
+    """
+    declared = (resolved(F.regexp_extract(html, pattern, 1), F.col(url)) for pattern in (_CANONICAL, _REFRESH))
+    found = F.array(*declared, plain_address(F.col(url)))
     links = pages.where(F.col(url).contains("://")).select(F.col(url).alias("source"), F.explode(found).alias("target"))
     return links.where("target <> '' and target <> source and contains(target, '://')")
 

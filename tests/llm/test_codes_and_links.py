@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -95,6 +96,16 @@ def test_links_declared_in_pages(spark):
     assert sorted(r.target for r in url_filter.declared_links(pages).collect()) == ["http://a.com/c", "http://a.com/p?b=2", "http://a.com/r"]
 
 
+def test_relative_targets_are_resolved_against_the_page(spark):
+    bases = ["https://a.com/b/c/d?q=1", "http://a.com", "http://a.com/x"]
+    targets = ["/de/x", "//b.org/x?y#z", "e", "./e/", "../e?f=/../g", "../../../e", "..", "/a/./b/../c/.", "?y=2", "#top", "https://c.net/../x"]
+    pages = spark.createDataFrame([(b, f'<link rel="canonical" href="{t}">', t) for b in bases for t in targets], "url string, html string, t string")
+    got = {(r.url, r.t): r.to for r in pages.withColumn("to", url_filter.resolved(F.col("t"), F.col("url"))).collect()}
+    assert got == {(b, t): t if "://" in t else urljoin(b, t) for b in bases for t in targets}
+    links = url_filter.declared_links(pages.where("t in ('/de/x', '//b.org/x?y#z')"))
+    assert {"https://a.com/de/x", "http://b.org/x?y#z"} <= {r.target for r in links.collect()}
+
+
 def test_components_equal_a_union_of_links(spark):
     rng = np.random.default_rng(4)
     links = [(int(a), int(b)) for a, b in rng.integers(0, 300, (220, 2))] + [(i, i + 1) for i in range(1000, 1060)] + [(2000, 2000 + i) for i in range(50)]
