@@ -25,14 +25,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Documents without an id stay. Rows that repeat an id and its text count once.
+    Documents without an id come after all others, in the order of a hash of their
+    text. Rows that repeat an id and its text count once.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.xxhash64("text")).alias("id"))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(keyed, "_key", shingle=3, max_bits=2)
     later = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("_first"))
-    kept = docs.join(later.where("_first").select("doc_id").hint("rebalance"), "doc_id", "left_semi")
-    order = Window.partitionBy("doc_id", "_text").orderBy("_text")
+    kept = keyed.join(later.where("_first").select(F.col("doc_id").alias("_key")).hint("rebalance"), "_key", "left_semi")
+    order = Window.partitionBy("_key", "_text").orderBy("_text")
     once = kept.withColumn("_text", F.xxhash64("text")).withColumn("_copy", F.row_number().over(order)).where("_copy = 1")
-    return once.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    return once.select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

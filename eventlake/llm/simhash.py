@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventlake.llm.common import local_roots, text_slices
 from eventlake.llm.components import connected_components
@@ -54,8 +55,8 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
             found = np.array([fingerprint(t, shingle) for t in part.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    return rows.mapInArrow(scan, "doc_id long, fingerprint long")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    return rows.mapInArrow(scan, StructType([rows.schema["doc_id"], StructField("fingerprint", LongType())]))
 
 
 def _postings(values: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -140,7 +141,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     of any number of copies costs one entry. Repeated rows are returned as
     often as they occur. Rows without a doc_id are returned and do link others;
     they never name a component, unless all of its members lack an id (then
-    null). Other columns of ``docs`` are ignored.
+    null). Ids are of any orderable type. Other columns of ``docs`` are ignored.
     """
     prints = checkpointed(fingerprints(docs, doc_id, text, shingle))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
