@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than space and U+0009 to U+000D; this is
@@ -62,6 +62,12 @@ def lowered(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def other_columns(df: DataFrame, *names: str) -> list[str]:
+    """The columns of ``df`` but for ``names``, whatever their letter case."""
+    dropped = {name.lower() for name in names}
+    return [c for c in df.columns if c.lower() not in dropped]
+
+
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest index each of ``n`` items reaches over the links ``a[i] - b[i]``."""
     root = np.arange(n)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm import (
+    common_lines,
     language_model,
     line_crf,
     mixing,
@@ -98,3 +99,10 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and component of each vector: equal labels, cosine of at least 0.98."""
     return vector_dedup.near_duplicates(read_table(spark, sf_dir, "embeddings"), cosine=0.98)
+
+
+def common_lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document shares with nine others or more, and the SHA-256 of the rest."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    kept = common_lines.without_common_lines(docs, min_docs=10, min_chars=1)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
