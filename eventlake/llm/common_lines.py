@@ -169,7 +169,7 @@ def without_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1
     every = F.sequence(F.lit(0), F.size("lines") - 1)
     kept = F.transform(F.array_except(every, "dropped"), lambda at: F.get("lines", at))
     shorter = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n"))
-    fields = [shorter.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in columns]
+    fields = [shorter.alias(c) if c == text else F.col("row")[c].alias(c) for c in columns]
     n_dropped = F.coalesce(F.array_size("dropped"), F.lit(0))
     return rows.select(*fields, F.size("lines").cast("long").alias("n_lines"), n_dropped.cast("long").alias("n_dropped"))
 
