@@ -16,7 +16,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,22 +51,41 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def common_groups(a_sizes: list[int], b_sizes: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of each list lie between the offsets at which a token of both ends."""
-    a_index, b_index = ({end: i for i, end in enumerate(accumulate(sizes), 1)} for sizes in (a_sizes, b_sizes))
+def common_groups(a_sizes: list[int], b_sizes: list[int]) -> np.ndarray:
+    """How many tokens of each list lie between the offsets at which a token of both ends, a row per group."""
+    a_index, b_index = ({end: i for i, end in enumerate(accumulate(s), 1)} for s in (a_sizes, b_sizes))
     shared = sorted(a_index.keys() & b_index.keys())
-    cuts = [(0, 0), *((a_index[end], b_index[end]) for end in shared)]
-    return [(a - a_before, b - b_before) for (a_before, b_before), (a, b) in zip(cuts, cuts[1:])]
+    cuts = [[index[end] for end in shared] for index in (a_index, b_index)]
+    return np.diff(np.array(cuts, np.int32).T, axis=0, prepend=np.int32(0))
+
+
+class Lists:
+    """Many short lists in one array."""
+
+    def __init__(self, values: np.ndarray):
+        self.values, self.offsets = values, np.zeros(1, np.int64)
+
+    def add(self, values: np.ndarray, sizes: list[int] | np.ndarray) -> None:
+        self.values = np.concatenate([self.values, values])
+        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(sizes)])
+
+    def take(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the lists ``rows``, one after the other, and how many each has."""
+        start, sizes = self.offsets[rows], self.offsets[rows + 1] - self.offsets[rows]
+        ends = np.cumsum(sizes)
+        return self.values[np.arange(sizes.sum()) + np.repeat(start - ends + sizes, sizes)], sizes
 
 
 class Aligner:
-    """Two tokenizers and the words aligned so far: id lists and group sizes, as bytes."""
+    """Two tokenizers, and the ids and groups of the words met so far."""
 
     def __init__(self, byte_tokenizer: str, piece_model: str):
         self.a, self.b = Tokenizer.from_file(byte_tokenizer), SentencePieceProcessor(model_file=piece_model)
         self.a.encode_special_tokens = True
-        letters = byte_letters()
-        self.a_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab().items()}
+        letters, vocabulary = byte_letters(), self.a.get_vocab()
+        self.a_bytes = [b""] * (1 + max(vocabulary.values()))
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(letters.get(c, 0) for c in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
@@ -76,35 +95,57 @@ class Aligner:
         if " " not in starts:
             raise ValueError("the pieces of this model span words")
         self.word = re.compile(rf"\s*\S+(?:[^\S{''.join(starts)}]\s*\S*)*|\s+")
-        self.words: dict[str, tuple[bytes, bytes, bytes, bytes] | None] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.words: dict[str, int] = {}
+        self.changed: set[int] = set()
+        self.a_ids, self.b_ids, self.groups = Lists(np.zeros(0, np.int32)), Lists(np.zeros(0, np.int32)), Lists(np.zeros((0, 2), np.int32))
 
-    def align(self, texts: list[str | None]) -> list[list[tuple[bytes, bytes, bytes, bytes]]]:
-        """The aligned words of each text; none for a text that a tokenizer does not give back unchanged."""
+    def cut(self, texts: list[str | None]) -> list[list[int]]:
+        """The numbers of each text's words; none for a text that a tokenizer does not give back unchanged."""
         cut = [self.word.findall(f" {t}") if t else [] for t in texts]
         if len(self.words) > _CACHED:
-            self.words = {}
-        new = list({w for words in cut for w in words} - self.words.keys())
+            self.forget()
+        new = list(set(chain.from_iterable(cut)) - self.words.keys())
         for start in range(0, len(new), 10_000):
             self._add(new[start : start + 10_000])
-        found = [[self.words[w] for w in words] for words in cut]
-        return [[] if None in words else words for words in found]
+        found = [[*map(self.words.__getitem__, words)] for words in cut]
+        return [[] if self.changed and not self.changed.isdisjoint(words) else words for words in found]
 
     def _add(self, words: list[str]) -> None:
-        a_ids = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        """Encode words, and cut them into groups as if they formed one text."""
+        a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
         # The letter before each word keeps the model from adding a space of its own.
-        b_ids = [ids[1:] for ids in self.b.encode([f"a{w}" for w in words], num_threads=1)]
-        for word, a, b in zip(words, a_ids, b_ids):
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if not b"".join(a_parts) == b"".join(b_parts) == word.encode():
-                self.words[word] = None
-                continue
-            sizes = common_groups([*map(len, a_parts)], [*map(len, b_parts)])
-            self.words[word] = tuple(np.array(x, "<i4").tobytes() for x in (a, b, *zip(*sizes)))
+        b = [ids[1:] for ids in self.b.encode([f"a{w}" for w in words], num_threads=1)]
+        number, content = len(self.words), [w.encode() for w in words]
+        self.words |= zip(words, range(number, number + len(words)))
+        if not self._gives_back(content, a, self.a_bytes) or not self._gives_back(content, b, self.b_bytes):
+            for i, word in enumerate(content):
+                if not self._gives_back([word], [a[i]], self.a_bytes) or not self._gives_back([word], [b[i]], self.b_bytes):
+                    self.changed.add(number + i)
+                    a[i], b[i] = [], []
+        token_sizes, n_tokens = [], []
+        for known, ids, octets in ((self.a_ids, a, self.a_bytes), (self.b_ids, b, self.b_bytes)):
+            flat = [*chain.from_iterable(ids)]
+            n_tokens.append([*map(len, ids)])
+            known.add(np.array(flat, np.int32), n_tokens[-1])
+            token_sizes.append([len(octets[t]) for t in flat])
+        groups = common_groups(*token_sizes)
+        last = np.searchsorted(np.cumsum(groups[:, 0]), np.cumsum(n_tokens[0]), "right")
+        self.groups.add(groups, np.diff(last, prepend=0))
+
+    @staticmethod
+    def _gives_back(content: list[bytes], ids: list[list[int]], octets: list[bytes]) -> bool:
+        """Whether the tokens of each word spell the word."""
+        parts = [b"".join([octets[t] for t in x]) for x in ids]
+        return parts == content
 
 
 @lru_cache(maxsize=1)
 def _load(byte_tokenizer: str | None, piece_model: str | None) -> Aligner:
     """The aligner of two files, kept for the life of a worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     folder = os.environ.get("TOKENIZER_DIR", "")
     return Aligner(byte_tokenizer or os.path.join(folder, BYTE_TOKENIZER), piece_model or os.path.join(folder, PIECE_MODEL))
 
@@ -113,17 +154,15 @@ def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
 
 
-def _expanded_links(ids: list[np.ndarray], sizes: list[np.ndarray], document: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each document's distinct id pairs within its groups: document, a, b and how often."""
-    per_group = sizes[0].astype(np.int64) * sizes[1]
-    group = np.repeat(np.arange(len(per_group)), per_group)
-    within = np.arange(len(group)) - np.repeat(np.cumsum(per_group) - per_group, per_group)
-    a = ids[0][_offsets(sizes[0])[group] + within // sizes[1][group]]
-    b = ids[1][_offsets(sizes[1])[group] + within % sizes[1][group]]
-    order = np.lexsort((b, a, document[group])) if len(group) else group
-    keys = np.stack([document[group], a, b])[:, order]
-    first = np.flatnonzero(np.r_[np.ones(min(1, len(group)), bool), (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
-    return (*keys[:, first], np.diff(np.r_[first, len(group)]))
+def _links(a: np.ndarray, b: np.ndarray, groups: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct id pairs that share a group of a text: text, a, b and how often."""
+    per_group = groups[:, 0].astype(np.int64) * groups[:, 1]
+    group = np.repeat(np.arange(len(groups)), per_group)
+    at, width = np.arange(len(group)) - np.repeat(np.cumsum(per_group) - per_group, per_group), groups[group, 1]
+    left = a[_offsets(groups[:, 0])[group] + at // width].astype(np.int64)
+    keys, n = np.unique((text[group] << 42) | (left << 21) | b[_offsets(groups[:, 1])[group] + at % width], return_counts=True)
+    low = (1 << 21) - 1
+    return keys >> 42, (keys >> 21) & low, keys & low, n
 
 
 def aligned(docs: DataFrame, byte_tokenizer: str | None = None, piece_model: str | None = None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -147,15 +186,15 @@ def aligned(docs: DataFrame, byte_tokenizer: str | None = None, piece_model: str
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _load(byte_tokenizer, piece_model)
         for part in text_slices(batches, "_text", _SLICE):
-            found = aligner.align(part.column("_text").to_pylist())
-            words = [w for row in found for w in row]
-            a, b, a_sizes, b_sizes = (np.frombuffer(b"".join([w[i] for w in words]), "<i4") for i in range(4))
-            n_groups = [sum(len(w[2]) for w in row) // 4 for row in found]
-            lists = [pa.ListArray.from_arrays(pa.array(_offsets(s)), pa.array(x)) for s, x in ((a_sizes, a), (b_sizes, b))]
+            cut = aligner.cut(part.column("_text").to_pylist())
+            words = np.fromiter(chain.from_iterable(cut), np.int64)
+            (a, _), (b, _), (sizes, per_word) = (known.take(words) for known in (aligner.a_ids, aligner.b_ids, aligner.groups))
+            n_groups = np.diff(_offsets(per_word)[_offsets([*map(len, cut)])])
+            lists = [pa.ListArray.from_arrays(pa.array(_offsets(s)), pa.array(x)) for s, x in ((sizes[:, 0], a), (sizes[:, 1], b))]
             groups = pa.ListArray.from_arrays(pa.array(_offsets(n_groups)), pa.StructArray.from_arrays(lists, ["a", "b"]))
-            row, *link = _expanded_links([a, b], [a_sizes, b_sizes], np.repeat(np.arange(len(found)), n_groups))
+            row, *link = _links(a, b, sizes, np.repeat(np.arange(len(cut)), n_groups))
             cells = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in link], ["a", "b", "n"])
-            links = pa.ListArray.from_arrays(pa.array(_offsets(np.bincount(row, minlength=len(found)))), cells)
+            links = pa.ListArray.from_arrays(pa.array(_offsets(np.bincount(row, minlength=len(cut)))), cells)
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], groups, links], schema.names)
 
     return docs.select(*columns, F.col(text).alias("_text")).mapInArrow(scan, schema)
