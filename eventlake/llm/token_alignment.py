@@ -12,6 +12,7 @@ and cut into groups once, then looked up. No token spans the start of such a wor
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from eventlake.llm.common import other_columns, text_slices
 from eventlake.plans.workspace import checkpointed, work_folder
@@ -32,7 +33,9 @@ from eventlake.plans.workspace import checkpointed, work_folder
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-_CACHED = 200_000
+# How byte-level vocabularies cut a text before they merge bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_CACHED = 500_000
 _SLICE = 2 << 20
 
 _INTS = ArrayType(IntegerType(), False)
@@ -51,6 +54,20 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def byte_tokens(path: str) -> list[bytes]:
+    """The bytes of each id of a byte-level file of the tokenizers library, without special tokens."""
+    with open(path, encoding="utf-8") as file:
+        described = json.load(file)
+    vocabulary, letters = described["model"]["vocab"], byte_letters()
+    special = {t["content"] for t in described["added_tokens"]}
+    tokens = sorted((i, bytes(letters[c] for c in t)) for t, i in vocabulary.items() if t not in special)
+    pairs = [m if isinstance(m, list) else m.split(" ") for m in described["model"]["merges"]]
+    merged = [vocabulary["".join(pair)] for pair in pairs]
+    if merged != sorted(merged) or [i for i, _ in tokens] != list(range(len(tokens))):
+        raise ValueError("the ids of this vocabulary do not follow its merges")
+    return [token for _, token in tokens]
+
+
 def common_groups(a_sizes: list[int], b_sizes: list[int]) -> np.ndarray:
     """How many tokens of each list lie between the offsets at which a token of both ends, a row per group."""
     a_index, b_index = ({end: i for i, end in enumerate(accumulate(s), 1)} for s in (a_sizes, b_sizes))
@@ -80,12 +97,10 @@ class Aligner:
     """Two tokenizers, and the ids and groups of the words met so far."""
 
     def __init__(self, byte_tokenizer: str, piece_model: str):
-        self.a, self.b = Tokenizer.from_file(byte_tokenizer), SentencePieceProcessor(model_file=piece_model)
-        self.a.encode_special_tokens = True
-        letters, vocabulary = byte_letters(), self.a.get_vocab()
-        self.a_bytes = [b""] * (1 + max(vocabulary.values()))
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(letters.get(c, 0) for c in token)
+        self.a_bytes = byte_tokens(byte_tokenizer)
+        ranks = {token: i for i, token in enumerate(self.a_bytes)}
+        self.a = Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
@@ -115,7 +130,7 @@ class Aligner:
 
     def _add(self, words: list[str]) -> None:
         """Encode words, and cut them into groups as if they formed one text."""
-        a = [e.ids for e in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        a = [*map(self.a.encode_ordinary, words)]
         # The letter before each word keeps the model from adding a space of its own.
         b = [ids[1:] for ids in self.b.encode([f"a{w}" for w in words], num_threads=1)]
         number, content = len(self.words), [w.encode() for w in words]
@@ -145,7 +160,6 @@ class Aligner:
 @lru_cache(maxsize=1)
 def _load(byte_tokenizer: str | None, piece_model: str | None) -> Aligner:
     """The aligner of two files, kept for the life of a worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     folder = os.environ.get("TOKENIZER_DIR", "")
     return Aligner(byte_tokenizer or os.path.join(folder, BYTE_TOKENIZER), piece_model or os.path.join(folder, PIECE_MODEL))
 
@@ -170,9 +184,9 @@ def aligned(docs: DataFrame, byte_tokenizer: str | None = None, piece_model: str
 
     ``groups`` holds the ids ``a`` and ``b`` of each group in text order. ``links``
     holds each id pair that shares a group, with ``n``, how often it does.
-    Tokenizer a is a byte-level file of the tokenizers library and reads the text
-    behind one space; tokenizer b is a SentencePiece file, which adds that space
-    itself. Names of special tokens inside a text are plain text. Both files must
+    Tokenizer a is a byte-level file of the tokenizers library, whose ids must follow
+    its merges, and reads the text behind one space; tokenizer b is a SentencePiece
+    file, which adds that space itself. Names of special tokens inside a text are plain text. Both files must
     be readable on every executor; by default they are looked up in the folder
     that TOKENIZER_DIR names there.
 
