@@ -23,6 +23,7 @@ from eventlake.llm import (
     token_store,
     url_filter,
     vector_dedup,
+    whitening,
 )
 from eventlake.plans.workspace import work_folder
 from eventlake.sources.tables import read_table
@@ -117,3 +118,9 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     digest = F.when(F.size("groups") > 0, F.sha2(text, 256)).otherwise("")
     rows = rows.select("doc_id", n_a.alias("n_a"), n_b.alias("n_b"), F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links")
     return token_alignment.with_usual_links(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first eight whitened components of each vector."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    return whitening.whitened(vectors, "embedding", components=8).withColumn("deviation", F.col("deviation").try_cast("long"))
