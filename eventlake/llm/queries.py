@@ -113,10 +113,8 @@ def common_lines_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of two tokenizers correspond in each document, and how usual its links are."""
     rows = token_alignment.aligned(read_table(spark, sf_dir, "documents"), keep=["doc_id"])
-    n_a, n_b = (F.size(F.flatten(f"groups.{side}")).cast("long") for side in ("a", "b"))
-    text = token_alignment.group_text(F.col("groups"))
-    digest = F.when(F.size("groups") > 0, F.sha2(text, 256)).otherwise("")
-    rows = rows.select("doc_id", n_a.alias("n_a"), n_b.alias("n_b"), F.size("groups").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = rows.withColumn("groups_sha256", digest).drop("groups")
     return token_alignment.with_usual_links(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

@@ -21,9 +21,9 @@ from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
@@ -38,9 +38,8 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 _CACHED = 500_000
 _SLICE = 2 << 20
 
-_INTS = ArrayType(IntegerType(), False)
-_GROUPS = StructField("groups", ArrayType(StructType([StructField("a", _INTS), StructField("b", _INTS)])))
-_LINKS = StructField("links", ArrayType(StructType([StructField(c, IntegerType()) for c in ("a", "b", "n")])))
+_LINK = StructType([StructField(c, IntegerType()) for c in ("a", "b", "n")])
+ADDED = [StructField(c, LongType()) for c in ("n_a", "n_b", "n_groups")] + [StructField("groups", StringType()), StructField("links", ArrayType(_LINK))]
 
 
 def byte_letters() -> dict[str, int]:
@@ -76,6 +75,15 @@ def common_groups(a_sizes: list[int], b_sizes: list[int]) -> np.ndarray:
     return np.diff(np.array(cuts, np.int32).T, axis=0, prepend=np.int32(0))
 
 
+def written_groups(a: list[str], b: list[str], groups: list[list[int]]) -> list[str]:
+    """Each group as text, such as ``1,2|7``."""
+    out, i, j = [], 0, 0
+    for m, n in groups:
+        out.append(f"{a[i]}|{b[j]}" if m == n == 1 else f"{','.join(a[i : i + m])}|{','.join(b[j : j + n])}")
+        i, j = i + m, j + n
+    return out
+
+
 class Lists:
     """Many short lists in one array."""
 
@@ -115,6 +123,7 @@ class Aligner:
     def forget(self) -> None:
         self.words: dict[str, int] = {}
         self.changed: set[int] = set()
+        self.texts: list[str] = []
         self.a_ids, self.b_ids, self.groups = Lists(np.zeros(0, np.int32)), Lists(np.zeros(0, np.int32)), Lists(np.zeros((0, 2), np.int32))
 
     def cut(self, texts: list[str | None]) -> list[list[int]]:
@@ -140,15 +149,18 @@ class Aligner:
                 if not self._gives_back([word], [a[i]], self.a_bytes) or not self._gives_back([word], [b[i]], self.b_bytes):
                     self.changed.add(number + i)
                     a[i], b[i] = [], []
-        token_sizes, n_tokens = [], []
+        token_sizes, n_tokens, names = [], [], []
         for known, ids, octets in ((self.a_ids, a, self.a_bytes), (self.b_ids, b, self.b_bytes)):
             flat = [*chain.from_iterable(ids)]
             n_tokens.append([*map(len, ids)])
             known.add(np.array(flat, np.int32), n_tokens[-1])
             token_sizes.append([len(octets[t]) for t in flat])
+            names.append([*map(str, flat)])
         groups = common_groups(*token_sizes)
         last = np.searchsorted(np.cumsum(groups[:, 0]), np.cumsum(n_tokens[0]), "right")
         self.groups.add(groups, np.diff(last, prepend=0))
+        texts = written_groups(*names, groups.tolist())
+        self.texts += [";".join(texts[start:end]) for start, end in zip([0, *last.tolist()], last.tolist())]
 
     @staticmethod
     def _gives_back(content: list[bytes], ids: list[list[int]], octets: list[bytes]) -> bool:
@@ -182,48 +194,41 @@ def _links(a: np.ndarray, b: np.ndarray, groups: np.ndarray, text: np.ndarray) -
 def aligned(docs: DataFrame, byte_tokenizer: str | None = None, piece_model: str | None = None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` of ``docs`` (default: all), and how the two tokenizers cut each text.
 
-    ``groups`` holds the ids ``a`` and ``b`` of each group in text order. ``links``
-    holds each id pair that shares a group, with ``n``, how often it does.
+    ``n_a``, ``n_b`` and ``n_groups`` count tokens and groups. ``groups`` lists the ids
+    of each group in text order: ``1,2|7;3|8,9`` stands for two. ``links`` holds each
+    id pair ``a, b`` that shares a group, with ``n``, how often it does.
+
     Tokenizer a is a byte-level file of the tokenizers library, whose ids must follow
     its merges, and reads the text behind one space; tokenizer b is a SentencePiece
-    file, which adds that space itself. Names of special tokens inside a text are plain text. Both files must
-    be readable on every executor; by default they are looked up in the folder
-    that TOKENIZER_DIR names there.
+    file, which adds that space itself. Names of special tokens inside a text are
+    plain text. Both files must be readable on every executor; by default they are
+    looked up in the folder that TOKENIZER_DIR names there.
 
-    Null and empty texts have no groups, nor have texts whose bytes one of the
-    tokenizers changes. Every input row gives one row; columns of ``docs`` named
-    ``groups`` or ``links`` are replaced.
+    Null and empty texts have no tokens, nor have texts whose bytes one of the
+    tokenizers changes: zeros, an empty text and no links. Every input row gives one
+    row; columns of ``docs`` named like an added one are replaced.
     """
-    columns = [c for c in other_columns(docs, "groups", "links") if keep is None or c in keep]
-    schema = StructType([docs.schema[c] for c in columns] + [_GROUPS, _LINKS])
+    columns = [c for c in other_columns(docs, *(f.name for f in ADDED)) if keep is None or c in keep]
+    schema = StructType([docs.schema[c] for c in columns] + ADDED)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _load(byte_tokenizer, piece_model)
         for part in text_slices(batches, "_text", _SLICE):
             cut = aligner.cut(part.column("_text").to_pylist())
             words = np.fromiter(chain.from_iterable(cut), np.int64)
-            (a, _), (b, _), (sizes, per_word) = (known.take(words) for known in (aligner.a_ids, aligner.b_ids, aligner.groups))
-            n_groups = np.diff(_offsets(per_word)[_offsets([*map(len, cut)])])
-            lists = [pa.ListArray.from_arrays(pa.array(_offsets(s)), pa.array(x)) for s, x in ((sizes[:, 0], a), (sizes[:, 1], b))]
-            groups = pa.ListArray.from_arrays(pa.array(_offsets(n_groups)), pa.StructArray.from_arrays(lists, ["a", "b"]))
+            (a, a_per_word), (b, b_per_word), (sizes, per_word) = (known.take(words) for known in (aligner.a_ids, aligner.b_ids, aligner.groups))
+            ends = _offsets([*map(len, cut)])
+            n_a, n_b, n_groups = (np.diff(_offsets(counts)[ends]) for counts in (a_per_word, b_per_word, per_word))
+            groups = [";".join([aligner.texts[w] for w in row]) for row in cut]
             row, *link = _links(a, b, sizes, np.repeat(np.arange(len(cut)), n_groups))
             cells = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in link], ["a", "b", "n"])
             links = pa.ListArray.from_arrays(pa.array(_offsets(np.bincount(row, minlength=len(cut)))), cells)
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], groups, links], schema.names)
+            counts = [pa.array(x.astype(np.int64)) for x in (n_a, n_b, n_groups)]
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *counts, pa.array(groups, pa.string()), links], schema.names)
 
     return docs.select(*columns, F.col(text).alias("_text")).mapInArrow(scan, schema)
 
 
-def group_text(groups: Column) -> Column:
-    """Groups as text: ids in decimal, as in ``1,2|7;3|8,9``."""
-
-    def written(group: Column) -> Column:
-        a, b = (F.array_join(group[side].cast("array<string>"), ",") for side in ("a", "b"))
-        return F.concat(a, F.lit("|"), b)
-
-    return F.array_join(F.transform(groups, written), ";")
-
-
 def pair_counts(links: DataFrame) -> DataFrame:
     """``n_docs`` of each id pair ``a, b``, and whether no other counterpart of ``a`` has more (``best``)."""
     counts = checkpointed(links.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_docs")))
