@@ -7,7 +7,7 @@ at every level, keeps explicit nulls and rejects text that repeats a key, so
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON whitespace before the opening brace of an object.
@@ -16,6 +16,15 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 # Closes a wrapped text; made of private-use characters, so no payload holds it.
 _END = "\ue000end\ue000"
 
+# Texts that need more care than parsing and writing: characters beyond U+FFFF, which
+# a variant orders by their surrogates, and numbers with an exponent.
+_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}(?=\\u[dD][c-fC-F])"
+_SPECIAL = rf"[\x{{10000}}-\x{{10FFFF}}]|{_PAIR}|[0-9][eE][-+]?[0-9]"
+
+# A number beyond the range of a double, with what stands before it.
+_HUGE = r"([:,\[]\s*)(-?[0-9]+(?:\.[0-9]+)?)[eE]\+?0*(309|3[1-9][0-9]|[4-9][0-9]{2}|[1-9][0-9]{3,})(?=\s*[,}\]])"
+_LAST, _NUMBER = "\uffff", "\ue000"
+
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -28,30 +37,94 @@ def is_json_object_text(text) -> Column:
     return _col(text).rlike(_OBJECT_START)
 
 
+def _with_end(text: Column) -> Column:
+    """The variant of a list that holds the value of ``text`` and a closing marker.
+
+    Spark's parser stops after the first value and ignores what follows. Here
+    the marker is the second element exactly when the text is one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def _if_whole(listed: Column, value: Column) -> Column:
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == _END, value)
+
+
 def exact_json(text) -> Column:
-    """The variant of a text that is exactly one JSON value, else NULL.
+    """The variant of a text that is exactly one JSON value, else NULL. The text is parsed once."""
+    first = F.transform(F.array(_with_end(_col(text))), lambda v: _if_whole(v, F.try_variant_get(v, "$[0]", "variant")))
+    return first[0]
+
+
+def quote_huge_numbers(text: Column) -> Column:
+    """JSON text whose numbers beyond the range of a double are marked strings, so that parsing keeps them."""
+    return F.regexp_replace(text, _HUGE, f'$1"{_NUMBER}$2E$3{_NUMBER}"')
+
+
+def unquote_huge_numbers(text: Column) -> Column:
+    """The inverse of :func:`quote_huge_numbers`."""
+    return F.regexp_replace(text, f'"{_NUMBER}([^"{_NUMBER}]*){_NUMBER}"', "$1")
+
+
+def has_huge_number(text: Column) -> Column:
+    return text.rlike(_HUGE)
 
-    ``try_parse_json`` stops after the first value and ignores what follows.
-    Here the text is parsed as the first element of an array, which only works
-    out when a closing marker comes right after it. The text is parsed once.
+
+def _listed(text: Column) -> Column:
+    """:func:`_with_end` of a payload; special texts are first brought into a form that sorts and parses right.
+
+    U+FFFF before each character beyond it moves that character behind all others.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
-    whole = F.transform(
-        F.array(wrapped),
-        lambda v: F.when(F.try_variant_get(v, "$[1]", "string") == _END, F.try_variant_get(v, "$[0]", "variant")),
-    )
-    return whole[0]
+    marked = F.regexp_replace(text, r"([\x{10000}-\x{10FFFF}])", f"{_LAST}$1")
+    marked = F.regexp_replace(marked, rf"(?<!\\)((?:\\\\)*)({_PAIR})", r"$1\\uffff$2")
+    # A string may hold what looks like a number; quoting it there breaks the text.
+    careful = F.coalesce(_with_end(quote_huge_numbers(marked)), _with_end(marked))
+    return F.when(is_json_object_text(text), F.when(text.rlike(_SPECIAL), careful).otherwise(_with_end(text)))
 
 
-def canonical_json(text) -> Column:
-    """Compact JSON with keys sorted at every level, or NULL.
+def _canonical(text: Column, listed: Column) -> Column:
+    """The canonical text of a payload that :func:`_listed` has parsed."""
+    once = _if_whole(listed, F.to_json(F.try_variant_get(listed, "$[0]", "variant")))
+    # 1e5 is written as 100000.0 first, and as 100000 from then on.
+    settled = unquote_huge_numbers(F.to_json(F.try_parse_json(once)))
+    unmarked = F.regexp_replace(settled, rf"{_LAST}(?=[\x{{10000}}-\x{{10FFFF}}])", "")
+    return F.when(text.rlike(_SPECIAL), unmarked).otherwise(once)
 
-    NULL when the text is NULL, not valid JSON, not an object, or repeats a
-    key in any object. Strings keep their characters (non-ASCII as UTF-8),
-    arrays keep their order and explicit nulls stay.
+
+def canonical_json(text) -> Column:
+    """Compact JSON with keys sorted by code point at every level, or NULL.
+
+    NULL when the text is NULL, not valid JSON, not an object, repeats a key in
+    any object or is nested more than 1,000 levels deep. Strings keep their
+    characters (non-ASCII as UTF-8; half of a surrogate pair has no such form
+    and becomes ``?``), arrays keep their order and explicit nulls stay. Numbers
+    are written in the shortest form that reads back as the same double; those beyond its
+    range keep their digits. Applied to its own output it changes nothing.
     """
     t = _col(text)
-    return F.when(is_json_object_text(t), F.to_json(exact_json(t)))
+    return F.transform(F.array(_listed(t)), lambda v: _canonical(t, v))[0]
+
+
+def with_canonical_json(df: DataFrame, source: str, name: str) -> DataFrame:
+    """``df`` with :func:`canonical_json` of ``source`` in the column ``name``.
+
+    The parsed value passes through a helper column, which costs less than sharing it
+    inside one expression.
+    """
+    text = F.col(source)
+    return df.withColumn("_listed", _listed(text)).withColumn(name, _canonical(text, F.col("_listed"))).drop("_listed")
+
+
+def utf8_pairs(text: Column) -> Column:
+    """JSON text with escaped surrogate pairs written as the characters they stand for.
+
+    The text is read as the content of a JSON string in which every other escape is
+    escaped once more.
+    """
+    slashes = F.replace(text, F.lit("\\\\"), F.lit(_END))
+    inner = F.replace(F.regexp_replace(slashes, r"\\(?!u[dD][89a-fA-F])", r"\\\\"), F.lit('"'), F.lit('\\"'))
+    read = F.from_json(F.concat(F.lit('{"t":"'), inner, F.lit('"}')), "t string")["t"]
+    return F.when(text.rlike(r"\\u[dD][89a-fA-F]"), F.replace(read, F.lit(_END), F.lit("\\\\"))).otherwise(text)
 
 
 def variant_type(v) -> Column:

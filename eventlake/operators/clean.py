@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.contract import CLEAN_COLUMNS, RULE_NAMES, V1, Contract
-from eventlake.functions.jsontext import canonical_json
+from eventlake.functions.jsontext import with_canonical_json
 from eventlake.functions.timefmt import parse_event_time, utc_date
 
 # Columns that break ties between copies of one event, after event_ts.
@@ -51,7 +51,7 @@ def with_event_date(df: DataFrame) -> DataFrame:
 
 def with_properties_json(df: DataFrame, source: str = "properties") -> DataFrame:
     """Add ``properties_json``: the canonical text of the payload object."""
-    return df.withColumn("properties_json", canonical_json(source))
+    return with_canonical_json(df, source, "properties_json")
 
 
 def standardize(df: DataFrame, contract: Contract = V1) -> DataFrame:

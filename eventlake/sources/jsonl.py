@@ -1,156 +1,108 @@
 """JSON Lines: reading raw lines into the envelope, and writing day folders.
 
-Lines are parsed on the JVM into Spark's variant type, which gives exact JSON
-types for the declared-type checks. Variant parsing refuses objects with a
-repeated key; only those lines (and truly malformed ones) go through a small
-Arrow-batched Python parser, which tells the two apart.
+A line is parsed once, by Spark's JSON reader: that tells whether it is one JSON object
+and gives the envelope fields as variants, whose types are then checked.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.contract import ENVELOPE_FIELDS
-from eventlake.functions.jsontext import INTEGER_TYPES, exact_json, is_json_object_text, member, variant_type
+from eventlake.functions.jsontext import (
+    INTEGER_TYPES,
+    exact_json,
+    has_huge_number,
+    member,
+    quote_huge_numbers,
+    unquote_huge_numbers,
+    utf8_pairs,
+    variant_type,
+)
 from eventlake.operators.ordering import number_within
 
 STRING_FIELDS = ("event_id", "event_name", "event_time", "session_id", "platform")
 INTEGER_FIELDS = ("user_id", "schema_version")
-
-# Characters beyond the Basic Multilingual Plane, raw or as an escaped surrogate.
-_ASTRAL = r"[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]"
+SCALAR_FIELDS = tuple(f for f in ENVELOPE_FIELDS if f != "properties")
 
 PARSED_SCHEMA = T.StructType(
     [T.StructField(f, T.LongType() if f in INTEGER_FIELDS else T.StringType()) for f in ENVELOPE_FIELDS]
     + [T.StructField("_corrupt_record", T.StringType())]
 )
 
+# The reader's own name for the object that closes the list around a line.
+_END = "\ue000end\ue000"
+_LISTED = T.ArrayType(
+    T.StructType(
+        [T.StructField(f, T.VariantType()) for f in SCALAR_FIELDS]
+        + [T.StructField("properties", T.StringType()), T.StructField(_END, T.IntegerType())]
+    )
+)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def _parse_with_variant(lines: DataFrame, line: str) -> DataFrame:
-    """Envelope fields of lines that Spark's variant parser accepts.
 
-    The line is parsed once into a column, and each field's value is taken
-    out once into its own column, before types are checked; expressions
-    inside CASE branches are not shared, so this keeps the work per row to
-    one parse.
-    """
-    parsed = lines.withColumn("_v", exact_json(line))
-    parsed = parsed.withColumns({f"_m_{name}": member(F.col("_v"), name) for name in ENVELOPE_FIELDS}).withColumns(
-        {f"_t_{name}": variant_type(F.col(f"_m_{name}")) for name in ENVELOPE_FIELDS}
-    )
-    obj = is_json_object_text(line)
-    cols, wrong = {}, []
-    for name in ENVELOPE_FIELDS:
-        m, kind = F.col(f"_m_{name}"), F.col(f"_t_{name}")
-        present = m.isNotNull() & (kind != "VOID")
-        if name in STRING_FIELDS:
-            ok = kind == "STRING"
-            value = F.when(ok, F.try_variant_get(m, "$", "string"))
-        elif name in INTEGER_FIELDS:
-            ok = kind.isin(*INTEGER_TYPES)
-            value = F.when(ok, F.try_variant_get(m, "$", "bigint"))
-        else:
-            # Producer key order is kept by copying the object's text.
-            ok = kind.startswith("OBJECT")
-            value = F.when(ok, F.get_json_object(F.col(line), "$.properties"))
-        cols[name] = F.when(obj, value)
-        wrong.append(present & ~ok)
-    any_wrong = F.coalesce(F.greatest(*[w.cast("int") for w in wrong]), F.lit(0)) > 0
-    cols["_corrupt_record"] = F.when(~obj | any_wrong, F.col(line))
-    helpers = ["_v"] + [f"_{p}_{n}" for n in ENVELOPE_FIELDS for p in ("m", "t")]
-    return parsed.withColumns(cols).drop(*helpers)
-
-
-def _make_python_parser():
-    """Build the Arrow-batched fallback parser.
-
-    Everything it uses is defined inside this factory, so the function is
-    shipped to executors by value and needs nothing beyond the standard
-    library and pandas there.
+def _listed(line: Column) -> Column:
+    """The envelope fields of a line and a closing object, as a list of two.
+
+    Spark's reader ignores what follows the first value. Here the closing object is
+    the second element exactly when the line is one value.
     """
-    names = list(ENVELOPE_FIELDS)
-    strings, integers = set(STRING_FIELDS), set(INTEGER_FIELDS)
-    columns = [f.name for f in PARSED_SCHEMA.fields]
-    lo, hi = -(2**63), 2**63 - 1
-
-    class Obj(list):
-        """JSON object as an ordered list of (key, value) pairs, repeats kept."""
-
-    def reject_constant(name):
-        raise ValueError(f"not JSON: {name}")
-
-    def dump(o) -> str:
-        if isinstance(o, Obj):
-            return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + dump(x) for k, x in o) + "}"
-        if isinstance(o, list):
-            return "[" + ",".join(dump(x) for x in o) + "]"
-        return json.dumps(o, ensure_ascii=False)
-
-    def parse_one(text):
-        try:
-            o = json.loads(text, object_pairs_hook=Obj, parse_constant=reject_constant)
-        except (ValueError, RecursionError):
-            return None
-        if not isinstance(o, Obj):
-            return None
-        fields = dict(o)
-        out, wrong = {}, False
-        for name in names:
-            x = fields.get(name)
-            val = None
-            if x is not None:
-                if name in strings and isinstance(x, str):
-                    val = x
-                elif name in integers and isinstance(x, int) and not isinstance(x, bool) and lo <= x <= hi:
-                    val = x
-                elif name == "properties" and isinstance(x, Obj):
-                    val = dump(x)
-                else:
-                    wrong = True
-            out[name] = val
-        out["_corrupt_record"] = text if wrong else None
-        return out
-
-    def parse_batch(lines: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in lines:
-            parsed = None if text is None else parse_one(text)
-            if parsed is None:
-                parsed = dict.fromkeys(names)
-                parsed["_corrupt_record"] = text
-            rows.append(parsed)
-        frame = pd.DataFrame(rows, columns=columns)
-        for f in integers:
-            frame[f] = frame[f].astype("Int64")
-        return frame
-
-    return F.pandas_udf(parse_batch, PARSED_SCHEMA)
-
-
-def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    return F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{_END}":1}}]')), _LISTED, _STRICT)
+
+
+def _holds_object(line: Column, name: str) -> Column:
+    """Whether a field that came out empty is an object that repeats a key, which no variant can hold."""
+    return line.rlike(rf'"{name}"\s*:\s*\{{') & F.coalesce(F.get_json_object(line, f"$.{name}").startswith("{"), F.lit(False))
+
+
+def _is_string(line: Column, name: str) -> Column:
+    """Whether a field whose text starts like an object is a string; only lines that look so are parsed again."""
+    kind = variant_type(member(exact_json(line), name))
+    return line.rlike(rf'"{name}"\s*:\s*"(\{{|\\u007[bB])') & F.coalesce(kind == "STRING", F.lit(False))
+
+
+def parse_lines(lines: DataFrame, line: str = "line", is_object: str | None = None) -> DataFrame:
     """Parse one JSON object per line into the envelope with declared types.
 
     String fields take JSON strings, ``user_id`` and ``schema_version`` JSON
-    integers that fit 64 bits, ``properties`` the compact text of an object.
-    The JVM path copies ``properties`` text with Spark's JSON writer, which
-    escapes characters beyond the Basic Multilingual Plane; lines holding
-    such characters (raw or escaped) take the Python path, which keeps them
-    as UTF-8. Any other value makes that field NULL and puts the whole line into
-    ``_corrupt_record``; a line that is not one JSON object has every field
-    NULL and is itself the corrupt record. Other columns are carried over.
+    integers that fit 64 bits, ``properties`` the compact text of an object, its
+    keys as the producer wrote them. Any other value makes that field NULL and puts
+    the whole line into ``_corrupt_record``; a line that is not one JSON object
+    has every field NULL and is itself the corrupt record. Of a repeated key the
+    last value counts. Other columns are carried over; ``is_object`` names one that
+    tells whether the line is one JSON object.
+
+    No line stops the job. Objects nested more than 1,000 levels deep count as
+    malformed, unless only a field that the envelope lacks is so deep. Half of a surrogate pair
+    has no UTF-8 form and becomes ``?``.
     """
-    parsable = exact_json(line).isNotNull() & ~F.col(line).rlike(_ASTRAL)
-    fast = _parse_with_variant(lines.where(parsable), line)
-    slow_in = lines.where(~F.coalesce(parsable, F.lit(False)))
-    slow = slow_in.withColumn("_parsed", _make_python_parser()(F.col(line))).withColumns(
-        {f.name: F.col(f"_parsed.{f.name}") for f in PARSED_SCHEMA.fields}
-    ).drop("_parsed")
-    return fast.unionByName(slow)
+    text = F.col(line)
+    # A string may hold what looks like a huge number; quoting it there breaks the line.
+    careful = F.coalesce(_listed(quote_huge_numbers(text)), _listed(text))
+    parsed = lines.withColumn("_listed", F.when(has_huge_number(text), careful).otherwise(_listed(text)))
+    whole = (F.size("_listed") == 2) & F.get("_listed", F.lit(1))[_END].isNotNull()
+    parsed = parsed.withColumn("_fields", F.when(whole, F.get("_listed", F.lit(0))))
+    parsed = parsed.withColumns({f"_type_{name}": variant_type(F.col("_fields")[name]) for name in SCALAR_FIELDS})
+
+    cols, wrong = {}, []
+    for name in SCALAR_FIELDS:
+        value, kind = F.col("_fields")[name], F.col(f"_type_{name}")
+        ok = kind == "STRING" if name in STRING_FIELDS else kind.isin(*INTEGER_TYPES)
+        cols[name] = F.when(ok, F.try_variant_get(value, "$", "string" if name in STRING_FIELDS else "bigint"))
+        wrong.append(F.when(kind.isNull(), _holds_object(text, name)).otherwise(~ok & (kind != "VOID")))
+    payload = F.col("_fields")["properties"]
+    ok = payload.startswith("{") & ~_is_string(text, "properties")
+    payload_text = F.when(payload.contains("\ue000"), unquote_huge_numbers(payload)).otherwise(payload)
+    cols["properties"] = F.when(ok, utf8_pairs(payload_text))
+    wrong.append(payload.isNotNull() & ~ok)
+    any_wrong = F.greatest(*[F.coalesce(w, F.lit(False)) for w in wrong])
+    found = F.col("_fields").isNotNull()
+    cols["_corrupt_record"] = F.when(~found | any_wrong, text)
+    if is_object:
+        cols[is_object] = found
+    return parsed.withColumns(cols).drop("_listed", "_fields", *[f"_type_{name}" for name in SCALAR_FIELDS])
 
 
 def text_lines(text: DataFrame) -> DataFrame:

@@ -9,11 +9,9 @@ file and line number.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.contract import ENVELOPE_FIELDS, V1, Contract
-from eventlake.functions.jsontext import exact_json, is_json_object_text
+from eventlake.contract import V1, Contract
 from eventlake.operators.clean import valid_clean_rows
 from eventlake.plans.jobs import upsert_clean
 from eventlake.plans.workspace import checkpointed
@@ -41,11 +39,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_pat
     """Number, parse and quarantine one micro-batch of lines, then upsert its valid rows."""
     batch = with_read_position(batch).persist()
     try:
-        parsed = parse_lines(number_lines(batch), "line").transform(checkpointed)
-        is_object = is_json_object_text("line") & exact_json("line").isNotNull()
-        no_field = F.coalesce(*[F.col(f).cast("string") for f in ENVELOPE_FIELDS]).isNull()
-        malformed = F.col("_corrupt_record").isNotNull() & no_field & ~F.coalesce(is_object, F.lit(False))
-        bad = parsed.where(malformed).select("source_file", "line_no", "line")
+        parsed = parse_lines(number_lines(batch), "line", is_object="_object").transform(checkpointed)
+        bad = parsed.where("not _object").select("source_file", "line_no", "line")
         write_batch_table(bad, quarantine_path, batch_id)
         return upsert_clean(spark, table_path, valid_clean_rows(parsed, contract))
     finally:
