@@ -7,6 +7,8 @@ at every level, keeps explicit nulls and rejects text that repeats a key, so
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,8 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 # Closes a wrapped text; made of private-use characters, so no payload holds it.
 _END = "\ue000end\ue000"
 
-# Texts that need more care than parsing and writing: characters beyond U+FFFF, which
-# a variant orders by their surrogates, and numbers with an exponent.
+# An escaped surrogate pair; a variant orders keys with characters beyond U+FFFF by their surrogates.
 _PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}(?=\\u[dD][c-fC-F])"
-_SPECIAL = rf"[\x{{10000}}-\x{{10FFFF}}]|{_PAIR}|[0-9][eE][-+]?[0-9]"
 
 # A number beyond the range of a double, with what stands before it.
 _HUGE = r"([:,\[]\s*)(-?[0-9]+(?:\.[0-9]+)?)[eE]\+?0*(309|3[1-9][0-9]|[4-9][0-9]{2}|[1-9][0-9]{3,})(?=\s*[,}\]])"
@@ -46,14 +46,19 @@ def _with_end(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
 
-def _if_whole(listed: Column, value: Column) -> Column:
-    return F.when(F.try_variant_get(listed, "$[1]", "string") == _END, value)
+def _whole(listed: Column) -> Column:
+    """The value in the result of :func:`_with_end`, or NULL when something followed it."""
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == _END, F.try_variant_get(listed, "$[0]", "variant"))
+
+
+def _shared(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def exact_json(text) -> Column:
     """The variant of a text that is exactly one JSON value, else NULL. The text is parsed once."""
-    first = F.transform(F.array(_with_end(_col(text))), lambda v: _if_whole(v, F.try_variant_get(v, "$[0]", "variant")))
-    return first[0]
+    return _shared(_with_end(_col(text)), _whole)
 
 
 def quote_huge_numbers(text: Column) -> Column:
@@ -70,25 +75,29 @@ def has_huge_number(text: Column) -> Column:
     return text.rlike(_HUGE)
 
 
-def _listed(text: Column) -> Column:
-    """:func:`_with_end` of a payload; special texts are first brought into a form that sorts and parses right.
+def _careful(text: Column) -> Column:
+    """Canonical text of a payload that :func:`_needs_care`.
 
     U+FFFF before each character beyond it moves that character behind all others.
     """
     marked = F.regexp_replace(text, r"([\x{10000}-\x{10FFFF}])", f"{_LAST}$1")
     marked = F.regexp_replace(marked, rf"(?<!\\)((?:\\\\)*)({_PAIR})", r"$1\\uffff$2")
     # A string may hold what looks like a number; quoting it there breaks the text.
-    careful = F.coalesce(_with_end(quote_huge_numbers(marked)), _with_end(marked))
-    return F.when(is_json_object_text(text), F.when(text.rlike(_SPECIAL), careful).otherwise(_with_end(text)))
-
-
-def _canonical(text: Column, listed: Column) -> Column:
-    """The canonical text of a payload that :func:`_listed` has parsed."""
-    once = _if_whole(listed, F.to_json(F.try_variant_get(listed, "$[0]", "variant")))
+    once = F.to_json(F.coalesce(exact_json(quote_huge_numbers(marked)), exact_json(marked)))
     # 1e5 is written as 100000.0 first, and as 100000 from then on.
     settled = unquote_huge_numbers(F.to_json(F.try_parse_json(once)))
-    unmarked = F.regexp_replace(settled, rf"{_LAST}(?=[\x{{10000}}-\x{{10FFFF}}])", "")
-    return F.when(text.rlike(_SPECIAL), unmarked).otherwise(once)
+    return F.regexp_replace(settled, rf"{_LAST}(?=[\x{{10000}}-\x{{10FFFF}}])", "")
+
+
+def _needs_care(text: Column, once: Column) -> Column:
+    """Whether ``once``, the payload as a variant writes it, may have its keys or numbers in another form."""
+    beyond = ((F.octet_length(text) > F.char_length(text)) | text.contains("\\u")) & text.rlike(rf"[\x{{10000}}-\x{{10FFFF}}]|{_PAIR}")
+    number = once.contains(".0,") | once.contains(".0}") | once.contains(".0]") | once.contains('Infinity"')
+    return beyond | number
+
+
+def _settled(text: Column, once: Column) -> Column:
+    return F.when(_needs_care(text, once), _careful(text)).otherwise(once)
 
 
 def canonical_json(text) -> Column:
@@ -98,21 +107,23 @@ def canonical_json(text) -> Column:
     any object or is nested more than 1,000 levels deep. Strings keep their
     characters (non-ASCII as UTF-8; half of a surrogate pair has no such form
     and becomes ``?``), arrays keep their order and explicit nulls stay. Numbers
-    are written in the shortest form that reads back as the same double; those beyond its
-    range keep their digits. Applied to its own output it changes nothing.
+    are written in the shortest form that reads back as the same double; those
+    beyond its range keep their digits. Applied to its own output it changes nothing.
     """
     t = _col(text)
-    return F.transform(F.array(_listed(t)), lambda v: _canonical(t, v))[0]
+    return _shared(F.when(is_json_object_text(t), F.to_json(exact_json(t))), lambda once: _settled(t, once))
 
 
 def with_canonical_json(df: DataFrame, source: str, name: str) -> DataFrame:
     """``df`` with :func:`canonical_json` of ``source`` in the column ``name``.
 
-    The parsed value passes through a helper column, which costs less than sharing it
-    inside one expression.
+    What is used twice passes through helper columns, which costs less than sharing
+    it inside one expression.
     """
     text = F.col(source)
-    return df.withColumn("_listed", _listed(text)).withColumn(name, _canonical(text, F.col("_listed"))).drop("_listed")
+    listed = df.withColumn("_listed", F.when(is_json_object_text(text), _with_end(text)))
+    once = listed.withColumn("_once", F.to_json(_whole(F.col("_listed"))))
+    return once.withColumn(name, _settled(text, F.col("_once"))).drop("_listed", "_once")
 
 
 def utf8_pairs(text: Column) -> Column:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.functions.jsontext import canonical_json
+from eventlake.functions.jsontext import with_canonical_json
 from eventlake.functions.timefmt import parse_event_time as parse_time_text
 from eventlake.functions.timefmt import utc_hour_start
 from eventlake.operators import approx, envelope, erasure, experiments, faults, payload, quality, sessions, users
@@ -94,7 +94,7 @@ def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def properties_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct payload text and its canonical JSON form (or NULL)."""
     texts = landed(spark, data_dir).select("properties").where(F.col("properties").isNotNull()).distinct()
-    return texts.select("properties", canonical_json("properties").alias("properties_json"))
+    return with_canonical_json(texts, "properties", "properties_json")
 
 
 def audit_clean_contract(spark: SparkSession, data_dir: str) -> DataFrame:
