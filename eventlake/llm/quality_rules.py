@@ -71,7 +71,7 @@ def measured(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
     schema = StructType([docs.schema[c] for c in keep] + [StructField(m, LongType()) for m in MEASURES])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "_text"):
+        for part in text_slices(batches, "_text", 1 << 20):
             found = np.array([measure_text(t) for t in part.column("_text").to_pylist()], np.int64)
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *(pa.array(c) for c in found.T)], schema.names)
 

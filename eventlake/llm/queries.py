@@ -66,7 +66,7 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sentencepiece_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of each document and the text decoded from them."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return sentencepiece_codec.decoded(sentencepiece_codec.encoded(docs, drop_text=True))
+    return sentencepiece_codec.encoded(docs, drop_text=True, decoded="decoded")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,14 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from eventlake.llm.common import text_slices
+from eventlake.llm.common import other_columns, text_slices
 
 SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNIGRAM = 1
 _LONG = 200
-_CACHED = 700_000
+_CACHED = 500_000
+_SLICE = 1 << 20
+_ROWS = 1000
 
 
 class Codec:
@@ -235,36 +237,44 @@ def _model_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
 
 
-def encoded(docs: DataFrame, model: str | None = None, text: str = "text", drop_text: bool = False) -> DataFrame:
+def encoded(docs: DataFrame, model: str | None = None, text: str = "text", drop_text: bool = False, decoded: str | None = None) -> DataFrame:
     """``docs`` with ``token_ids``, the SentencePiece ids of ``text``; one row per input row.
 
     ``model`` is a file that every executor can open; by default
     ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names there. Null
     and empty texts have no ids. An input column ``token_ids`` is replaced.
+    ``decoded`` names a column for the text that the ids stand for, which shows what
+    a model loses; it is written by the same task.
     """
-    columns = [c for c in docs.columns if c != "token_ids" and not (drop_text and c == text)]
-    schema = StructType([docs.schema[c] for c in columns] + [StructField("token_ids", ArrayType(IntegerType(), False), False)])
+    added = ["token_ids", *([decoded] if decoded else [])]
+    columns = [c for c in other_columns(docs, *added) if not (drop_text and c == text)]
+    types = [StructField("token_ids", ArrayType(IntegerType(), False), False), StructField(decoded or "", StringType())]
+    schema = StructType([docs.schema[c] for c in columns] + types[: len(added)])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load(_model_path(model))
-        for part in text_slices(batches, "_text"):
+        for part in text_slices(batches, "_text", _SLICE):
             ids = codec.encode([t or "" for t in part.column("_text").to_pylist()])
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists], schema.names)
+            lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))]
+            if decoded:
+                lists.append(pa.array([codec.decode(x.tolist()) for x in ids], pa.string()))
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *lists], schema.names)
 
     return docs.select(*columns, F.col(text).alias("_text")).mapInArrow(scan, schema)
 
 
 def decoded(rows: DataFrame, model: str | None = None, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
     """``rows`` with the text that ``ids`` stand for in the column ``name``; null ids give null."""
-    columns = [c for c in rows.columns if c != name]
+    columns = other_columns(rows, name)
     schema = StructType([rows.schema[c] for c in columns] + [StructField(name, StringType())])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load(_model_path(model))
         for batch in batches:
-            texts = [codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in batch.column("_ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], schema.names)
+            for start in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(start, _ROWS)
+                texts = [codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in part.column("_ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], schema.names)
 
     return rows.select(*columns, F.col(ids).alias("_ids")).mapInArrow(scan, schema)
