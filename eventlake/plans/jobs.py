@@ -22,7 +22,6 @@ from eventlake.plans.workspace import checkpointed
 from eventlake.sources.clean_table import (
     by_day,
     clean_table_exists,
-    finish_replacement,
     missing_path,
     read_clean,
     write_clean,
@@ -87,16 +86,15 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
     """Upsert clean-shaped ``new_rows`` into the clean table at ``table_path``.
 
     Per event_id the survivor over the stored version(s) and the new copies
-    wins. Only day partitions that gain or lose a row are rewritten; an id
-    stored more than once (after an interrupted rewrite) is repaired.
+    wins. Only day partitions that gain or lose a row are rewritten, and readers see
+    all of them change at once; an id stored more than once is repaired.
     Re-applying the same rows changes nothing. Returns inserted and replaced
     id counts and the days whose partitions were rewritten.
 
     The versions that change are checkpointed: that keeps the partition count
     adaptive execution chose, where cached data would keep every shuffle
-    partition. A rewrite that an earlier run left unfinished is completed first.
+    partition.
     """
-    finish_replacement(spark, table_path)
     cand = checkpointed(keep_survivor(select_clean(new_rows)))
     if not clean_table_exists(spark, table_path):
         days = [r[0] for r in cand.select("event_date").distinct().collect()]

@@ -1,18 +1,30 @@
-"""The clean zone on disk: Parquet partitioned by ``event_date``."""
+"""The clean zone on disk: Parquet partitioned by ``event_date``, replaced day by day.
+
+Every partition has two slots. New rows of a day are written to the slot that
+nobody reads; one more row in the table's log then makes readers switch, for all
+days of the change at once. A reader therefore sees each change completely or not at
+all, and a stopped write leaves the table as it was. The rows of the version
+before stay in the other slot until the next change of that day.
+
+Read such tables with :func:`read_clean` or :func:`read_current`: a plain Parquet reader
+sees the rows of both slots.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from eventlake.contract import CLEAN_COLUMNS, CLEAN_SCHEMA
 
+_SLOT, _CHANGE = "table_slot", "table_change"
+_LOG = "change long, value string, slot int"
+
 
 def by_day(df: DataFrame) -> DataFrame:
     """Group rows of a day together before a day-partitioned write.
@@ -28,112 +40,97 @@ def by_day(df: DataFrame) -> DataFrame:
 def write_clean(df: DataFrame, path: str, compact: bool = True) -> None:
     """Replace the whole clean table at ``path`` with ``df``, partitioned by day.
 
-    Static overwrite: days absent from ``df`` disappear, so a full rebuild
-    never leaves stale partitions behind. ``compact`` groups each day's rows
-    before writing (:func:`by_day`), at the cost of one more shuffle. An
-    interrupted replacement of single days is dropped: the new table stands for all.
+    Days absent from ``df`` disappear, so a full rebuild never leaves stale
+    partitions behind. ``compact`` groups each day's rows before writing
+    (:func:`by_day`), at the cost of one more shuffle.
     """
     out = df.select(*CLEAN_COLUMNS)
-    if _unfinished(df.sparkSession, _pending(path)[1]):
-        _clear_pending(df.sparkSession, path, CLEAN_SCHEMA)
-    (
-        (by_day(out) if compact else out)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("event_date")
-        .parquet(path)
-    )
+    replace_partitions(by_day(out) if compact else out, path, "event_date", None)
+
 
+def write_clean_days(df: DataFrame, path: str, days: Iterable[dt.date]) -> None:
+    """Make the clean table's ``days`` hold exactly the rows of ``df``, also days that have none left."""
+    replace_partitions(by_day(df.select(*CLEAN_COLUMNS)), path, "event_date", days)
 
-def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable) -> None:
-    """Make the partitions ``values`` of a Parquet table hold exactly the rows of ``df``.
 
-    The rows are first written to the folder ``<path>_pending``, so ``df`` may read
-    the partitions it replaces. Spark removes a partition's files before the new
-    ones are in place; after a stop in between, :func:`finish_replacement` (or the
-    next replacement) completes the table from that folder, which is then emptied.
+def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable | None) -> None:
+    """Make the partitions ``values`` of the table at ``path`` hold exactly the rows of ``df``, in one step.
+
+    ``values`` are those of ``column`` (None: all there are); ``df`` holds rows of no
+    others and may read the partitions it replaces. One writer at a time may change a table.
     """
     spark = df.sparkSession
-    finish_replacement(spark, path, column)
-    rows, todo = _pending(path)
-    df.write.mode("overwrite").parquet(rows)
-    # Written last, as one file: it marks the rows as complete.
-    spark.createDataFrame([(str(v),) for v in values], "value string").coalesce(1).write.mode("overwrite").parquet(todo)
-    finish_replacement(spark, path, column)
-
-
-def finish_replacement(spark: SparkSession, path: str, column: str = "event_date") -> None:
-    """Complete a partition replacement that a stop has interrupted; without one do nothing."""
-    rows_path, todo = _pending(path)
-    values = _unfinished(spark, todo)
-    if not values:
-        return
-    rows = spark.read.parquet(rows_path)
-    if isinstance(rows.schema[column].dataType, DateType):
-        values = {dt.date.fromisoformat(v) for v in values}
-    else:
-        values = {int(v) for v in values}
-    _publish(rows, path, column, values)
-    _clear_pending(spark, path, rows.schema)
-
-
-def _pending(path: str) -> tuple[str, str]:
-    """Folders of the rows on their way into a table, and of the partitions they replace."""
-    base = f"{path.rstrip('/')}_pending"
-    return f"{base}/rows", f"{base}/partitions"
-
-
-def _unfinished(spark: SparkSession, todo: str) -> set[str]:
-    try:
-        return {r[0] for r in spark.read.schema("value string").parquet(todo).collect()}
-    except AnalysisException as exc:
-        if missing_path(exc):
-            return set()
-        raise
+    log = _read_log(spark, path)
+    if not log and _plain_table_exists(spark, path):
+        raise ValueError(f"{path} holds plain Parquet files; write this table to a new folder")
+    slots, change = _slots(log), 1 + max((r["change"] for r in log), default=0)
+
+    second = [value for value, slot in slots.items() if slot == 0]
+    spare = F.when(F.col(column).cast("string").isin(second), 1).otherwise(0)
+    (
+        df.withColumns({_SLOT: spare, _CHANGE: F.lit(change).cast("long")})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(column, _SLOT)
+        .parquet(path)
+    )
+    written = _written(spark, path, column, change)
+    gone = (slots.keys() if values is None else {str(v) for v in values}) - written.keys()
+    rows = [(change, value, slot) for value, slot in (written | dict.fromkeys(gone, -1)).items()]
+    if rows:
+        spark.createDataFrame(rows, _LOG).coalesce(1).write.mode("append").json(_log_path(path))
+
+
+def read_current(spark: SparkSession, path: str, column: str, schema: StructType | None = None) -> DataFrame:
+    """The current rows of a table written by :func:`replace_partitions`; of plain Parquet files all rows."""
+    log = _read_log(spark, path)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField(_SLOT, IntegerType())]) if log else schema)
+    rows = reader.parquet(path)
+    if not log:
+        return rows
+    current = F.lit(False)
+    for slot in (0, 1):
+        values = [value for value, s in _slots(log).items() if s == slot]
+        current = current | ((F.col(_SLOT) == slot) & F.col(column).cast("string").isin(values))
+    return rows.where(current).drop(_SLOT, _CHANGE)
 
 
-def _clear_pending(spark: SparkSession, path: str, schema: StructType) -> None:
-    rows, todo = _pending(path)
-    spark.createDataFrame([], "value string").coalesce(1).write.mode("overwrite").parquet(todo)
-    spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(rows)
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """Read a clean table in table column order, with the declared schema."""
+    return read_current(spark, path, "event_date", CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
 
 
-def _publish(rows: DataFrame, path: str, column: str, values: set) -> None:
-    """Overwrite the partitions that have rows, then empty the others among ``values``."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    emptied = values - {r[0] for r in rows.select(column).distinct().collect()}
-    if emptied:
-        _empty_partitions(rows.sparkSession, rows.schema, path, column, emptied)
+def _log_path(path: str) -> str:
+    return f"{path.rstrip('/')}_changes"
 
 
-def _empty_partitions(spark: SparkSession, schema: StructType, path: str, column: str, values: set) -> None:
-    """Overwrite the given partitions with no rows (Spark removes their files)."""
-    if "'" in path or "\\" in path:
-        raise ValueError(f"unsupported characters in table path: {path}")
-    stored = spark.read.schema(schema).parquet(path).select(column).where(F.col(column).isin(list(values))).distinct()
-    view = f"eventlake_{uuid.uuid4().hex[:12]}"
-    left = sorted(r[0] for r in stored.collect())
-    if not left:
-        return
-    spark.sql(f"CREATE TEMPORARY VIEW {view} USING parquet OPTIONS (path '{path}')")
+def _read_log(spark: SparkSession, path: str) -> list:
+    """The last change of each partition value."""
     try:
-        fields = [f for f in spark.table(view).schema.fields if f.name != column]
-        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
-        for value in left:
-            literal = f"DATE'{value.isoformat()}'" if isinstance(value, dt.date) else str(int(value))
-            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({column} = {literal}) SELECT {nulls} WHERE false")
-    finally:
-        spark.catalog.dropTempView(view)
+        log = spark.read.schema(_LOG).json(_log_path(path))
+    except AnalysisException as exc:
+        if missing_path(exc):
+            return []
+        raise
+    return log.groupBy("value").agg(F.max("change").alias("change"), F.max_by("slot", "change").alias("slot")).collect()
 
 
-def write_clean_days(df: DataFrame, path: str, days: Iterable[dt.date]) -> None:
-    """Make the clean table's ``days`` hold exactly the rows of ``df``, also days that have none left."""
-    replace_partitions(by_day(df.select(*CLEAN_COLUMNS)), path, "event_date", days)
+def _slots(log: list) -> dict[str, int]:
+    """The current slot of each partition value that has rows."""
+    return {r["value"]: r["slot"] for r in log if r["slot"] >= 0}
 
 
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clean table in table column order, with the declared schema."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
+def _written(spark: SparkSession, path: str, column: str, change: int) -> dict[str, int]:
+    """Partition values, with their slots, that hold rows of ``change``."""
+    try:
+        rows = spark.read.schema(f"{_CHANGE} long, {column} string, {_SLOT} int").parquet(path)
+    except AnalysisException as exc:
+        if missing_path(exc):
+            return {}
+        raise
+    return {r[column]: r[_SLOT] for r in rows.where(F.col(_CHANGE) == change).select(column, _SLOT).distinct().collect()}
 
 
 def missing_path(exc: Exception) -> bool:
@@ -141,12 +138,15 @@ def missing_path(exc: Exception) -> bool:
     return isinstance(exc, AnalysisException) and exc.getCondition() == "PATH_NOT_FOUND"
 
 
-def clean_table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable clean table."""
+def _plain_table_exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.schema(CLEAN_SCHEMA).parquet(path).limit(1).collect()
+        return _SLOT not in spark.read.parquet(path).columns
     except AnalysisException as exc:
-        if missing_path(exc):
+        if missing_path(exc) or exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return False
         raise
-    return True
+
+
+def clean_table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable clean table."""
+    return bool(_read_log(spark, path)) or _plain_table_exists(spark, path)

@@ -29,7 +29,7 @@ from eventlake.operators.clean import (
 from eventlake.operators.sessions import sessionize_by_gap
 from eventlake.plans.jobs import upsert_clean
 from eventlake.plans.workspace import checkpointed
-from eventlake.sources.clean_table import clean_table_exists, missing_path, read_clean, replace_partitions
+from eventlake.sources.clean_table import clean_table_exists, missing_path, read_clean, read_current, replace_partitions
 from eventlake.streaming.clean_stream import write_batch_table
 
 USER_BUCKETS = 64
@@ -68,7 +68,7 @@ def start_daily_active_users(spark: SparkSession, source: DataFrame, work_path:
 
 
 def read_daily_active_users(spark: SparkSession, work_path: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(work_path, "dau")).select("event_date", "dau", "events")
+    return read_current(spark, os.path.join(work_path, "dau"), "event_date").select("event_date", "dau", "events")
 
 
 # --- inferred sessions -----------------------------------------------------------------
@@ -113,7 +113,7 @@ def start_session_windows(spark: SparkSession, source: DataFrame, work_path: str
 
 
 def read_session_windows(spark: SparkSession, work_path: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(work_path, "sessions")).drop("user_bucket")
+    return read_current(spark, os.path.join(work_path, "sessions"), "user_bucket").drop("user_bucket")
 
 
 # --- hourly counts with an event-time watermark ------------------------------------------
@@ -189,7 +189,7 @@ def _emit_closed_windows(spark: SparkSession, work_path: str, batch_id: int, max
     if max_event_us is None or not _exists(spark, os.path.join(work_path, "hourly")):
         return
     watermark_us = max_event_us - delay_seconds * 1_000_000
-    hourly = spark.read.parquet(os.path.join(work_path, "hourly")).select("window_start", "event_name", "events")
+    hourly = read_current(spark, os.path.join(work_path, "hourly"), "window_date").select("window_start", "event_name", "events")
     closed = hourly.where(F.unix_micros("window_start") + F.lit(3600 * 1_000_000) <= F.lit(watermark_us))
     emitted_path = os.path.join(work_path, "emitted")
     try:
@@ -234,7 +234,7 @@ def start_hourly_counts(spark: SparkSession, source: DataFrame, work_path: str,
 
 def read_hourly_counts(spark: SparkSession, work_path: str) -> DataFrame:
     """Hourly counts: windows sharing a UTC day were refreshed together."""
-    return spark.read.parquet(os.path.join(work_path, "hourly")).select("window_start", "event_name", "events")
+    return read_current(spark, os.path.join(work_path, "hourly"), "window_date").select("window_start", "event_name", "events")
 
 
 def read_emitted_windows(spark: SparkSession, work_path: str) -> DataFrame:

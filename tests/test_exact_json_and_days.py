@@ -92,28 +92,42 @@ def test_feature_actions_outside_the_legal_pairs(spark):
     assert found == {"1": ("search", "create"), "2": ("notes", None), "3": (None, None)}
 
 
-def test_a_rewrite_stopped_midway_is_completed_by_the_next_run(spark, scratch, monkeypatch):
+def test_readers_never_see_half_a_change(spark, scratch, monkeypatch):
     path = os.path.join(scratch, "clean")
     first = [event("a", "2026-02-05T00:00:30Z"), event("b", "2026-02-05T10:00:00Z"), event("c", "2026-02-06T10:00:00Z")]
     jobs.upsert_clean(spark, path, spark.createDataFrame(first, CLEAN_SCHEMA))
+    before = read_clean(spark, path)
 
-    def stop_after_removal(rows, path, column, values):
-        clean_table._empty_partitions(spark, rows.schema, path, column, values)
+    def stop(*args):
         raise RuntimeError("stopped")
 
-    batch = spark.createDataFrame([event("d", "2026-02-05T12:00:00Z")], CLEAN_SCHEMA)
+    batch = spark.createDataFrame([event("d", "2026-02-05T12:00:00Z"), event("c", "2026-02-04T10:00:00Z")], CLEAN_SCHEMA)
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
-        patched.setattr(clean_table, "_publish", stop_after_removal)
+        patched.setattr(clean_table, "_written", stop)  # all files are written, the log is not
         jobs.upsert_clean(spark, path, batch)
-    assert [r.event_id for r in read_clean(spark, path).collect()] == ["c"]
-    assert jobs.upsert_clean(spark, path, batch) == {"inserted": 0, "replaced": 0, "days": []}
-    assert sorted(r.event_id for r in read_clean(spark, path).collect()) == ["a", "b", "c", "d"]
-    assert spark.read.parquet(f"{path}_pending/rows").count() == 0
+    assert sorted((r.event_id, r.event_date.day) for r in read_clean(spark, path).collect()) == [("a", 5), ("b", 5), ("c", 6)]
+    assert jobs.upsert_clean(spark, path, batch)["inserted"] == 1
+    assert sorted((r.event_id, r.event_date.day) for r in read_clean(spark, path).collect()) == [("a", 5), ("b", 5), ("c", 4), ("d", 5)]
+    assert sorted(r.event_id for r in before.collect()) == ["a", "b", "c"]  # a reader keeps the version it started with
+
+    jobs.upsert_clean(spark, path, spark.createDataFrame([event("e", "2026-02-06T12:00:00Z")], CLEAN_SCHEMA))
+    clean_table.write_clean(read_clean(spark, path).where("event_id <> 'c'"), path)
+    assert sorted((r.event_id, r.event_date.day) for r in read_clean(spark, path).collect()) == [("a", 5), ("b", 5), ("d", 5), ("e", 6)]
+    clean_table.write_clean(read_clean(spark, path).where("false"), path)
+    assert read_clean(spark, path).count() == 0 and clean_table.clean_table_exists(spark, path)
+
+
+def test_plain_files_are_read_but_not_changed(spark, scratch):
+    rows = spark.createDataFrame([event("a", "2026-02-05T00:00:30Z")], CLEAN_SCHEMA)
+    rows.write.partitionBy("event_date").parquet(f"{scratch}/plain")
+    assert [r.event_id for r in read_clean(spark, f"{scratch}/plain").collect()] == ["a"]
+    with pytest.raises(ValueError, match="plain Parquet"):
+        jobs.upsert_clean(spark, f"{scratch}/plain", spark.createDataFrame([event("b", "2026-02-05T00:00:30Z")], CLEAN_SCHEMA))
 
 
 def test_live_hours_are_refreshed_when_an_event_moves(spark, scratch):
     for number, when in enumerate(["2026-02-05T00:30:00Z", "2026-02-04T23:30:00Z"]):
         batch = raw(spark, [("a", when, 1)]).withColumn("received_at", F.timestamp_seconds(F.lit(1770300000 + number)))
         metrics.hourly_counts_batch(spark, batch, number, scratch)
-    hours = spark.read.parquet(os.path.join(scratch, "hourly")).select(F.unix_seconds("window_start"), "events").collect()
+    hours = metrics.read_hourly_counts(spark, scratch).select(F.unix_seconds("window_start"), "events").collect()
     assert [tuple(r) for r in hours] == [(1770246000, 1)]

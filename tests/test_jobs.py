@@ -109,7 +109,8 @@ def test_reclean_empties_a_day_that_lost_all_rows(spark, tiny_dir, scratch):
     first, last = datetime.date(2026, 2, 10), datetime.date(2026, 2, 12)
     rows = jobs.reclean_days(spark, without, dst, first, last)
     assert rows.where(F.col("event_date") == day).count() == 0
-    assert not os.path.exists(os.path.join(dst, f"event_date={day.isoformat()}"))
+    # The rows of the version before stay on disk, but no reader finds the day.
+    assert day not in {r[0] for r in read_clean(spark, dst).select("event_date").distinct().collect()}
     assert read_clean(spark, dst).where(F.col("event_date") == datetime.date(2026, 2, 20)).count() > 0
 
 

@@ -74,7 +74,7 @@ def test_erasure_job_removes_exactly_the_named_rows(spark, tiny_dir, scratch):
     for _ in range(2):  # a rerun ends in the same tables
         jobs.erase_users(requests, *tables, *paths)
         for source, path in zip(tables, paths, strict=False):
-            stored = spark.read.parquet(path).select(source.columns)
+            stored = (read_clean(spark, path) if path == paths[0] else spark.read.parquet(path)).select(source.columns)
 
             def named(row):
                 if "line" in row:
