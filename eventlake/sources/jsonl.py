@@ -176,16 +176,16 @@ def envelope_line(properties_json: str = "properties_json") -> Column:
 def lines_by_day(events: DataFrame, day: str = "event_date", properties_json: str = "properties_json") -> DataFrame:
     """The JSON Lines file content per day: (day, line_no, line).
 
-    Lines are numbered per day by ``event_time`` then ``event_id`` (byte
-    order) with :func:`eventlake.operators.ordering.number_within`, so a
-    large day is numbered across many tasks. Needs the session's checkpoint
-    folder.
+    ``events`` holds each ``event_id`` once, as a clean table does. Lines are numbered
+    per day by ``event_time`` then ``event_id`` (byte order) with
+    :func:`eventlake.operators.ordering.number_within`, so a large day is numbered
+    across many tasks. Only these keys are sorted and stored on the way; the
+    lines meet their numbers afterwards. Needs the session's checkpoint folder.
     """
-    keyed = events.select(
-        F.col(day).alias("event_date"), "event_time", "event_id", envelope_line(properties_json).alias("line")
-    )
-    numbered = number_within(keyed, "event_date", ["event_time", "event_id"], "line_no")
-    return numbered.select("event_date", "line_no", "line")
+    keys = events.select(F.col(day).alias("event_date"), "event_time", "event_id")
+    numbered = number_within(keys, "event_date", ["event_time", "event_id"], "line_no").select("event_id", "line_no")
+    lines = events.select(F.col(day).alias("event_date"), "event_id", envelope_line(properties_json).alias("line"))
+    return lines.join(numbered, "event_id").select("event_date", "line_no", "line")
 
 
 def write_jsonl_by_day(events: DataFrame, path: str, properties_json: str = "properties_json") -> None:
