@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.functions.envelope import pick, session_key
-from eventlake.functions.jsontext import member_integer
+from eventlake.functions.jsontext import exact_json, member_integer
 from eventlake.functions.timefmt import iso_utc, iso_utc_wall, utc_date
 from eventlake.operators.ordering import number_within
 
@@ -65,7 +65,7 @@ def pack_properties(events: DataFrame) -> DataFrame:
     base = events.select(
         F.concat(F.lit("evt-"), F.col("event_id").cast("string")).alias("event_id"),
         F.col("event_id").alias("_n"),
-        member_integer(F.try_parse_json(F.col("props")), "k").alias("_k"),
+        member_integer(exact_json("props"), "k").alias("_k"),
         mapped_event_name("event_type").alias("_name"),
     )
     return base.select("event_id", properties_column("_name", "_k", "_n").alias("properties"))
