@@ -116,7 +116,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group: int = 8,
     sought = first.join(per_text, _TEXT_KEY).hint("rebalance")
 
     texts = rows.join(sought, _TEXT_KEY).select(doc, "_first", *_TEXT_KEY, F.col(text).cast("binary").alias("text"), "anchors")
-    placed = texts.where("_doc = _first").drop("_first").mapInArrow(windows, "window long, start int, _doc long, _hash long, _hash32 int")
+    # "<=" rather than "=": an equality would become a join key, and Spark could not use
+    # the shuffle of these texts again for the last join.
+    placed = texts.where("_doc <= _first").drop("_first").mapInArrow(windows, "window long, start int, _doc long, _hash long, _hash32 int")
     owners = placed.groupBy("window").agg(F.min("_doc").alias("owner"), F.max("_doc").alias("high")).where("owner < high")
     repeated = placed.join(owners.select("window", "owner").hint("rebalance"), "window").where("owner < _doc")
     starts = repeated.groupBy(*_TEXT_KEY).agg(F.collect_set("start").alias("_starts"))
