@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from eventlake.contract import CLEAN_COLUMNS, V1, Contract
 from eventlake.functions.timefmt import utc_date
+from eventlake.operators.churn import ChurnError, churn_scores
 from eventlake.operators.clean import SURVIVOR_ORDER, clean, keep_survivor, select_clean, valid_clean_rows
 from eventlake.operators.erasure import erasure_receipts, events_without_users, lines_without_users
+from eventlake.operators.pseudonyms import pseudonymise_events
 from eventlake.operators.quality import quarantine_rejects, valid_flag
 from eventlake.operators.repair import repair_rejects
+from eventlake.operators.subscriptions import plan_history
 from eventlake.plans.workspace import checkpointed
 from eventlake.sources.clean_table import (
     by_day,
@@ -263,3 +266,25 @@ def erase_users(
     for rows, dst in ((events_without_users(events, requests), events_dst), (lines_without_users(lines, requests), lines_dst)):
         by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(dst)
     erasure_receipts(requests, clean_table, events, lines).write.mode("overwrite").parquet(receipts_dst)
+
+
+def write_plan_history(events: DataFrame, dst: str) -> None:
+    """Write which plan each user held when, as a table that other jobs can join."""
+    plan_history(events).write.mode("overwrite").parquet(dst)
+
+
+def share_events(events: DataFrame, secret: bytes, dst: str) -> None:
+    """Write a pseudonymised copy of clean ``events``, by day, to a folder of its own.
+
+    The folder can be opened to readers who may not see the clean table. The
+    secret is written nowhere; with the same one, later copies have the same keys.
+    """
+    rows = by_day(pseudonymise_events(events, secret))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(dst)
+
+
+def score_churn(events: DataFrame, at: dt.datetime, dst: str) -> ChurnError:
+    """Write each recently active user's churn probability; return the error on users not learned from."""
+    scores, error = churn_scores(events, at)
+    scores.write.mode("overwrite").parquet(dst)
+    return error

@@ -8,7 +8,9 @@ snapshot merged with the landed batch (:func:`eventlake.plans.inputs.merged`).
 from __future__ import annotations
 
 import datetime
+import functools
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,21 @@ from pyspark.sql import functions as F
 from eventlake.functions.jsontext import with_canonical_json
 from eventlake.functions.timefmt import parse_event_time as parse_time_text
 from eventlake.functions.timefmt import utc_hour_start
-from eventlake.operators import approx, envelope, erasure, experiments, faults, payload, quality, sessions, users
+from eventlake.operators import (
+    approx,
+    churn,
+    completeness,
+    envelope,
+    erasure,
+    experiments,
+    faults,
+    payload,
+    pseudonyms,
+    quality,
+    sessions,
+    subscriptions,
+    users,
+)
 from eventlake.operators.clean import clean, keep_survivor, valid_clean_rows
 from eventlake.operators.merge import history_conflicts as _history_conflicts
 from eventlake.operators.repair import repair_rejects
@@ -32,6 +48,9 @@ from eventlake.sources.tables import read_table
 RECLEAN_FIRST_DAY = datetime.date(2026, 2, 10)
 RECLEAN_LAST_DAY = datetime.date(2026, 2, 12)
 
+# The instant from which :func:`churn_scores` looks ahead.
+CHURN_FROM = datetime.datetime(2026, 2, 23, tzinfo=datetime.timezone.utc)
+
 
 # --- cleaning and raw-zone quality -------------------------------------------------
 
@@ -102,6 +121,16 @@ def audit_clean_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_clean_contract(history(spark, data_dir))
 
 
+def missing_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an event type falls short of its usual volume on a platform."""
+    return completeness.missing_data_report(merged(spark, data_dir))
+
+
+def daily_figures_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of each day's active users and events after they were first reported."""
+    return completeness.daily_figures_restated(landed(spark, data_dir))
+
+
 def history_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed events already present in the earlier snapshot: differences and winner."""
     return _history_conflicts(history(spark, data_dir), cleaned_landed(spark, data_dir))
@@ -197,6 +226,20 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.erasure_receipts(requests, snapshot, landed(spark, data_dir), lines)
 
 
+@functools.cache
+def _session_secret() -> bytes:
+    return secrets.token_bytes(32)
+
+
+def pseudonymise_events(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
+    """The merged clean table for readers who must not learn who the users are.
+
+    Without a ``secret`` the keys come from a random one that lasts as long as this
+    Python process, so they match no keys of other runs.
+    """
+    return pseudonyms.pseudonymise_events(merged(spark, data_dir), secret or _session_secret())
+
+
 # --- payload ------------------------------------------------------------------------
 
 
@@ -231,6 +274,11 @@ def feature_adoption_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload.feature_adoption_daily(merged(spark, data_dir))
 
 
+def feature_usage_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uses and users of each feature by the plan held at the time."""
+    return subscriptions.feature_usage_by_plan(merged(spark, data_dir))
+
+
 def check_feature_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature-use events whose feature/action pair is not legal."""
     return payload.illegal_feature_actions(merged(spark, data_dir), read_table(spark, data_dir, "feature_actions"))
@@ -303,6 +351,11 @@ def user_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_first_purchase(c, users.first_signup(c))
 
 
+def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recently active user's risk of staying away in the week from 2026-02-23."""
+    return churn.churn_scores(merged(spark, data_dir), CHURN_FROM)[0]
+
+
 def top_users_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.top_users_by_events(merged(spark, data_dir))
 

@@ -492,7 +492,61 @@ SELECT event_id, event_name, event_time, user_id, session_id, platform, schema_v
 FROM ranked WHERE r <= k
 """
 
+FEATURE_USAGE_BY_PLAN_SQL = _CLEAN_CTES + _PAYLOAD_CTE + """
+, held AS (
+    SELECT e.user_id, e.event_name, e.feature_name,
+           (SELECT max_by(p.plan, (p.event_ts, p.event_id)) FROM typed p
+            WHERE p.event_name = 'purchase' AND p.plan IS NOT NULL AND p.user_id = e.user_id AND p.event_ts <= e.event_ts) AS plan
+    FROM typed e
+),
+plans AS (SELECT plan, count(DISTINCT user_id) AS plan_users FROM held GROUP BY plan)
+SELECT h.plan, h.feature_name, count(*) AS uses, count(DISTINCT h.user_id) AS users, p.plan_users,
+       count(DISTINCT h.user_id) / p.plan_users AS adoption
+FROM held h JOIN plans p ON h.plan IS NOT DISTINCT FROM p.plan
+WHERE h.event_name = 'feature_use'
+GROUP BY h.plan, h.feature_name, p.plan_users
+"""
+
+MISSING_DATA_REPORT_SQL = _CLEAN_CTES + """
+, days AS (SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS event_date FROM merged),
+kinds AS (SELECT DISTINCT platform, event_name FROM merged),
+counted AS (
+    SELECT d.event_date, k.platform, k.event_name, count(m.event_id) AS events
+    FROM days d CROSS JOIN kinds k
+    LEFT JOIN merged m ON m.event_date = d.event_date AND m.platform = k.platform AND m.event_name = k.event_name
+    GROUP BY ALL
+),
+usual AS (
+    SELECT *, CAST(median(events) OVER week AS BIGINT) AS usual_events, count(*) OVER week AS days_before
+    FROM counted
+    WINDOW week AS (PARTITION BY platform, event_name ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT event_date, platform, event_name, events, usual_events, events / nullif(usual_events, 0) AS share
+FROM usual WHERE days_before = 7 AND (events > 0 OR usual_events > 0)
+"""
+
+DAILY_FIGURES_RESTATED_SQL = _CLEAN_CTES + """
+, arrivals AS (SELECT DISTINCT CAST(timezone('UTC', received_at) AS DATE) AS as_of_date FROM app_events WHERE received_at IS NOT NULL),
+tables AS (
+    SELECT a.as_of_date, v.event_day AS event_date, v.user_id,
+           row_number() OVER (PARTITION BY a.as_of_date, v.event_id
+                              ORDER BY v.event_ts, v.event_name, v.event_time, v.event_day, v.user_id) AS rn
+    FROM arrivals a JOIN valid v ON CAST(timezone('UTC', v.received_at) AS DATE) <= a.as_of_date
+),
+figures AS (SELECT event_date, as_of_date, count(DISTINCT user_id) AS dau, count(*) AS events FROM tables WHERE rn = 1 GROUP BY ALL),
+every AS (
+    SELECT d.event_date, a.as_of_date, coalesce(f.dau, 0) AS dau, coalesce(f.events, 0) AS events
+    FROM (SELECT DISTINCT event_date FROM figures) d CROSS JOIN arrivals a LEFT JOIN figures f USING (event_date, as_of_date)
+)
+SELECT event_date, as_of_date, dau, events FROM every
+WINDOW days AS (PARTITION BY event_date ORDER BY as_of_date)
+QUALIFY (dau, events) <> (lag(dau, 1, 0) OVER days, lag(events, 1, 0) OVER days)
+"""
+
 REFERENCE_SQL = {
+    "feature_usage_by_plan": FEATURE_USAGE_BY_PLAN_SQL,
+    "missing_data_report": MISSING_DATA_REPORT_SQL,
+    "daily_figures_restated": DAILY_FIGURES_RESTATED_SQL,
     "feature_adoption_daily": FEATURE_ADOPTION_DAILY_SQL,
     "weekly_retention_by_cohort": WEEKLY_RETENTION_BY_COHORT_SQL,
     "feature_usage_daily": FEATURE_USAGE_DAILY_SQL,
