@@ -68,6 +68,19 @@ def other_columns(df: DataFrame, *names: str) -> list[str]:
     return [c for c in df.columns if c.lower() not in dropped]
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(columns: list[str]) -> dict[str, str]:
+    """Names ``in0``, ``in1`` and so on for ``columns``, under which they cannot clash with helper columns."""
+    return {c: f"in{i}" for i, c in enumerate(columns)}
+
+
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest index each of ``n`` items reaches over the links ``a[i] - b[i]``."""
     root = np.arange(n)

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import WORD
+from eventlake.llm.common import WORD, numbered, other_columns
 from eventlake.plans.workspace import checkpointed
 
 OTHER = "*"
@@ -109,7 +109,8 @@ def mixed(docs: DataFrame, levels: list[Level], share: float = 1.0, epochs: int
     cuts = inside.withColumn("_earlier", F.col("_before") + earlier).where("_earlier < _rest").groupBy("_leaf").agg(F.max("_order").alias("_cut"))
     cuts = plan.join(checkpointed(cuts), "_leaf", "left")
 
-    columns = [c for c in docs.columns if c != "epoch"]
-    drawn = docs.select(*columns, leaf.alias("_leaf"), base.alias("_base")).join(F.broadcast(cuts), "_leaf")
+    inner = numbered(other_columns(docs, "epoch"))
+    drawn = docs.select(*[F.col(c).alias(n) for c, n in inner.items()], leaf.alias("_leaf"), base.alias("_base")).join(F.broadcast(cuts), "_leaf")
     copies = F.col("_full") + F.coalesce(order <= F.col("_cut"), F.lit(False)).cast("int")
-    return drawn.withColumn("_copies", copies).where("_copies > 0").select(*columns, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("epoch"))
+    epochs_drawn = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("epoch")
+    return drawn.withColumn("_copies", copies).where("_copies > 0").select(*[F.col(n).alias(c) for c, n in inner.items()], epochs_drawn)

@@ -17,12 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from eventlake.llm.common import rolling_hashes, text_slices, word_hashes
+from eventlake.llm.common import numbered, rolling_hashes, text_slices, unused_name, word_hashes
 from eventlake.plans.workspace import checkpointed
 
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# The bounds of a language count in those of its sources like this many documents.
+LANGUAGE_WEIGHT = 6
+
+# Up to this many sources, their bounds (some 100 bytes each) go to every executor; more are joined by a shuffle.
+BROADCAST_SOURCES = 100_000
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -67,32 +73,43 @@ def measure_text(text: bytes | None) -> tuple[int, ...]:
 
 def measured(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` of ``docs`` (default: all), followed by :data:`MEASURES`."""
-    keep = [c for c in (keep or docs.columns) if c not in MEASURES]
+    keep = [c for c in (keep or docs.columns) if c.lower() not in MEASURES]
+    source = unused_name(docs, "_text")
     schema = StructType([docs.schema[c] for c in keep] + [StructField(m, LongType()) for m in MEASURES])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "_text", 1 << 20):
-            found = np.array([measure_text(t) for t in part.column("_text").to_pylist()], np.int64)
+        for part in text_slices(batches, source, 1 << 20):
+            found = np.array([measure_text(t) for t in part.column(source).to_pylist()], np.int64)
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *(pa.array(c) for c in found.T)], schema.names)
 
-    return docs.select(*keep, F.col(text).cast("binary").alias("_text")).mapInArrow(scan, schema)
+    return docs.select(*keep, F.col(text).cast("binary").alias(source)).mapInArrow(scan, schema)
 
 
 def thresholds(rows: DataFrame, lang: str, source: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Bounds ``<rule>_low`` and ``<rule>_high`` for each ``_lang, _source`` of measured ``rows``.
 
-    A source of any size has its own bounds, so documents that are alike are not
-    rejected for being few. One alone in its source sets what is usual there.
+    They are means of two bounds: those of the source, weighted by its documents, and
+    those of its whole language, weighted like :data:`LANGUAGE_WEIGHT` documents. So
+    a document alone in its source is judged mostly by its language, and the more
+    a source holds, the more it sets what is usual there.
     """
     ratios = [F.expr(r.ratio).alias(r.name) for r in rules]
     sketches = [F.kll_sketch_agg_double(r.name, F.lit(2048)).alias(r.name) for r in rules]
-    per = rows.select(F.col(lang).alias("_lang"), F.col(source).alias("_source"), *ratios).groupBy("_lang", "_source").agg(*sketches)
-    bounds = []
+    slim = rows.select(F.col(lang).alias("_lang"), F.col(source).alias("_source"), *ratios)
+    # One pass sketches the sources and the languages.
+    both = slim.groupingSets([["_lang", "_source"], ["_lang"]], "_lang", "_source").agg(
+        F.grouping("_source").alias("_whole"), F.count(F.lit(1)).alias("_n"), *sketches
+    )
+    bounds = {}
     for r in rules:
         q1, q3 = (F.kll_sketch_get_quantile_double(r.name, F.lit(q)) for q in (0.25, 0.75))
         reach = r.spread * (q3 - q1) + r.margin
-        bounds += [(q1 - reach if r.low else F.lit(None).cast("double")).alias(f"{r.name}_low"), (q3 + reach).alias(f"{r.name}_high")]
-    return per.select("_lang", "_source", *bounds)
+        bounds |= {f"{r.name}_low": q1 - reach if r.low else F.lit(None).cast("double"), f"{r.name}_high": q3 + reach}
+    both = checkpointed(both.select("_lang", "_source", "_whole", "_n", *[b.alias(name) for name, b in bounds.items()]))
+    language = both.where("_whole = 1").select(F.col("_lang").alias("_of"), *[F.col(b).alias(f"_{b}") for b in bounds])
+    mean = {b: (F.col("_n") * F.col(b) + LANGUAGE_WEIGHT * F.col(f"_{b}")) / (F.col("_n") + LANGUAGE_WEIGHT) for b in bounds}
+    sources = both.where("_whole = 0").join(language, F.col("_lang").eqNullSafe(F.col("_of")))
+    return sources.select("_lang", "_source", *[m.alias(b) for b, m in mean.items()])
 
 
 def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", keep: list[str] | None = None,
@@ -108,17 +125,21 @@ def judged(docs: DataFrame, text: str = "text", lang: str = "lang", source: str
     of their own. Repeated rows are judged alike. Columns of ``docs`` named like
     an added one are replaced. ``keep`` names the input columns to return.
     """
-    keep = [c for c in (keep or docs.columns) if c not in ("base_failed", "kept")]
+    added = (*MEASURES, "base_failed", "kept")
+    inner = numbered([c for c in (keep or docs.columns) if c.lower() not in added])
     group = [F.col(lang).alias("_lang"), F.col(source).alias("_source")]
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    usual = measured(docs.select(text, *group), text, ["_lang", "_source"]).where(~failed)
+    usual = measured(docs.select(F.col(text).alias("text"), *group), "text", ["_lang", "_source"]).where(~failed)
     bounds = checkpointed(thresholds(usual, "_lang", "_source", rules))
     named = bounds.select(F.col("_lang").alias("_l"), F.col("_source").alias("_s"), *bounds.columns[2:])
+    if bounds.count() <= BROADCAST_SOURCES:
+        named = F.broadcast(named)
 
-    rows = measured(docs.select("*", *group), text, [*keep, "_lang", "_source"]).withColumn("base_failed", failed)
+    given = docs.select(*[F.col(c).alias(n) for c, n in inner.items()], F.col(text).alias("text"), *group)
+    rows = measured(given, "text", [*inner.values(), "_lang", "_source"]).withColumn("base_failed", failed)
     rows = rows.join(named, F.col("_lang").eqNullSafe(F.col("_l")) & F.col("_source").eqNullSafe(F.col("_s")), "left")
     kept = ~F.col("base_failed")
     for r in rules:
         for beyond in (F.expr(r.ratio) < F.col(f"{r.name}_low"), F.expr(r.ratio) > F.col(f"{r.name}_high")):
             kept = kept & F.when(F.col("base_failed"), False).otherwise(~F.coalesce(beyond, F.lit(False)))
-    return rows.select(*[c for c in keep if c not in MEASURES], *MEASURES, "base_failed", kept.alias("kept"))
+    return rows.select(*[F.col(n).alias(c) for c, n in inner.items()], *MEASURES, "base_failed", kept.alias("kept"))

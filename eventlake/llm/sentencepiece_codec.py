@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from eventlake.llm.common import other_columns, text_slices
+from eventlake.llm.common import other_columns, text_slices, unused_name
 
 SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -246,6 +246,7 @@ def encoded(docs: DataFrame, model: str | None = None, text: str = "text", drop_
     ``decoded`` names a column for the text that the ids stand for, which shows what
     a model loses; it is written by the same task.
     """
+    source = unused_name(docs, "_text")
     added = ["token_ids", *([decoded] if decoded else [])]
     columns = [c for c in other_columns(docs, *added) if not (drop_text and c == text)]
     types = [StructField("token_ids", ArrayType(IntegerType(), False), False), StructField(decoded or "", StringType())]
@@ -253,20 +254,20 @@ def encoded(docs: DataFrame, model: str | None = None, text: str = "text", drop_
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load(_model_path(model))
-        for part in text_slices(batches, "_text", _SLICE):
-            ids = codec.encode([t or "" for t in part.column("_text").to_pylist()])
+        for part in text_slices(batches, source, _SLICE):
+            ids = codec.encode([t or "" for t in part.column(source).to_pylist()])
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))]
             if decoded:
                 lists.append(pa.array([codec.decode(x.tolist()) for x in ids], pa.string()))
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *lists], schema.names)
 
-    return docs.select(*columns, F.col(text).alias("_text")).mapInArrow(scan, schema)
+    return docs.select(*columns, F.col(text).alias(source)).mapInArrow(scan, schema)
 
 
 def decoded(rows: DataFrame, model: str | None = None, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
     """``rows`` with the text that ``ids`` stand for in the column ``name``; null ids give null."""
-    columns = other_columns(rows, name)
+    columns, source = other_columns(rows, name), unused_name(rows, "_ids")
     schema = StructType([rows.schema[c] for c in columns] + [StructField(name, StringType())])
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,7 +275,7 @@ def decoded(rows: DataFrame, model: str | None = None, ids: str = "token_ids", n
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
-                texts = [codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in part.column("_ids")]
+                texts = [codec.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in part.column(source)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], schema.names)
 
-    return rows.select(*columns, F.col(ids).alias("_ids")).mapInArrow(scan, schema)
+    return rows.select(*columns, F.col(ids).alias(source)).mapInArrow(scan, schema)

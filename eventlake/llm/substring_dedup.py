@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from eventlake.llm.common import WORD, rolling_hashes, text_slices, word_hashes
+from eventlake.llm.common import WORD, numbered, other_columns, rolling_hashes, text_slices, word_hashes
 
 _NO_ID = 2**63 - 1
 _SPANS = ArrayType(StructType([StructField("first", IntegerType()), StructField("last", IntegerType())]))
@@ -84,8 +84,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group: int = 8,
     """
     if not 1 <= group <= window:
         raise ValueError("group must be between 1 and window")
-    columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "removed_spans")]
-    rows = docs.select(*columns, F.xxhash64(text).alias("_hash"), F.hash(text).alias("_hash32"))
+    columns = other_columns(docs, "n_words", "n_removed", "removed_spans")
+    kept = StructType([docs.schema[c] for c in columns])
+    out = StructType(kept.fields + [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("removed_spans", _SPANS)])
+    inner, at = numbered(columns), columns.index(text)
+    rows = docs.select(*[F.col(c).alias(n) for c, n in inner.items()], F.xxhash64(text).alias("_hash"), F.hash(text).alias("_hash32"))
+    doc_id, text = inner[doc_id], inner[text]
     doc = F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID)).alias("_doc")
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,10 +128,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group: int = 8,
     starts = repeated.groupBy(*_TEXT_KEY).agg(F.collect_set("start").alias("_starts"))
     known = first.join(starts, _TEXT_KEY, "left").hint("rebalance")
 
-    kept = StructType([f for f in docs.schema.fields if f.name in columns])
-    out = StructType(kept.fields + [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("removed_spans", _SPANS)])
-    at = columns.index(text)
-
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text):
             cells = zip(part.column(text).to_pylist(), part.column("_copied").to_pylist(), part.column("_starts"))
@@ -138,5 +138,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, group: int = 8,
             arrays += [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), spans]
             yield pa.RecordBatch.from_arrays(arrays, out.names)
 
-    joined = rows.join(known, _TEXT_KEY).select(*columns, (doc > F.col("_first")).alias("_copied"), "_starts")
+    joined = rows.join(known, _TEXT_KEY).select(*inner.values(), (doc > F.col("_first")).alias("_copied"), "_starts")
     return joined.withColumn(text, F.col(text).cast("binary")).mapInArrow(cut, out)

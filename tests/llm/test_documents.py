@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from eventlake.llm import language_model, line_crf, mixing, quality_rules, simhash, substring_dedup
+from eventlake.llm import language_model, line_crf, mixing, quality_rules, sentencepiece_codec, simhash, substring_dedup
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, n_words int, epoch string"
 
@@ -115,6 +115,38 @@ def test_small_sources_have_their_own_bounds(spark, n_code):
     assert judged.where("not kept").count() == 0
 
 
+def test_an_odd_document_alone_in_its_source_is_rejected(spark):
+    rng = np.random.default_rng(4)
+    made = [(i, words(rng, 60) + " #" * 40 if i == 0 else words(rng, 100), "en", f"site{i}" if i < 300 else "prose") for i in range(600)]
+    judged = quality_rules.judged(spark.createDataFrame(made, "doc_id long, text string, lang string, source string"))
+    assert [r.doc_id for r in judged.where("not kept").collect()] == [0]
+
+
+CLASHES = ("_hash", "_doc", "_first", "anchors", "_leaf", "_base", "_copies", "_lang", "_source", "_l", "N_WORDS", "Kept", "_text", "_ids", "Epoch", "in0", "Removed_Spans")
+
+
+@pytest.mark.parametrize("name", ["passages", "mixing", "rules", "codec"])
+def test_extra_columns_may_have_any_name(spark, name):
+    rng = np.random.default_rng(6)
+    made = [(i, words(rng, 80), "en", "s", *(f"{c}{i}" for c in CLASHES)) for i in range(6)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} string" for c in CLASHES))
+    plain = docs.select("doc_id", "text", "lang", "source")
+    run = {
+        "passages": substring_dedup.remove_repeated_passages,
+        "mixing": lambda d: mixing.mixed(d, [mixing.Level("source", F.col("source"))]),
+        "rules": quality_rules.judged,
+        "codec": lambda d: sentencepiece_codec.decoded(sentencepiece_codec.encoded(d)),
+    }[name]
+    want, got = run(plain), run(docs)
+    names = [c.lower() for c in got.columns]
+    assert len(names) == len(set(names))
+    assert sorted(got.select(want.columns).collect(), key=str) == sorted(want.collect(), key=str)
+    added = {c.lower() for c in want.columns}
+    extra = [c for c in CLASHES if c.lower() not in added]
+    assert all(r[c] == f"{c}{r['doc_id']}" for r in got.collect() for c in extra)
+    assert run(docs.where("false")).count() == 0
+
+
 @pytest.mark.parametrize("rule", quality_rules.RULES, ids=lambda r: r.name)
 def test_every_rule_can_reject(spark, rule):
     # Made-up extremes that the fixed limits let through.
