@@ -13,10 +13,11 @@ on any file system it knows and a failed task leaves nothing behind.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import accumulate, chain, compress, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _BLOCK = 512
 _CACHED = 1_100_000
 _MARK = "\x01"
+_LATIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'"
+_LATIN_WORD = re.compile(f"([{_LATIN}]+)([{re.escape(_PUNCTUATION)}]*)")
 SHARD_SCHEMA = "partition int, part int, bits int, n_tokens long, doc_ids array<long>, doc_ends array<long>, zeros array<long>, ranks binary, planes binary"
 
 
@@ -123,9 +127,10 @@ class WaveletMatrix:
 class WordEncoder:
     """A tokenizer that ignores case and white space, applied once per distinct word.
 
-    New words are encoded many at a time, a mark of one known id between them. A
-    full stop or comma after a letter is a token of its own, so such words are
-    put together from the word without it.
+    New words are encoded many at a time, a mark of one known id between them. Most
+    words are Latin letters, perhaps with punctuation behind them. If the tokenizer
+    cuts these between the two and nowhere else, their letters go straight to
+    its model, once for all words that differ in punctuation only.
     """
 
     def __init__(self, path: str):
@@ -134,7 +139,11 @@ class WordEncoder:
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.mark_id, = self._ids([_MARK])[0]
         self.cache: dict[bytes, bytes] = {}
-        self.stops = {c.encode(): np.array(ids, "<u4").tobytes() for c, ids in zip(".,", self._ids([".", ","]))}
+        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda text: [(text, None)]
+        self.written = {ord(c): cut(c)[0][0] for c in _LATIN}
+        whole = [piece for piece, _ in cut(_LATIN + _PUNCTUATION)] == ["".join(self.written.values()), _PUNCTUATION]
+        added = (token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.by_letters = whole and not any(map(re.compile(f"[{_LATIN}]*[{re.escape(_PUNCTUATION)}]*").fullmatch, added))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -149,16 +158,28 @@ class WordEncoder:
         for word, ids in zip(odd, self._ids([w.decode() for w in odd])):
             self.cache[word] = np.array(ids, "<u4").tobytes()
         new = [w for w in new if w not in self.cache]
-        stopped = [w for w in new if w[-1:] in self.stops and w[-2:-1].isalpha()]
-        new = list(set(new).difference(stopped) | set(filterfalse(self.cache.__contains__, (w[:-1] for w in stopped))))
+        if self.by_letters and new:
+            new = self._encode_latin(new)
         groups = [new[i : i + 256] for i in range(0, len(new), 256)]
         for words, ids in zip(groups, self._ids([f" {_MARK} ".join(b"\n".join(g).decode().split("\n")) for g in groups])):
             ids = np.array(ids, "<u4")
             packed, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark_id)).tolist()
             self.cache.update(zip(words, (packed[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(packed)]))))
-        self.cache.update((w, self.cache[w[:-1]] + self.stops[w[-1:]]) for w in stopped)
         return [b"".join(map(self.cache.__getitem__, words)) for words in split]
 
+    def _encode_latin(self, words: list[bytes]) -> list[bytes]:
+        """Encode the words that are Latin letters and punctuation behind them; return the others."""
+        found = list(map(_LATIN_WORD.fullmatch, b"\n".join(words).decode().lower().split("\n")))
+        parts = [match.groups() for match in found if match]
+        letters, tails = list({p[0] for p in parts}), list({p[1] for p in parts})
+        tokens = [self.tokenizer.model.tokenize(text.translate(self.written)) for text in letters]
+        packed = np.fromiter((token.id for some in tokens for token in some), "<u4").tobytes()
+        ends = accumulate((4 * len(some) for some in tokens), initial=0)
+        ids = dict(zip(letters, (packed[a:b] for a, b in pairwise(ends))))
+        ids |= zip(tails, (np.array(tail, "<u4").tobytes() for tail in self._ids(tails)))
+        self.cache.update(zip(compress(words, found), (ids[a] + ids[b] for a, b in parts)))
+        return [word for word, match in zip(words, found) if not match]
+
 
 def _words(text: bytes) -> list[bytes]:
     """The words of a text in lower case; a text that may hold special tokens stays as it is."""

@@ -140,3 +140,14 @@ def test_vector_links_equal_all_pairs(spark):
     assert sum(w[1] > 0 for w in want) > 300
     assert sorted(map(tuple, vector_dedup.near_duplicates(frame, lists=16).collect())) == want
     assert vector_dedup.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_words_by_letters_equal_the_library():
+    encoder = token_store.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_store.DEFAULT_TOKENIZER))
+    assert encoder.by_letters
+    stems = ["a", "Hello", "STRASSE", "straße", "ÀÉÎÕÜ", "ÿþ", "été", "KK", "İx", "ſo", "don't", "we'll", "l'", "x1", "日本", "b́"]
+    tails = ["", ".", ",", "'", "'s", "...***", "_", "\"'", "<|", "|>", "-b", "1", "—", "\x01"]
+    texts = [f"{a}{b} {b}{a}" for a in stems for b in tails] + [" ".join(a + b for a in stems for b in tails)]
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for _ in range(2):  # the second time from the cache
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in texts])] == want
