@@ -25,12 +25,19 @@ from eventlake.plans.workspace import checkpointed
 from eventlake.sources.clean_table import (
     by_day,
     clean_table_exists,
+    commit_rows,
     missing_path,
     read_clean,
+    read_versions,
+    stage_rows,
+    staged_rows,
     write_clean,
     write_clean_days,
 )
 
+# Up to this many hashed ids that a batch shares with its table are sent to every task.
+MAX_SENT_KEYS = 500_000
+
 
 def run_clean(raw: DataFrame, dst: str, contract: Contract = V1, quarantine_dst: str | None = None) -> dict:
     """Clean ``raw`` envelopes into a new clean table at ``dst``; return stage counts.
@@ -89,62 +96,69 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
     """Upsert clean-shaped ``new_rows`` into the clean table at ``table_path``.
 
     Per event_id the survivor over the stored version(s) and the new copies
-    wins. Only day partitions that gain or lose a row are rewritten, and readers see
-    all of them change at once; an id stored more than once is repaired.
+    wins. New rows are added to their days and replaced ones struck out, so stored days
+    are not rewritten; readers see the whole change at once, and an id stored more than once is repaired.
     Re-applying the same rows changes nothing. Returns inserted and replaced
-    id counts and the days whose partitions were rewritten.
-
-    The versions that change are checkpointed: that keeps the partition count
-    adaptive execution chose, where cached data would keep every shuffle
-    partition.
+    id counts and the days that gained or lost a row.
     """
-    cand = checkpointed(keep_survivor(select_clean(new_rows)))
-    if not clean_table_exists(spark, table_path):
-        days = [r[0] for r in cand.select("event_date").distinct().collect()]
-        write_clean(cand, table_path)
-        return {"inserted": cand.count(), "replaced": 0, "days": days}
-    return _upsert_existing(spark, table_path, cand)
-
-
-def _upsert_existing(spark: SparkSession, table_path: str, cand: DataFrame) -> dict:
-    table = read_clean(spark, table_path)
-    ids = cand.select("event_id")
-    # Stored copies are located from two columns first; full rows are then
-    # read only from the day partitions that hold one.
-    hit_days = [
-        r[0]
-        for r in table.select("event_id", "event_date").join(ids, "event_id", "left_semi")
-        .select("event_date").distinct().collect()
-    ]
-    old = table.where(F.col("event_date").isin(hit_days)).join(ids, "event_id", "left_semi")
-    # Dealt anew: the two sides may be partitioned by event_id in different ways.
-    versions = cand.withColumn("_stored", F.lit(0)).unionByName(old.withColumn("_stored", F.lit(1))).repartition("event_id")
-    order = [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER] + [F.col("_stored").desc()]
-    w = Window.partitionBy("event_id")
-    ranked = versions.withColumn("_n_stored", F.sum("_stored").over(w)).withColumn(
-        "_rank", F.row_number().over(w.orderBy(*order))
+    stored = read_versions(spark, table_path) if clean_table_exists(spark, table_path) else None
+    try:
+        change = stage_rows(keep_survivor(select_clean(new_rows)), table_path)
+        new = staged_rows(spark, table_path, change)
+        gained = {r["event_date"]: r["n"] for r in new.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    except AnalysisException as exc:
+        if not missing_path(exc):
+            raise
+        gained = {}
+    if not gained:
+        return {"inserted": 0, "replaced": 0, "days": []}
+    inserted, replaced, days, gone, again = sum(gained.values()), 0, set(), None, None
+    ranked = None if stored is None else _repeated_versions(stored, new)
+    if ranked is not None:
+        first, struck = F.col("_rank") == 1, (F.col("_rank") > 1) | (F.col("_stored") > 0) & (F.col("_n_stored") > 1)
+        is_new = F.col("_stored") == 0
+        per_day = ranked.groupBy("event_date").agg(
+            F.count_if(is_new).alias("met"),
+            F.count_if(is_new & ~first).alias("lost"),
+            F.count_if(first & (is_new | (F.col("_n_stored") > 1))).alias("replaced"),
+            F.count_if(~is_new & struck).alias("struck"),
+        ).collect()
+        for r in per_day:
+            inserted, replaced = inserted - r["met"], replaced + r["replaced"]
+            if r["lost"]:
+                gained[r["event_date"]] -= r["lost"]
+            if r["struck"]:
+                days.add(r["event_date"])
+        gone, again = ranked.where(struck), ranked.where(first & ~is_new & struck)
+    days |= {day for day, n in gained.items() if n}
+    if days:
+        commit_rows(spark, table_path, change, gone, again)
+    return {"inserted": inserted, "replaced": replaced, "days": sorted(days)}
+
+
+def _repeated_versions(stored: DataFrame, new: DataFrame) -> DataFrame | None:
+    """All versions of the ids that are both in ``stored`` and in ``new``, ranked per id; None without such ids.
+
+    Ids first meet as short hashes, so that little of each stored row is
+    shuffled; full rows are then read only from the days that may hold a copy.
+    """
+    key = F.hash("event_id").alias("_key")
+    met = checkpointed(
+        stored.select("event_date", key).join(new.select(key).hint("shuffle_hash"), "_key", "left_semi").distinct()
     )
-    changed_ids = ranked.where((F.col("_rank") == 1) & ((F.col("_stored") == 0) | (F.col("_n_stored") > 1)))
-    changed = checkpointed(
-        ranked.join(changed_ids.select("event_id"), "event_id", "left_semi").select(
-            *CLEAN_COLUMNS, "_stored", "_rank", "_n_stored"
-        )
+    hit = {r["event_date"]: r["n"] for r in met.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not hit:
+        return None
+    keys = met.select("_key").distinct()
+    keys = F.broadcast(keys) if sum(hit.values()) <= MAX_SENT_KEYS else keys
+    old = stored.where(F.col("event_date").isin(list(hit))).withColumn("_stored", F.lit(1))
+    versions = old.unionByName(new.withColumn("_stored", F.lit(0))).withColumn("_key", key).join(keys, "_key", "left_semi")
+    w = Window.partitionBy("event_id")
+    order = [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER] + [F.col("_stored").desc()]
+    ranked = versions.withColumns(
+        {"_n_stored": F.sum("_stored").over(w), "_n": F.count(F.lit(1)).over(w), "_rank": F.row_number().over(w.orderBy(*order))}
     )
-    winner = F.col("_rank") == 1
-    per_day = changed.groupBy("event_date").agg(
-        F.count_if(winner & (F.col("_n_stored") == 0)).alias("inserted"),
-        F.count_if(winner & (F.col("_n_stored") > 0)).alias("replaced"),
-    ).collect()
-    if not per_day:
-        return {"inserted": 0, "replaced": 0, "days": []}
-    days = [r["event_date"] for r in per_day]
-    kept = table.where(F.col("event_date").isin(days)).join(changed.select("event_id").distinct(), "event_id", "left_anti")
-    write_clean_days(kept.unionByName(changed.where(winner).select(*CLEAN_COLUMNS)), table_path, days)
-    return {
-        "inserted": sum(r["inserted"] for r in per_day),
-        "replaced": sum(r["replaced"] for r in per_day),
-        "days": days,
-    }
+    return checkpointed(ranked.where((F.col("_n_stored") > 0) & (F.col("_n") > F.col("_n_stored"))))
 
 
 def merge_batch(spark: SparkSession, table_path: str, raw_batch: DataFrame, contract: Contract = V1) -> dict:
