@@ -88,16 +88,17 @@ def session_windows_batch(spark: SparkSession, batch: DataFrame, state_path: str
     events belong to are refreshed too, since an event may change hands.
     """
     new_rows = valid_clean_rows(batch, contract).transform(checkpointed)
-    touched = new_rows.select(_user_bucket().alias("user_bucket"))
-    if clean_table_exists(spark, state_path):
-        stored = read_clean(spark, state_path).select("event_id", "user_id").join(new_rows.select("event_id"), "event_id", "left_semi")
-        touched = touched.union(stored.select(_user_bucket()))
-    touched = touched.distinct()
-    buckets = [r[0] for r in touched.collect()]
+    buckets = {r[0] for r in new_rows.select(_user_bucket()).distinct().collect()}
+    if len(buckets) < USER_BUCKETS and clean_table_exists(spark, state_path):
+        # A hash shared by two ids only refreshes one more bucket.
+        key = F.hash("event_id").alias("_key")
+        stored = read_clean(spark, state_path).select(key, _user_bucket().alias("user_bucket"))
+        copies = stored.join(new_rows.select(key), "_key", "left_semi")
+        buckets |= {r[0] for r in copies.select("user_bucket").distinct().collect()}
     result = upsert_clean(spark, state_path, new_rows)
     if not result["days"]:
         return
-    events = read_clean(spark, state_path).where(_user_bucket().isin(buckets))
+    events = read_clean(spark, state_path).where(_user_bucket().isin(sorted(buckets)))
     sessions = sessionize_by_gap(events, gap_seconds).withColumn("user_bucket", _user_bucket())
     replace_partitions(sessions, out_path, "user_bucket", buckets)
 

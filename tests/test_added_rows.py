@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from eventlake.contract import CLEAN_SCHEMA
 from eventlake.plans import jobs
 from eventlake.sources import clean_table
 from eventlake.sources.clean_table import read_clean, write_clean, write_clean_days
+from eventlake.sources.jsonl import number_lines
+from eventlake.streaming import metrics
 
 
 def _events(spark, *rows):
@@ -52,3 +56,26 @@ def test_crowded_and_emptied_days(spark, scratch, monkeypatch):
     assert _stored(spark, path) == []
     jobs.upsert_clean(spark, path, _events(spark, ("c", 5, 1)))
     assert _stored(spark, path) == [("c", 5, 1)]
+
+
+def test_numbering_sends_offsets_not_lines(spark, capsys):
+    lines = spark.createDataFrame([("event_date=2026-02-05/a", 0, 7, "x")], "source_file string, _block long, _pos long, line string")
+    number_lines(lines).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan
+
+
+def test_sessions_follow_an_event_to_another_user(spark, scratch, monkeypatch):
+    state, out = os.path.join(scratch, "clean"), os.path.join(scratch, "sessions")
+    looked_up = []
+    monkeypatch.setattr(metrics, "clean_table_exists", lambda *args: looked_up.append(args) or len(looked_up) > 1)
+
+    def batch(user, hour):
+        return _events(spark, ("a", 5, hour)).withColumns({"user_id": F.lit(user).cast("long"), "properties": F.lit("{}")})
+
+    metrics.session_windows_batch(spark, batch(1, 9), state, out)
+    metrics.session_windows_batch(spark, batch(2, 8), state, out)
+    assert [(r.user_id, r.events) for r in metrics.read_session_windows(spark, scratch).collect()] == [(2, 1)]
+    monkeypatch.setattr(metrics, "USER_BUCKETS", 1)  # every bucket is touched, so no stored id needs a look
+    metrics.session_windows_batch(spark, batch(3, 7), os.path.join(scratch, "c2"), os.path.join(scratch, "s2"))
+    assert len(looked_up) == 2
