@@ -139,7 +139,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     per_block = lines.groupBy("source_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = ranked.join(offsets.select("source_file", "_block", "_offset"), ["source_file", "_block"])
+    # One row per file block; without the hint Spark may send the lines to every task instead.
+    offsets = F.broadcast(offsets.select("source_file", "_block", "_offset"))
+    numbered = ranked.join(offsets, ["source_file", "_block"])
     return numbered.select(
         "source_file",
         F.regexp_extract("source_file", r"event_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).cast("date").alias("event_date"),
