@@ -23,6 +23,7 @@ from eventlake.operators.repair import repair_rejects
 from eventlake.operators.subscriptions import plan_history
 from eventlake.plans.workspace import checkpointed
 from eventlake.sources.clean_table import (
+    CHANGE,
     by_day,
     clean_table_exists,
     commit_rows,
@@ -139,19 +140,21 @@ def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> d
 def _repeated_versions(stored: DataFrame, new: DataFrame) -> DataFrame | None:
     """All versions of the ids that are both in ``stored`` and in ``new``, ranked per id; None without such ids.
 
-    Ids first meet as short hashes, so that little of each stored row is
-    shuffled; full rows are then read only from the days that may hold a copy.
+    Ids first meet as hashes, so that little of each stored row is shuffled; full
+    rows are then read only from the days and changes that hold a copy. The hashes have
+    64 bits: shorter ones of different ids soon meet in every day of a large table.
     """
-    key = F.hash("event_id").alias("_key")
+    key = F.xxhash64("event_id").alias("_key")
     met = checkpointed(
-        stored.select("event_date", key).join(new.select(key).hint("shuffle_hash"), "_key", "left_semi").distinct()
+        stored.select("event_date", CHANGE, key).join(new.select(key).hint("shuffle_hash"), "_key", "left_semi").distinct()
     )
-    hit = {r["event_date"]: r["n"] for r in met.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    hit = met.groupBy("event_date", CHANGE).agg(F.count(F.lit(1)).alias("n")).collect()
     if not hit:
         return None
+    days, changes = {r["event_date"] for r in hit}, {r[CHANGE] for r in hit}
     keys = met.select("_key").distinct()
-    keys = F.broadcast(keys) if sum(hit.values()) <= MAX_SENT_KEYS else keys
-    old = stored.where(F.col("event_date").isin(list(hit))).withColumn("_stored", F.lit(1))
+    keys = F.broadcast(keys) if sum(r["n"] for r in hit) <= MAX_SENT_KEYS else keys
+    old = stored.where(F.col("event_date").isin(days) & F.col(CHANGE).isin(changes)).withColumn("_stored", F.lit(1))
     versions = old.unionByName(new.withColumn("_stored", F.lit(0))).withColumn("_key", key).join(keys, "_key", "left_semi")
     w = Window.partitionBy("event_id")
     order = [F.col(c).asc_nulls_last() for c in SURVIVOR_ORDER] + [F.col("_stored").desc()]

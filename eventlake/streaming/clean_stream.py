@@ -43,14 +43,13 @@ def write_batch_table(df: DataFrame, path: str, batch_id: int) -> None:
 
 def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
                 quarantine_path: str | None, contract: Contract = V1) -> dict:
-    """Apply one micro-batch: quarantine its rejects, upsert its valid rows."""
-    batch = batch.persist()
-    try:
-        if quarantine_path is not None:
-            write_batch_table(quarantine_rejects(batch, contract), quarantine_path, batch_id)
-        return upsert_clean(spark, table_path, valid_clean_rows(batch, contract))
-    finally:
-        batch.unpersist()
+    """Apply one micro-batch: quarantine its rejects, upsert its valid rows.
+
+    The landed files are read once for each; that costs less than caching them.
+    """
+    if quarantine_path is not None:
+        write_batch_table(quarantine_rejects(batch, contract), quarantine_path, batch_id)
+    return upsert_clean(spark, table_path, valid_clean_rows(batch, contract))
 
 
 def start_clean_stream(

@@ -45,6 +45,16 @@ def test_an_id_stored_twice_is_repaired(spark, scratch):
     assert _stored(spark, path) == [("a", 5, 10), ("b", 5, 10)]
 
 
+def test_ids_that_share_a_short_hash_are_no_copies(spark, scratch):
+    path, old, new = os.path.join(scratch, "clean"), "e43243", "e109599"
+    assert spark.range(1).select(F.hash(F.lit(old)) == F.hash(F.lit(new))).first()[0]
+    jobs.upsert_clean(spark, path, _events(spark, (old, 5, 10)))
+    batch = _events(spark, (new, 6, 10)).withColumn(clean_table.CHANGE, F.lit(0).cast("long"))
+    assert jobs._repeated_versions(clean_table.read_versions(spark, path), batch) is None  # no stored day is read
+    assert jobs.upsert_clean(spark, path, batch)["inserted"] == 1
+    assert _stored(spark, path) == [(new, 6, 10), (old, 5, 10)]
+
+
 def test_crowded_and_emptied_days(spark, scratch, monkeypatch):
     path = os.path.join(scratch, "clean")
     monkeypatch.setattr(clean_table, "_MAX_ADDED", 2)
