@@ -82,7 +82,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable |
         .partitionBy(column, _SLOT)
         .parquet(path)
     )
-    written = _written(spark, path, column, change)
+    written = {value: slot for _, value, slot in _written(spark, path, column, change)}
     gone = (slots.keys() if values is None else {str(v) for v in values}) - written.keys()
     _append_log(spark, path, [(change, value, slot, False, 0) for value, slot in (written | dict.fromkeys(gone, -1)).items()])
 
@@ -121,7 +121,7 @@ def commit_rows(spark: SparkSession, path: str, change: int, gone: DataFrame | N
         spark, path,
         [
             (number, value, slot, True, named.get(value, 0) if number > change else 0)
-            for number in changes for value, slot in _written(spark, path, "event_date", number).items()
+            for number, value, slot in _written(spark, path, "event_date", *changes)
         ],
     )
     crowded = [dt.date.fromisoformat(r["value"]) for r in log if r["slot"] >= 0 and len(r["added"]) >= _MAX_ADDED]
@@ -150,9 +150,13 @@ def _in_current_slot(log: list, column: str):
     return current
 
 
-def read_versions(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a clean table, each with the number of the change that wrote it."""
+def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows of a clean table, each with the number of the change that wrote it; None before its first change."""
     log = _read_log(spark, path)
+    return _versions(spark, path, log) if log else None
+
+
+def _versions(spark: SparkSession, path: str, log: list) -> DataFrame:
     changes = {r["base"] for r in log if r["base"] is not None} | {c for r in log for c in r["added"]}
     rows = spark.read.schema(_VERSION_SCHEMA).parquet(path)
     rows = rows.where(_in_current_slot(log, "event_date")).where(F.col(CHANGE).isin(sorted(changes)))
@@ -170,7 +174,9 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     """Read a clean table in table column order, with the declared schema."""
-    rows = read_versions(spark, path) if _read_log(spark, path) else spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    rows = read_versions(spark, path)
+    if rows is None:
+        rows = spark.read.schema(CLEAN_SCHEMA).parquet(path)
     return rows.select(*CLEAN_COLUMNS)
 
 
@@ -225,15 +231,15 @@ def _slots(log: list) -> dict[str, int]:
     return {r["value"]: r["slot"] for r in log if r["slot"] >= 0}
 
 
-def _written(spark: SparkSession, path: str, column: str, change: int) -> dict[str, int]:
-    """Partition values, with their slots, that hold rows of ``change``."""
+def _written(spark: SparkSession, path: str, column: str, *changes: int) -> list[tuple[int, str, int]]:
+    """Each of ``changes`` with the partition values, and their slots, that hold rows of it."""
     try:
         rows = spark.read.schema(f"{CHANGE} long, {column} string, {_SLOT} int").parquet(path)
     except AnalysisException as exc:
         if missing_path(exc):
-            return {}
+            return []
         raise
-    return {r[column]: r[_SLOT] for r in rows.where(F.col(CHANGE) == change).select(column, _SLOT).distinct().collect()}
+    return [tuple(r) for r in rows.where(F.col(CHANGE).isin(*changes)).select(CHANGE, column, _SLOT).distinct().collect()]
 
 
 def missing_path(exc: Exception) -> bool:

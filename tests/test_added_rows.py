@@ -55,6 +55,14 @@ def test_ids_that_share_a_short_hash_are_no_copies(spark, scratch):
     assert _stored(spark, path) == [(new, 6, 10), (old, 5, 10)]
 
 
+def test_a_read_looks_at_the_log_once(spark, scratch, monkeypatch):
+    path, looks, read_log = os.path.join(scratch, "clean"), [], clean_table._read_log
+    jobs.upsert_clean(spark, path, _events(spark, ("a", 5, 10)))
+    monkeypatch.setattr(clean_table, "_read_log", lambda *args: looks.append(args) or read_log(*args))
+    assert _stored(spark, path) == [("a", 5, 10)]
+    assert len(looks) == 1
+
+
 def test_crowded_and_emptied_days(spark, scratch, monkeypatch):
     path = os.path.join(scratch, "clean")
     monkeypatch.setattr(clean_table, "_MAX_ADDED", 2)
