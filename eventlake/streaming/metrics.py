@@ -33,6 +33,8 @@ from eventlake.sources.clean_table import clean_table_exists, missing_path, read
 from eventlake.streaming.clean_stream import write_batch_table
 
 USER_BUCKETS = 64
+# Up to this many receipt instants of a micro-batch are sent to every task with their watermarks.
+MAX_SENT_INSTANTS = 500_000
 
 
 def _start(source: DataFrame, apply, checkpoint_path: str, available_now: bool) -> StreamingQuery:
@@ -128,11 +130,12 @@ def watermark_rows(valid: DataFrame, prior_max_us, delay_seconds: int = 86400,
     epoch microseconds (or None). Rows received at the same instant do not
     see each other. The running maximum is built from per-instant maxima:
     inside each receipt-time bucket by a window over its instants, and
-    across buckets by a prefix maximum over one row per bucket.
+    across buckets by a prefix maximum over one row per bucket. The maxima are
+    computed once, here, so ``valid`` is read once for them and once for the result.
     """
     instants = valid.groupBy("received_at").agg(F.max(F.unix_micros("event_ts")).alias("_max_at")).withColumn(
         "_rb", F.floor(F.unix_micros("received_at") / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    )
+    ).transform(checkpointed)
     in_bucket = Window.partitionBy("_rb").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
     buckets = instants.groupBy("_rb").agg(F.max("_max_at").alias("_bucket_max"))
     before = Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
@@ -142,6 +145,8 @@ def watermark_rows(valid: DataFrame, prior_max_us, delay_seconds: int = 86400,
         .join(prior_buckets, "_rb")
         .select("received_at", F.greatest("_max_in_bucket", "_max_earlier_buckets").alias("_max_before"))
     )
+    if instants.count() <= MAX_SENT_INSTANTS:  # the rows themselves then need no shuffle
+        earlier = F.broadcast(earlier)
     seen = F.col("_max_before")
     if prior_max_us is not None:
         seen = F.greatest(seen, F.lit(prior_max_us).cast("long"))
