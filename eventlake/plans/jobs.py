@@ -93,18 +93,20 @@ def run_clean_sources(sources: dict[str, DataFrame], dst: str, contract: Contrac
     return report
 
 
-def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame) -> dict:
+def upsert_clean(spark: SparkSession, table_path: str, new_rows: DataFrame, one_per_id: bool = False) -> dict:
     """Upsert clean-shaped ``new_rows`` into the clean table at ``table_path``.
 
     Per event_id the survivor over the stored version(s) and the new copies
     wins. New rows are added to their days and replaced ones struck out, so stored days
     are not rewritten; readers see the whole change at once, and an id stored more than once is repaired.
-    Re-applying the same rows changes nothing. Returns inserted and replaced
+    Re-applying the same rows changes nothing. ``one_per_id`` says that ``new_rows`` repeat no id,
+    which saves choosing among them. Returns inserted and replaced
     id counts and the days that gained or lost a row.
     """
+    new_rows = select_clean(new_rows)
     stored = read_versions(spark, table_path)
     try:
-        change = stage_rows(keep_survivor(select_clean(new_rows)), table_path)
+        change = stage_rows(new_rows if one_per_id else keep_survivor(new_rows), table_path)
         new = staged_rows(spark, table_path, change)
         gained = {r["event_date"]: r["n"] for r in new.groupBy("event_date").agg(F.count(F.lit(1)).alias("n")).collect()}
     except AnalysisException as exc:

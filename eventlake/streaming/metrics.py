@@ -20,7 +20,9 @@ from eventlake.contract import V1, Contract
 from eventlake.functions.timefmt import utc_date, utc_hour_start
 from eventlake.operators.clean import (
     is_valid,
+    keep_survivor,
     select_clean,
+    split_repeated,
     standardize,
     valid_clean_rows,
     with_event_date,
@@ -156,26 +158,34 @@ def watermark_rows(valid: DataFrame, prior_max_us, delay_seconds: int = 86400,
     return out.withColumn("_late", F.coalesce(F.col("event_ts") < F.col("watermark"), F.lit(False)))
 
 
+def _clean_shaped(valid: DataFrame) -> DataFrame:
+    return select_clean(with_properties_json(with_event_date(valid)))
+
+
 def hourly_counts_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work_path: str,
                         delay_seconds: int = 86400, contract: Contract = V1) -> None:
     """Drop late rows of a micro-batch, upsert the rest, refresh touched hours.
 
     The running maximum event time is stored per batch id beside the state,
-    so a replayed batch reuses the watermark it saw the first time.
+    so a replayed batch reuses the watermark it saw the first time. The valid rows
+    are parsed once and stored; every later step reads them from there.
     """
     marks = os.path.join(work_path, "max_event_us")
     prior = _prior_max(spark, marks, batch_id)
-    std = standardize(batch, contract).where(is_valid(contract))
-    flagged = watermark_rows(std, prior, delay_seconds).transform(checkpointed)
+    valid = standardize(batch, contract).where(is_valid(contract)).transform(checkpointed)
+    flagged = watermark_rows(valid, prior, delay_seconds)
     late = flagged.where("_late").select("event_id", "event_ts", "received_at", "watermark")
     write_batch_table(late, os.path.join(work_path, "late"), batch_id)
-    top = flagged.agg(F.max(F.unix_micros("event_ts"))).first()[0]
+    top = valid.agg(F.max(F.unix_micros("event_ts"))).first()[0]
     new_max = max([x for x in (prior, top) if x is not None], default=None)
     spark.createDataFrame([(new_max,)], "max_event_us long").write.mode("overwrite").parquet(
         os.path.join(marks, f"batch_id={batch_id}")
     )
-    kept = select_clean(with_properties_json(with_event_date(flagged.where(~F.col("_late")))))
-    result = upsert_clean(spark, os.path.join(work_path, "kept"), kept)
+    single, repeated = split_repeated(flagged.where(~F.col("_late")))
+    kept = keep_survivor(_clean_shaped(repeated))
+    if single is not None:
+        kept = _clean_shaped(single).unionByName(kept)
+    result = upsert_clean(spark, os.path.join(work_path, "kept"), kept, one_per_id=True)
     if result["days"]:
         events = read_clean(spark, os.path.join(work_path, "kept")).where(F.col("event_date").isin(result["days"]))
         counts = events.groupBy(utc_hour_start("event_ts").alias("window_start"), "event_name").agg(
